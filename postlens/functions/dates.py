@@ -95,14 +95,15 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def ntz_as_utc_instant(c: Column | str) -> Column:
     """The instant whose UTC wall-clock time is the zone-less value."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _as_col(c)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _as_col(c)))
 
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """The zone-less UTC wall-clock time of an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_as_col(ts)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_as_col(ts)), _epoch_ntz())

@@ -37,3 +37,10 @@ def posts_csv_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
 
 def posts_csv_partitioned_job(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
     return posts_csv_partitioned(spark, read_posts(spark, root), new_work_dir(spark, "posts-csv-parts"), n)
+
+
+# DuckDB SQL stating what the single-file round trip returns: the posts
+# rows, with empty text read back as null.
+POSTS_CSV_ROUNDTRIP_SQL = "SELECT " + ", ".join(
+    f"nullif({f.name}, '') AS {f.name}" if f.dataType.typeName() == "string" else f.name for f in POSTS_SCHEMA.fields
+) + " FROM posts"

@@ -74,3 +74,55 @@ def language_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def language_values_replaced_job(spark: SparkSession, root: str) -> DataFrame:
     return language_values_replaced(read_language_table(spark, root))
+
+
+# DuckDB SQL stating the prepared dimension, over the raw table registered
+# as ``language_table``; other statements use it as a common table.
+PREPARED_LANGUAGES_CTE = """
+lang AS (
+  SELECT row_idx,
+         lower(language) AS "Language",
+         CASE WHEN coalesce(regexp_matches(imperative, 'Yes*'), false) THEN 1 ELSE 0 END AS "Imperative",
+         CASE WHEN coalesce(regexp_matches(object_oriented, 'Yes*'), false) THEN 1 ELSE 0 END AS "Object-oriented",
+         CASE WHEN coalesce(regexp_matches(functional, 'Yes*'), false) THEN 1 ELSE 0 END AS "Functional",
+         CASE WHEN coalesce(regexp_matches(procedural, 'Yes*'), false) THEN 1 ELSE 0 END AS "Procedural",
+         CASE WHEN coalesce(regexp_matches(generic, 'Yes*'), false) THEN 1 ELSE 0 END AS "Generic",
+         CASE WHEN coalesce(regexp_matches(reflective, 'Yes*'), false) THEN 1 ELSE 0 END AS "Reflective",
+         CASE WHEN coalesce(regexp_matches(event_driven, 'Yes*'), false) THEN 1 ELSE 0 END AS "Event-driven",
+         coalesce(other_paradigms, '0') AS "Other paradigm(s)",
+         coalesce(intended_use, '0') AS "Intended use",
+         coalesce(standardized, '0') AS "Standardized?"
+  FROM language_table
+)"""
+
+# The last prepared row of every lower-cased name.
+LAST_PER_NAME_CTE = PREPARED_LANGUAGES_CTE + """,
+last_lang AS (
+  SELECT * FROM lang QUALIFY row_number() OVER (PARTITION BY "Language" ORDER BY row_idx DESC) = 1
+)"""
+
+PREPARED_LANGUAGES_SQL = "WITH " + PREPARED_LANGUAGES_CTE + "\nSELECT * FROM lang"
+
+LANGUAGE_KEY_CONFLICTS_SQL = "WITH " + PREPARED_LANGUAGES_CTE + """
+SELECT "Language",
+       list_sort(list(row_idx)) AS row_idxs,
+       count(DISTINCT [ "Imperative", "Object-oriented", "Functional", "Procedural", "Generic",
+                        "Reflective", "Event-driven" ]) > 1 AS flags_differ
+FROM lang GROUP BY "Language" HAVING count(*) >= 2"""
+
+LANGUAGE_VALUES_REPLACED_SQL = "SELECT row_idx, " + ", ".join(
+    f"CASE {c} WHEN 'Yes' THEN '1' WHEN 'No' THEN '0' ELSE {c} END AS {c}"
+    for c in [
+        "language",
+        "imperative",
+        "object_oriented",
+        "functional",
+        "procedural",
+        "generic",
+        "reflective",
+        "event_driven",
+        "other_paradigms",
+        "intended_use",
+        "standardized",
+    ]
+) + " FROM language_table"

@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.dates import hours_between, try_parse_mdy
+from postlens.functions import dates
+from postlens.functions.dates import try_parse_mdy
 from postlens.functions.text import canonical
 from postlens.operators.cleaning import fill_null_constant
 from postlens.operators.joins import bounded_broadcast
 from postlens.operators.scans import exclusive_prefix_max
-from postlens.schema import KNOWN_STATUSES, POSTS_COLUMNS, TAG_COLUMNS
+from postlens.plans.sql_text import hours_between, mdy
+from postlens.schema import KNOWN_STATUSES, POSTS_COLUMNS, POSTS_SCHEMA, TAG_COLUMNS
 from postlens.sources.tables import read_posts
 
 
@@ -136,7 +138,7 @@ def late_posts(posts: DataFrame, buckets: int = 64) -> DataFrame:
     per_id = rows.groupBy("PostId").agg(F.max("created_at").alias("id_max"))
     prior = exclusive_prefix_max(per_id, "PostId", "id_max", "prior_max", buckets).select("PostId", "prior_max")
     joined = rows.join(prior, "PostId", "inner").filter(F.col("prior_max").isNotNull())
-    lag = hours_between(F.col("prior_max"), F.col("created_at"))
+    lag = dates.hours_between(F.col("prior_max"), F.col("created_at"))
     return joined.select("PostId", "created_at", "prior_max", lag.alias("lag_hours")).filter(
         F.col("lag_hours") > 24.0
     )
@@ -198,3 +200,56 @@ def post_latest_revision_job(spark: SparkSession, root: str) -> DataFrame:
 
 def posts_zero_filled_job(spark: SparkSession, root: str) -> DataFrame:
     return posts_zero_filled(read_posts(spark, root))
+
+
+# DuckDB SQL stating each audit over the table registered as ``posts``.
+_ALL = ", ".join(POSTS_COLUMNS)
+
+EXACT_DUPLICATE_POSTS_SQL = f"SELECT PostId, count(*) AS copies FROM posts GROUP BY {_ALL} HAVING count(*) >= 2"
+
+POST_REVISION_CONFLICTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM posts)
+SELECT PostId, count(*) AS versions,
+       coalesce(list_sort(list(DISTINCT OpenStatus) FILTER (WHERE OpenStatus IS NOT NULL)), []) AS statuses,
+       count(DISTINCT BodyMarkdown) + max(CASE WHEN BodyMarkdown IS NULL THEN 1 ELSE 0 END) > 1 AS body_differs,
+       count(DISTINCT OpenStatus) + max(CASE WHEN OpenStatus IS NULL THEN 1 ELSE 0 END) > 1 AS status_differs
+FROM d GROUP BY PostId HAVING count(*) >= 2"""
+
+STATUS_VALUE_AUDIT_SQL = """
+WITH c AS (SELECT OpenStatus, count(*) AS posts FROM posts GROUP BY 1)
+SELECT OpenStatus, posts, lower(trim(OpenStatus)) AS canonical,
+       coalesce(lower(trim(OpenStatus)) IN ('open', 'not a real question', 'off topic', 'not constructive',
+                                             'too localized'), false) AS known,
+       coalesce(lower(trim(OpenStatus)) IN ('open', 'not a real question', 'off topic', 'not constructive',
+                                             'too localized') AND OpenStatus = lower(trim(OpenStatus)), false) AS exact
+FROM c"""
+
+TAG_SPELLING_VARIANTS_SQL = """
+WITH t AS (SELECT unnest([Tag1, Tag2, Tag3, Tag4, Tag5]) AS tag FROM posts),
+v AS (SELECT tag FROM t WHERE tag IS NOT NULL AND tag <> '')
+SELECT lower(trim(tag)) AS canonical, list_sort(list(DISTINCT tag)) AS spellings, count(*) AS uses
+FROM v GROUP BY 1 HAVING count(DISTINCT tag) >= 2"""
+
+POST_DATE_VIOLATIONS_SQL = f"""
+SELECT PostId, PostCreationDate FROM posts
+WHERE PostCreationDate IS NOT NULL AND {mdy('PostCreationDate')} IS NULL"""
+
+LATE_POSTS_SQL = f"""
+WITH r AS (SELECT PostId, {mdy('PostCreationDate')} AS created_at FROM posts),
+m AS (SELECT PostId, max(created_at) AS id_max FROM r WHERE created_at IS NOT NULL GROUP BY 1),
+p AS (SELECT PostId, max(id_max) OVER (ORDER BY PostId ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM m),
+j AS (SELECT r.PostId, r.created_at, p.prior_max, {hours_between('p.prior_max', 'r.created_at')} AS lag_hours
+      FROM r JOIN p USING (PostId) WHERE r.created_at IS NOT NULL AND p.prior_max IS NOT NULL)
+SELECT * FROM j WHERE lag_hours > 24.0"""
+
+POSTS_ZERO_FILLED_SQL = "SELECT " + ", ".join(
+    (
+        f"coalesce({f.name}, 0)::BIGINT AS {f.name}"
+        if f.dataType.typeName() == "long"
+        else f"coalesce(CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END, 0.0) AS {f.name}"
+        if f.dataType.typeName() == "double"
+        else f"coalesce({f.name}, '0') AS {f.name}"
+    )
+    for f in POSTS_SCHEMA.fields
+) + " FROM posts"

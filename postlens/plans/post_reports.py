@@ -15,7 +15,13 @@ from postlens.functions.dates import days_between, hours_between, parse_any_date
 from postlens.functions.text import count_words, replace_crlf, title_terms
 from postlens.operators.aggregates import group_sum, nan_to_null
 from postlens.operators.joins import bounded_broadcast
-from postlens.plans.languages import languages_last_per_name, prepare_languages
+from postlens.plans.languages import (
+    LAST_PER_NAME_CTE,
+    PREPARED_LANGUAGES_CTE,
+    languages_last_per_name,
+    prepare_languages,
+)
+from postlens.plans.sql_text import any_date, hours_between as hours_between_sql, mdy, word_count
 from postlens.plans.status_profiles import posts_language_lookup
 from postlens.schema import FLAGS, TAG_COLUMNS
 from postlens.sources.tables import read_language_table, read_posts
@@ -315,3 +321,89 @@ def owner_tenure_by_status_job(spark, root):
 
 def tag_reputation_sum_job(spark, root):
     return tag_reputation_sum(_posts(spark, root))
+
+
+# DuckDB SQL stating each report over the tables registered under their
+# names (``posts``, ``language_table``).
+POST_DATES_PARSED_SQL = f"""
+SELECT PostId, {mdy('PostCreationDate')} AS created_at, hour({mdy('PostCreationDate')})::INTEGER AS hour FROM posts"""
+
+OWNER_CREATION_DATES_ANY_FORMAT_SQL = f"""
+SELECT PostId, OwnerUserId, {any_date('OwnerCreationDate')} AS owner_created_at FROM posts"""
+
+BODY_WORD_COUNTS_SQL = f"SELECT PostId, {word_count('BodyMarkdown')} AS word_count FROM posts"
+
+BODY_CRLF_NORMALIZED_SQL = "SELECT PostId, replace(BodyMarkdown, chr(13) || chr(10), ' ') AS body FROM posts"
+
+POSTS_PER_HOUR_BY_STATUS_SQL = f"""
+SELECT hour({mdy('PostCreationDate')})::INTEGER AS hour, OpenStatus, count(*) AS posts,
+       avg({word_count('BodyMarkdown')}) AS mean_words
+FROM posts GROUP BY 1, 2"""
+
+MONTHLY_TAG_TREND_SQL = f"""
+WITH r AS (SELECT date_trunc('month', {mdy('PostCreationDate')})::DATE AS month, Tag1 FROM posts),
+c AS (SELECT month, Tag1, count(*) AS posts FROM r WHERE month IS NOT NULL GROUP BY 1, 2)
+SELECT month, Tag1, posts, posts / sum(posts) OVER (PARTITION BY month) AS share FROM c"""
+
+CLOSE_DELAY_BY_STATUS_SQL = f"""
+WITH d AS (SELECT OpenStatus, {hours_between_sql(mdy('PostClosedDate'), mdy('PostCreationDate'))} AS delay FROM posts)
+SELECT OpenStatus, count(*) AS closed_posts, avg(delay) AS mean_delay_hours, max(delay) AS max_delay_hours
+FROM d WHERE delay IS NOT NULL GROUP BY 1"""
+
+CLOSE_RATE_BY_LANGUAGE_SQL = "WITH " + LAST_PER_NAME_CTE + """
+SELECT l."Language", count(*) AS posts, count(p.PostClosedDate) AS closed,
+       count(p.PostClosedDate) / count(*) AS closed_share
+FROM posts p JOIN last_lang l ON p.Tag1 = l."Language" GROUP BY 1"""
+
+OWNER_ACTIVITY_SQL = f"""
+SELECT OwnerUserId, count(*) AS "rows", count(DISTINCT PostId) AS distinct_posts,
+       min({mdy('PostCreationDate')}) AS first_post, max({mdy('PostCreationDate')}) AS last_post,
+       avg(ReputationAtPostCreation) AS mean_reputation
+FROM posts WHERE OwnerUserId IS NOT NULL GROUP BY 1"""
+
+TAG_COOCCURRENCE_SQL = """
+WITH s AS (SELECT row_number() OVER () AS rid,
+                  list_distinct(list_filter([Tag1, Tag2, Tag3, Tag4, Tag5], lambda x: x IS NOT NULL AND x <> '')) AS tags
+           FROM posts),
+u AS (SELECT rid, unnest(tags) AS t FROM s)
+SELECT a.t AS tag_a, b.t AS tag_b, count(*) AS posts FROM u a JOIN u b ON a.rid = b.rid AND a.t < b.t GROUP BY 1, 2"""
+
+UNMATCHED_TAGS_SQL = "WITH " + PREPARED_LANGUAGES_CTE + """,
+c AS (SELECT Tag1, count(*) AS posts FROM posts WHERE Tag1 IS NOT NULL GROUP BY 1)
+SELECT Tag1, posts, EXISTS (SELECT 1 FROM lang WHERE "Language" = lower(trim(c.Tag1))) AS near_match
+FROM c WHERE NOT EXISTS (SELECT 1 FROM lang WHERE "Language" = c.Tag1)"""
+
+TOP_TAGS_SQL = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, Tag1)::INTEGER AS rank, Tag1, count(*) AS posts
+FROM posts WHERE Tag1 IS NOT NULL GROUP BY Tag1 QUALIFY rank <= 20"""
+
+WORD_COUNT_BY_TAG_SQL = f"""
+SELECT Tag1, count(*) AS posts, avg(wc) AS mean_words, max(wc) AS max_words,
+       count(*) FILTER (WHERE BodyMarkdown IS NULL OR BodyMarkdown = '') AS null_bodies
+FROM (SELECT Tag1, BodyMarkdown, {word_count('BodyMarkdown')} AS wc FROM posts) GROUP BY 1"""
+
+TITLE_TERM_FREQUENCY_SQL = r"""
+WITH t AS (SELECT row_number() OVER () AS rid, regexp_extract_all(Title, '[\p{L}\p{Nd}]+') AS terms
+           FROM posts WHERE Title IS NOT NULL),
+u AS (SELECT rid, lower(unnest(terms)) AS term FROM t)
+SELECT term, count(*) AS uses, count(DISTINCT rid) AS posts FROM u GROUP BY 1"""
+
+POSTS_PER_PARADIGM_SQL = "WITH " + LAST_PER_NAME_CTE + """,
+j AS (SELECT l.* FROM posts p LEFT JOIN last_lang l ON p.Tag1 = l."Language"),
+n AS (SELECT count(*) AS total FROM posts)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS paradigm, coalesce(sum(\"{f}\"), 0)::BIGINT AS posts, "
+    f"coalesce(sum(\"{f}\"), 0) / any_value(n.total) AS share FROM j, n"
+    for f in FLAGS
+)
+
+OWNER_TENURE_BY_STATUS_SQL = f"""
+WITH t AS (SELECT OpenStatus,
+                  (epoch_us({mdy('PostCreationDate')}) - epoch_us({any_date('OwnerCreationDate')})) / 86400000000.0 AS tenure
+           FROM posts)
+SELECT OpenStatus, count(*) AS posts, avg(tenure) AS mean_tenure_days,
+       avg(CASE WHEN tenure < 7 THEN 1.0 ELSE 0.0 END) AS new_author_share
+FROM t WHERE tenure IS NOT NULL GROUP BY 1"""
+
+TAG_REPUTATION_SUM_SQL = """
+SELECT Tag1, coalesce(sum(ReputationAtPostCreation), 0)::DOUBLE AS reputation_sum FROM posts GROUP BY 1"""

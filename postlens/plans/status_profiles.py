@@ -28,7 +28,7 @@ from postlens.functions.text import count_words
 from postlens.operators.aggregates import group_mean, group_mean_zero_default, nan_to_null
 from postlens.operators.cleaning import fill_null_constant, fill_null_min
 from postlens.operators.joins import inner_join, left_join, lookup_join
-from postlens.plans.languages import languages_last_per_name, prepare_languages
+from postlens.plans.languages import LAST_PER_NAME_CTE, PREPARED_LANGUAGES_CTE, languages_last_per_name, prepare_languages
 from postlens.schema import AUTHOR_MEASURES, FLAGS, MEASURES, NATIVE_PROFILE_NAMES
 from postlens.sources.tables import read_language_table, read_posts
 
@@ -142,3 +142,54 @@ def status_profile_native_names_job(spark: SparkSession, root: str) -> DataFrame
 
 def enriched_posts_for_tag_job(spark: SparkSession, root: str, tag: str = "rust") -> DataFrame:
     return enriched_posts_for_tag(*_inputs(spark, root), tag=tag)
+
+
+# DuckDB SQL stating each status profile over the tables registered under
+# their names (``posts``, ``language_table``).
+_FLAG_LIST = ['"Imperative"', '"Object-oriented"', '"Functional"', '"Procedural"', '"Generic"', '"Reflective"', '"Event-driven"']
+
+STATUS_PROFILE_SQL = "WITH " + PREPARED_LANGUAGES_CTE + """
+SELECT coalesce(p.OpenStatus, '0') AS OpenStatus,
+       avg(coalesce(p.ReputationAtPostCreation, 0)) AS ReputationAtPostCreation,
+       avg(coalesce(p.OwnerUndeletedAnswerCountAtPostTime, 0)) AS OwnerUndeletedAnswerCountAtPostTime,
+       """ + ",\n       ".join(f"avg(coalesce(l.{f}, 0))::DOUBLE AS {f}" for f in _FLAG_LIST) + """
+FROM posts p LEFT JOIN lang l ON p.Tag1 = l."Language"
+GROUP BY 1 ORDER BY 1"""
+
+STATUS_PROFILE_MIN_FILL_SQL = "WITH " + PREPARED_LANGUAGES_CTE + """,
+j AS (SELECT p.OpenStatus, p.ReputationAtPostCreation, p.OwnerUndeletedAnswerCountAtPostTime, """ + ", ".join(
+    f"l.{f}" for f in _FLAG_LIST
+) + """ FROM posts p LEFT JOIN lang l ON p.Tag1 = l."Language"),
+m AS (SELECT min(ReputationAtPostCreation) AS r, min(OwnerUndeletedAnswerCountAtPostTime) AS a, """ + ", ".join(
+    f"min({f}) AS m{i}" for i, f in enumerate(_FLAG_LIST)
+) + """ FROM j)
+SELECT OpenStatus,
+       avg(coalesce(ReputationAtPostCreation, m.r)) AS ReputationAtPostCreation,
+       avg(coalesce(OwnerUndeletedAnswerCountAtPostTime, m.a)) AS OwnerUndeletedAnswerCountAtPostTime,
+       """ + ",\n       ".join(f"avg(coalesce({f}, m.m{i}))::DOUBLE AS {f}" for i, f in enumerate(_FLAG_LIST)) + """
+FROM j CROSS JOIN m GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+STATUS_PROFILE_MATCHED_SQL = "WITH " + PREPARED_LANGUAGES_CTE + """
+SELECT p.OpenStatus,
+       avg(p.ReputationAtPostCreation) AS ReputationAtPostCreation,
+       avg(p.OwnerUndeletedAnswerCountAtPostTime) AS OwnerUndeletedAnswerCountAtPostTime,
+       """ + ",\n       ".join(f"avg(l.{f})::DOUBLE AS {f}" for f in _FLAG_LIST) + """
+FROM posts p JOIN lang l ON p.Tag1 = l."Language"
+GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+STATUS_PROFILE_LOOKUP_SQL = "WITH " + LAST_PER_NAME_CTE + """
+SELECT p.OpenStatus,
+       avg(p.ReputationAtPostCreation) AS ReputationAtPostCreation,
+       avg(p.OwnerUndeletedAnswerCountAtPostTime) AS OwnerUndeletedAnswerCountAtPostTime,
+       """ + ",\n       ".join(f"avg(coalesce(l.{f}, 0))::DOUBLE AS {f}" for f in _FLAG_LIST) + """
+FROM posts p LEFT JOIN last_lang l ON p.Tag1 = l."Language"
+WHERE p.ReputationAtPostCreation IS NOT NULL AND p.OwnerUndeletedAnswerCountAtPostTime IS NOT NULL
+GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+STATUS_PROFILE_NATIVE_NAMES_SQL = """
+SELECT OpenStatus AS status,
+       ReputationAtPostCreation AS reputation_at_post_creation,
+       OwnerUndeletedAnswerCountAtPostTime AS owner_undeleted_answer_count_at_post_time,
+       "Imperative", "Object-oriented" AS "ObjectOriented", "Functional", "Procedural", "Generic", "Reflective",
+       "Event-driven" AS "EventDriven"
+FROM (""" + STATUS_PROFILE_LOOKUP_SQL + ")"
