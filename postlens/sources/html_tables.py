@@ -131,7 +131,8 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     out["col_idx"].append(c)
                     out["is_header"].append(is_th)
                     out["value"].append(text)
-        yield pd.DataFrame(out)
+        if out["page_id"]:
+            yield pd.DataFrame(out)
 
 
 def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,7 +143,8 @@ def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["page_id"].append(page_id)
                 out["table_idx"].append(t_idx)
                 out["rows"].append(rows)
-        yield pd.DataFrame(out)
+        if out["page_id"]:
+            yield pd.DataFrame(out)
 
 
 def html_table_cells(pages: DataFrame) -> DataFrame:
