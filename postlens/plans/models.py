@@ -2,18 +2,20 @@
 suggesting its main tag.
 
 Both are Spark ML pipelines: text is tokenized and hashed into a sparse
-feature vector (no vocabulary pass over the data), combined with tag and
-author features, and fitted with multinomial logistic regression, whose
-optimizer aggregates gradients across the cluster. Train and held-out
-rows are split by a hash of the PostId, so the split is reproducible and
-every version of a post falls on the same side.
+count vector (no vocabulary pass over the data), combined with tag and
+author features, and fitted with multinomial naive Bayes, which needs one
+aggregation pass over the training rows and keeps a model of classes x
+features counts. Train and held-out rows are split by a hash of the
+PostId, so the split is reproducible and every version of a post falls on
+the same side. The result is the held-out posts with their true and
+predicted class.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from postlens.functions.text import canonical
 from postlens.schema import KNOWN_STATUSES, TAG_COLUMNS
 from postlens.sources.tables import read_posts
 
-TEXT_FEATURES = 1 << 16
 TAG_FEATURES = 1 << 12
+TAG_TEXT_FEATURES = 1 << 14
 
 
 def holdout_flag(key: str, percent: int = 20, seed: int = 11):
@@ -30,14 +32,6 @@ def holdout_flag(key: str, percent: int = 20, seed: int = 11):
     return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(100)) < F.lit(percent)
 
 
-def _text_features(prefix: str, text_col: str) -> list:
-    return [
-        RegexTokenizer(inputCol=text_col, outputCol=f"{prefix}_tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True),
-        HashingTF(inputCol=f"{prefix}_tokens", outputCol=f"{prefix}_tf", numFeatures=TEXT_FEATURES),
-        IDF(inputCol=f"{prefix}_tf", outputCol=f"{prefix}_tfidf", minDocFreq=2),
-    ]
-
-
 def _prepared(posts: DataFrame) -> DataFrame:
     tags = F.filter(F.array(*[canonical(t) for t in TAG_COLUMNS]), lambda t: t.isNotNull() & (t != F.lit("")))
     return posts.select(
@@ -64,19 +58,22 @@ def _evaluate(predictions: DataFrame, label: str) -> DataFrame:
     )
 
 
-def close_status_classifier(posts: DataFrame, max_iter: int = 20) -> DataFrame:
+def close_status_classifier(posts: DataFrame) -> DataFrame:
     """Train on posts whose status is a known status, predict the held-out
     ones. Features: title and body words, tags, log author reputation and
     answer count."""
     data = _prepared(posts).filter(F.col("status").isin(*KNOWN_STATUSES))
     test = holdout_flag("PostId")
     train, held = data.filter(~test), data.filter(test)
+    # Multinomial naive Bayes over hashed word and tag counts and the two
+    # (non-negative, log-scaled) author measures.
     stages = [
-        *_text_features("text", "text"),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True),
+        HashingTF(inputCol="tokens", outputCol="text_tf", numFeatures=TAG_TEXT_FEATURES),
         HashingTF(inputCol="tags", outputCol="tag_tf", numFeatures=TAG_FEATURES),
-        VectorAssembler(inputCols=["text_tfidf", "tag_tf", "log_rep", "log_answers"], outputCol="features"),
+        VectorAssembler(inputCols=["text_tf", "tag_tf", "log_rep", "log_answers"], outputCol="features"),
         StringIndexer(inputCol="status", outputCol="label", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01, family="multinomial"),
+        NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0),
     ]
     model = Pipeline(stages=stages).fit(train)
     labels = model.stages[-2].labels
@@ -86,7 +83,7 @@ def close_status_classifier(posts: DataFrame, max_iter: int = 20) -> DataFrame:
     return _evaluate(predicted, "status")
 
 
-def tag_suggestion_model(posts: DataFrame, min_posts: int = 20, max_iter: int = 20) -> DataFrame:
+def tag_suggestion_model(posts: DataFrame, min_posts: int = 20) -> DataFrame:
     """Train on posts with a main tag to suggest a main tag from the title and
     body. Tags with fewer than ``min_posts`` training posts share one class,
     'other', so every post with a tag is used."""
@@ -102,11 +99,13 @@ def tag_suggestion_model(posts: DataFrame, min_posts: int = 20, max_iter: int =
             "tag_class", F.when(F.col("frequent"), F.col("main_tag")).otherwise(F.lit("other"))
         )
 
+    # Multinomial naive Bayes on hashed word counts: one aggregation pass
+    # over the training rows, and a model of classes x features counts.
     stages = [
-        *_text_features("text", "text"),
-        VectorAssembler(inputCols=["text_tfidf"], outputCol="features"),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=TAG_TEXT_FEATURES),
         StringIndexer(inputCol="tag_class", outputCol="label", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01, family="multinomial"),
+        NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0),
     ]
     model = Pipeline(stages=stages).fit(labelled(train))
     labels = model.stages[-2].labels
