@@ -17,7 +17,6 @@ from postlens.functions import dates
 from postlens.functions.dates import try_parse_mdy
 from postlens.functions.text import canonical
 from postlens.operators.cleaning import fill_null_constant
-from postlens.operators.joins import bounded_broadcast
 from postlens.operators.scans import exclusive_prefix_max
 from postlens.plans.sql_text import hours_between, mdy
 from postlens.schema import KNOWN_STATUSES, POSTS_COLUMNS, POSTS_SCHEMA, TAG_COLUMNS
@@ -33,7 +32,10 @@ def row_hash(columns: list[str]) -> Column:
 
 
 def _candidates(df: DataFrame, keys: list[str], hashed: DataFrame) -> DataFrame:
-    return df.join(bounded_broadcast(hashed), keys, "left_semi")
+    """Rows whose keys occur in ``hashed``. The key table's size is only
+    known at run time, so adaptive execution measures it after its shuffle
+    and switches to a broadcast join when it is small."""
+    return df.join(hashed, keys, "left_semi")
 
 
 def exact_duplicate_posts(posts: DataFrame) -> DataFrame:
@@ -135,7 +137,8 @@ def late_posts(posts: DataFrame, buckets: int = 64) -> DataFrame:
     rows = posts.select("PostId", try_parse_mdy("PostCreationDate").alias("created_at")).filter(
         F.col("created_at").isNotNull()
     )
-    per_id = rows.groupBy("PostId").agg(F.max("created_at").alias("id_max"))
+    # Stored once: the bucket bounds and the prefix pass both read it.
+    per_id = rows.groupBy("PostId").agg(F.max("created_at").alias("id_max")).checkpoint(eager=True)
     prior = exclusive_prefix_max(per_id, "PostId", "id_max", "prior_max", buckets).select("PostId", "prior_max")
     joined = rows.join(prior, "PostId", "inner").filter(F.col("prior_max").isNotNull())
     lag = dates.hours_between(F.col("prior_max"), F.col("created_at"))
