@@ -3,7 +3,7 @@ and rebuilding the raw language table from the latest usable page."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.plans.languages import prepare_languages
@@ -44,13 +44,13 @@ def language_table_from_pages(pages: DataFrame, table_idx: int = COMPARISON_TABL
     usable = pages.filter(F.col("http_status") == 200).select("page_id", "fetched_at", "html")
     cells = html_table_cells(usable).filter(F.col("table_idx") == table_idx)
     rows = table_as_rows(cells)
+    # The latest page holding the table: one global max_by, partial on
+    # every task, instead of ranking all pages in one task.
     latest = (
         rows.select("page_id")
         .distinct()
         .join(usable.select("page_id", "fetched_at"), "page_id")
-        .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("fetched_at"), F.desc("page_id"))))
-        .filter(F.col("rank") == 1)
-        .select("page_id")
+        .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
     )
     picked = rows.join(latest, "page_id", "left_semi")
     return picked.select(
