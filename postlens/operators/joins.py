@@ -1,8 +1,11 @@
 """Joins of the post facts to a dimension.
 
-A dimension is broadcast only after its row count is checked against a
-bound (``max_broadcast_rows``); beyond it the join is left to the planner,
-which picks a shuffled join and lets adaptive execution split skewed keys.
+By default the join strategy is Spark's: a side is broadcast when its size
+(from file statistics at planning, and from the measured shuffle output
+under adaptive execution) is below ``spark.sql.autoBroadcastJoinThreshold``;
+beyond it the join is shuffled and adaptive execution splits skewed keys.
+That costs no extra job. With ``max_broadcast_rows`` the caller asks for an
+explicit row-count check before broadcasting instead.
 """
 
 from __future__ import annotations
@@ -35,11 +38,12 @@ def left_join(
     left_key: str,
     right_key: str,
     null_safe: bool = False,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left equi-join on differently named keys; duplicate right keys
     multiply left rows. A null key matches only when ``null_safe``."""
-    right = bounded_broadcast(right, max_broadcast_rows)
+    if max_broadcast_rows is not None:
+        right = bounded_broadcast(right, max_broadcast_rows)
     return left.join(right, _cond(left, right, left_key, right_key, null_safe), "left")
 
 
@@ -48,10 +52,11 @@ def inner_join(
     right: DataFrame,
     left_key: str,
     right_key: str,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Inner equi-join: unmatched left rows disappear."""
-    right = bounded_broadcast(right, max_broadcast_rows)
+    if max_broadcast_rows is not None:
+        right = bounded_broadcast(right, max_broadcast_rows)
     return left.join(right, _cond(left, right, left_key, right_key, False), "inner")
 
 
@@ -61,7 +66,7 @@ def lookup_join(
     left_key: str,
     right_key: str,
     nest_as: str | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Many-to-one lookup: attaches at most one right row, so the left row
     count is unchanged. ``right_unique`` must hold one row per key (see

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from postlens.functions.dates import days_between, hours_between, parse_any_date, try_parse_mdy
 from postlens.functions.text import count_words, replace_crlf, title_terms
 from postlens.operators.aggregates import group_sum, nan_to_null
-from postlens.operators.joins import bounded_broadcast
 from postlens.plans.languages import (
     LAST_PER_NAME_CTE,
     PREPARED_LANGUAGES_CTE,
@@ -100,7 +99,7 @@ def close_delay_by_status(posts: DataFrame) -> DataFrame:
 
 def close_rate_by_language(posts: DataFrame, languages: DataFrame) -> DataFrame:
     """Share of closed posts per known language (exact name match)."""
-    names = bounded_broadcast(languages_last_per_name(languages.select("row_idx", "Language")).select("Language"))
+    names = languages_last_per_name(languages.select("row_idx", "Language")).select("Language")
     per_tag = posts.groupBy("Tag1").agg(
         F.count(F.lit(1)).alias("posts"), F.count("PostClosedDate").alias("closed")
     )
@@ -154,7 +153,7 @@ def unmatched_tags(posts: DataFrame, languages: DataFrame) -> DataFrame:
     """Main tags matching no language exactly, their post counts, and whether
     a trimmed, lower-cased form would match. Tags are counted before the
     anti join, so only distinct tags meet the dimension."""
-    names = bounded_broadcast(languages.select("Language").distinct())
+    names = languages.select("Language").distinct()
     per_tag = posts.filter(F.col("Tag1").isNotNull()).groupBy("Tag1").agg(F.count(F.lit(1)).alias("posts"))
     unmatched = per_tag.join(names, per_tag["Tag1"] == names["Language"], "left_anti")
     near = names.select(F.col("Language").alias("near_language"))

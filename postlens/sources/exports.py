@@ -109,7 +109,10 @@ def _field(name: str) -> Column:
 def bind_records(tokens: DataFrame) -> DataFrame:
     """Data records bound to the posts columns by header name, typed, with a
     rejection reason (null when accepted)."""
-    records = tokens.filter(F.col("row_no") > 0)
+    return _bind(tokens.filter(F.col("row_no") > 0))
+
+
+def _bind(records: DataFrame) -> DataFrame:
     raw = records.select(
         "export_id", "row_no", "header", "fields", *[_field(c).alias(f"__raw_{c}") for c in POSTS_COLUMNS]
     )
@@ -148,17 +151,19 @@ def export_file_validation(exports: DataFrame) -> DataFrame:
     """One verdict per export, resends included: record counts, accepted and
     rejected rows, invalid bytes, resend, strict-reader outcome, and the
     header's extra and missing posts columns."""
-    tokens = tokenize_exports(exports)
-    header = tokens.filter(F.col("row_no") == 0).select("export_id", "header")
-    bound = bind_records(tokens)
+    # One tokenizing pass: the header row (row_no 0) and the data records are
+    # bound together and counted in one aggregate per export.
+    bound = _bind(tokenize_exports(exports))
+    data = F.col("row_no") > 0
     counts = bound.groupBy("export_id").agg(
-        F.count(F.lit(1)).cast("int").alias("records"),
-        F.count_if(F.col("reason").isNull()).cast("int").alias("accepted"),
-        F.count_if(F.col("reason").isNotNull()).cast("int").alias("rejected"),
+        F.any_value("header").alias("header"),
+        F.count_if(data).cast("int").alias("records"),
+        F.count_if(data & F.col("reason").isNull()).cast("int").alias("accepted"),
+        F.count_if(data & F.col("reason").isNotNull()).cast("int").alias("rejected"),
     )
     known = F.array(*[F.lit(c) for c in POSTS_COLUMNS])
     arrivals = export_arrivals(exports).select("export_id", "file_name", "invalid_utf8", "is_resend")
-    out = arrivals.join(header, "export_id", "left").join(counts, "export_id", "left")
+    out = arrivals.join(counts, "export_id", "left")
     zero = F.lit(0).cast("int")
     return out.select(
         "export_id",
