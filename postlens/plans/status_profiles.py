@@ -44,7 +44,11 @@ def _dimension(languages: DataFrame) -> DataFrame:
 
 
 def _ordered(df: DataFrame) -> DataFrame:
-    return df.select("OpenStatus", *[_c(m).cast("double").alias(m) for m in MEASURES]).orderBy("OpenStatus")
+    """The profile sorted by status. It has one row per status, so it is
+    sorted in a single partition; a global sort would first run a job to
+    sample range boundaries."""
+    cols = df.select("OpenStatus", *[_c(m).cast("double").alias(m) for m in MEASURES])
+    return cols.coalesce(1).sortWithinPartitions("OpenStatus")
 
 
 def status_profile(posts: DataFrame, languages: DataFrame) -> DataFrame:
