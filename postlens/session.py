@@ -25,6 +25,9 @@ def build_session(app_name: str = "postlens", master: str | None = None, **conf:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Post bodies reach tens of kilobytes; smaller vectorized batches
+        # keep a scan task's memory bounded when the body column is read.
+        "spark.sql.parquet.columnarReaderBatchSize": "1024",
     }
     defaults.update(conf)
     for key, value in defaults.items():
