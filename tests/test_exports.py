@@ -65,7 +65,7 @@ def test_ingest_accepts_rejects_and_skips_resends(spark, feed, tmp_out):
     assert posts[(1, 2)].BodyMarkdown == "  edge spaces  "
     assert posts[(1, 2)].ReputationAtPostCreation is None
     other = posts[(2, 1)]
-    assert other.OpenStatus == "off topic" and other.BodyMarkdown == "caf� body" and other.Tag4 is None
+    assert other.OpenStatus == "off topic" and other.BodyMarkdown == "caf\ufffd body" and other.Tag4 is None
     rejects = sorted(tuple(r) for r in read_quarantine(spark, tmp_out).collect())
     assert rejects == [(1, 3, "bad_number"), (1, 4, "field_count")]
 
