@@ -13,8 +13,9 @@ from postlens.sources.tables import read_posts
 
 
 def posts_csv_roundtrip(spark: SparkSession, posts: DataFrame, path: str) -> DataFrame:
-    """Write the posts as one CSV file with a header (replacing earlier output
-    at ``path``) and read it back, binding columns by header name. Every
+    """Write the posts as one CSV file with a header into the new folder
+    ``path`` and read it back, binding columns by header name. Each run of
+    the job writes a fresh folder, so earlier output is never read back. Every
     field is quoted, so commas, quotes, line breaks and edge spaces survive;
     an empty text reads back as null."""
     csv_write(posts.select(*POSTS_COLUMNS), path)

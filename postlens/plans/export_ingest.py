@@ -4,21 +4,24 @@
 streaming job (which calls it from ``foreachBatch``). A batch writes, under
 its batch id:
 
-* ``posts/batch=<id>``      - accepted, typed post records;
-* ``quarantine/batch=<id>`` - rejected records with their reason;
-* ``daily/batch=<id>``      - per-arrival-day partial counts;
-* ``ledger/batch=<id>``     - one row per export the batch examined.
-
-The ledger is written last and is the commit record: readers keep only
-rows of (export, batch) pairs present in it. A batch that fails halfway is
-re-run under the same id and overwrites its own folders, and an export
-already in the ledger is never examined again, so reruns and restarts add
-nothing twice. Resends are found against the ledger as well as within the
-batch, so they are skipped across restarts too.
+* ``posts/batch=<id>/attempt=<uuid>``      - accepted, typed post records;
+* ``quarantine/batch=<id>/attempt=<uuid>`` - rejected records with their reason;
+* ``daily/batch=<id>/attempt=<uuid>``      - per-arrival-day partial counts;
+* ``ledger/batch=<id>/attempt=<uuid>``     - one row per export examined.
+
+Every write goes to a new attempt folder; nothing is overwritten or
+deleted. The ledger is written last and is the commit record: readers keep
+only rows of (export, batch, attempt) present in it, so the output of an
+attempt that failed halfway is ignored. An export already in the ledger is
+never examined again, so reruns and restarts add nothing twice. Resends are
+found against the ledger as well as within the batch, so they are skipped
+across restarts too.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,19 +58,20 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema.add("batch", T.LongType()))
+        return spark.createDataFrame([], schema.add("batch", T.LongType()).add("attempt", T.StringType()))
 
 
 def read_ledger(spark: SparkSession, base: str) -> DataFrame:
     return _read_or_empty(spark, f"{base}/ledger", T.StructType(list(LEDGER_SCHEMA.fields)))
 
 
-def _write_batch(df: DataFrame, base: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{base}/{table}/batch={batch_id}")
+def _write_batch(df: DataFrame, base: str, table: str, batch_id: int, attempt: str) -> None:
+    df.write.mode("errorifexists").parquet(f"{base}/{table}/batch={batch_id}/attempt={attempt}")
 
 
 def ingest_batch(spark: SparkSession, exports: DataFrame, base: str, batch_id: int) -> None:
     """Decode one batch of arriving exports into the stored tables under ``base``."""
+    attempt = "a" + uuid.uuid4().hex
     ledger = read_ledger(spark, base).select("export_id", "file_name", "digest")
     arrivals = export_arrivals(exports).join(ledger.select("export_id"), "export_id", "left_anti")
     seen = ledger.select("file_name", "digest").distinct().withColumn("__seen", F.lit(True))
@@ -85,8 +89,8 @@ def ingest_batch(spark: SparkSession, exports: DataFrame, base: str, batch_id: i
     bound = bound.drop("header", "fields").checkpoint(eager=True)
     accepted = accepted_posts(bound)
     rejected = rejected_records(bound)
-    _write_batch(accepted, base, "posts", batch_id)
-    _write_batch(rejected, base, "quarantine", batch_id)
+    _write_batch(accepted, base, "posts", batch_id, attempt)
+    _write_batch(rejected, base, "quarantine", batch_id, attempt)
     per_export = bound.groupBy("export_id").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
@@ -101,16 +105,18 @@ def ingest_batch(spark: SparkSession, exports: DataFrame, base: str, batch_id: i
             F.coalesce(F.sum("rejected"), F.lit(0)).cast("long").alias("rejected"),
         )
     )
-    _write_batch(daily, base, "daily", batch_id)
-    _write_batch(arrivals.select(*[f.name for f in LEDGER_SCHEMA.fields]), base, "ledger", batch_id)
+    _write_batch(daily, base, "daily", batch_id, attempt)
+    _write_batch(arrivals.select(*[f.name for f in LEDGER_SCHEMA.fields]), base, "ledger", batch_id, attempt)
 
 
 def _committed(spark: SparkSession, base: str, table: str, schema: T.StructType, per_export: bool = True) -> DataFrame:
     rows = _read_or_empty(spark, f"{base}/{table}", schema)
-    ledger = read_ledger(spark, base).select("export_id", "batch")
+    ledger = read_ledger(spark, base).select("export_id", F.col("batch").cast("long"), F.col("attempt").cast("string"))
+    rows = rows.withColumns({"batch": F.col("batch").cast("long"), "attempt": F.col("attempt").cast("string")})
     if per_export:
-        return rows.join(ledger, ["export_id", "batch"], "left_semi").drop("batch")
-    return rows.join(ledger.select("batch").distinct(), "batch", "left_semi").drop("batch")
+        return rows.join(ledger, ["export_id", "batch", "attempt"], "left_semi").drop("batch", "attempt")
+    committed = ledger.select("batch", "attempt").distinct()
+    return rows.join(committed, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def read_ingested_posts(spark: SparkSession, base: str) -> DataFrame:

@@ -115,18 +115,20 @@ def csv_scan_glob(spark: SparkSession, pattern: str, overrides: Mapping[str, str
 
 
 def csv_write(df: DataFrame, path: str, **options: str) -> None:
-    """Write one CSV file with a header, replacing earlier output at ``path``.
+    """Write one CSV file with a header into the new folder ``path`` (an
+    existing folder is an error; nothing is deleted).
 
     One file means one writing task: use this for results and moderate
     tables. The scan and the upstream work stay parallel (repartition, not
     coalesce); only the final write is serial.
     """
-    df.repartition(1).write.mode("overwrite").options(**{**WRITE_OPTIONS, **options}).csv(path)
+    df.repartition(1).write.mode("errorifexists").options(**{**WRITE_OPTIONS, **options}).csv(path)
 
 
 def csv_write_partitioned(df: DataFrame, path: str, n: int, **options: str) -> None:
-    """Write ``df`` as ``n`` CSV files (one per partition), each with a header."""
-    df.repartition(n).write.mode("overwrite").options(**{**WRITE_OPTIONS, **options}).csv(path)
+    """Write ``df`` as ``n`` CSV files (one per partition), each with a
+    header, into the new folder ``path``."""
+    df.repartition(n).write.mode("errorifexists").options(**{**WRITE_OPTIONS, **options}).csv(path)
 
 
 def repartition(df: DataFrame, n: int) -> DataFrame:

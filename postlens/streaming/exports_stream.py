@@ -121,7 +121,9 @@ def stream_hourly_status_windows(
     stream = read_file_stream(spark, source_dir, EXPORTS_SCHEMA, file_pattern, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        # Appended, never overwritten: a replayed batch adds identical rows,
+        # which the reader's per-key latest value absorbs.
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             f"{out}/updates/batch_id={batch_id}"
         )
 
@@ -166,11 +168,13 @@ def stream_status_profile(
     summary = group_summary(joined, ["OpenStatus"], MEASURES)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/snapshots/batch_id={batch_id}")
+        # Appended, never overwritten: a replayed batch adds an identical
+        # snapshot, and the reader keeps one row per status.
+        batch.write.mode("append").parquet(f"{out}/snapshots/batch_id={batch_id}")
 
     _run(summary.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint)
     snapshots = spark.read.parquet(f"{out}/snapshots")
     last = snapshots.agg(F.max("batch_id")).first()[0]
-    latest = snapshots.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    latest = snapshots.filter(F.col("batch_id") == F.lit(last)).drop("batch_id").dropDuplicates(["OpenStatus"])
     profile = finalize_summary(latest, ["OpenStatus"], MEASURES, zero_default=True)
     return profile.select("OpenStatus", *[F.col(f"`{m}`") for m in MEASURES]).orderBy("OpenStatus")
