@@ -52,15 +52,16 @@ def fill_null_min(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace nulls in each listed numeric column with that column's minimum
     over the whole frame.
 
-    Two passes: one global aggregate (a single row, partial-aggregated on
-    every partition), then a broadcast of that one row. No window over the
-    whole table, which would pull every row into one task.
+    The minima come from one global aggregate, partial-aggregated on every
+    partition; its single row (one number per column) is fetched and the
+    fill becomes a projection with constants. No window over the whole
+    table, which would pull every row into one task, and no join.
     """
     columns = list(columns)
-    mins = df.agg(*[F.min(F.col(f"`{c}`")).alias(f"__min_{i}") for i, c in enumerate(columns)])
-    joined = df.crossJoin(F.broadcast(mins))
-    filled = {c: F.coalesce(F.col(f"`{c}`"), F.col(f"__min_{i}")) for i, c in enumerate(columns)}
-    return joined.withColumns(filled).drop(*[f"__min_{i}" for i in range(len(columns))])
+    mins = df.agg(*[F.min(F.col(f"`{c}`")).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    return df.withColumns(
+        {c: F.coalesce(F.col(f"`{c}`"), F.lit(mins[i]).cast(df.schema[c].dataType)) for i, c in enumerate(columns)}
+    )
 
 
 def encode_flags(df: DataFrame, columns: Iterable[str], pattern: str = YES_PATTERN) -> DataFrame:

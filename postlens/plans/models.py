@@ -83,18 +83,26 @@ def close_status_classifier(posts: DataFrame) -> DataFrame:
     return _evaluate(predicted, "status")
 
 
-def tag_suggestion_model(posts: DataFrame, min_posts: int = 20) -> DataFrame:
+def tag_suggestion_model(posts: DataFrame, min_posts: int = 20, max_classes: int = 100) -> DataFrame:
     """Train on posts with a main tag to suggest a main tag from the title and
-    body. Tags with fewer than ``min_posts`` training posts share one class,
-    'other', so every post with a tag is used."""
+    body. The ``max_classes`` most used tags with at least ``min_posts``
+    training posts are classes of their own; all other tags share one class,
+    'other', so every post with a tag is used. Bounding the classes bounds
+    the model (classes x hashed features) whatever the number of tags."""
     data = _prepared(posts).filter(F.col("main_tag").isNotNull() & (F.col("main_tag") != F.lit("")))
     test = holdout_flag("PostId")
     train = data.filter(~test)
-    frequent = train.groupBy("main_tag").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_posts).select(
-        "main_tag", F.lit(True).alias("frequent")
+    frequent = (
+        train.groupBy("main_tag")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") >= min_posts)
+        .orderBy(F.desc("n"), F.asc("main_tag"))
+        .limit(max_classes)
+        .select("main_tag", F.lit(True).alias("frequent"))
     )
 
     def labelled(df: DataFrame) -> DataFrame:
+        # At most max_classes rows: safe to ship to every task.
         return df.join(F.broadcast(frequent), "main_tag", "left").withColumn(
             "tag_class", F.when(F.col("frequent"), F.col("main_tag")).otherwise(F.lit("other"))
         )
