@@ -68,6 +68,10 @@ def prepare_languages_job(spark: SparkSession, root: str) -> DataFrame:
     return prepare_languages(read_language_table(spark, root))
 
 
+def languages_last_per_name_job(spark: SparkSession, root: str) -> DataFrame:
+    return languages_last_per_name(prepare_languages(read_language_table(spark, root)))
+
+
 def language_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     return language_key_conflicts(prepare_languages(read_language_table(spark, root)))
 
@@ -103,6 +107,11 @@ last_lang AS (
 
 PREPARED_LANGUAGES_SQL = "WITH " + PREPARED_LANGUAGES_CTE + "\nSELECT * FROM lang"
 
+LANGUAGES_LAST_PER_NAME_SQL = "WITH " + LAST_PER_NAME_CTE + """
+SELECT "Language", row_idx, "Imperative", "Object-oriented", "Functional", "Procedural", "Generic", "Reflective",
+       "Event-driven", "Other paradigm(s)", "Intended use", "Standardized?"
+FROM last_lang WHERE "Language" IS NOT NULL"""
+
 LANGUAGE_KEY_CONFLICTS_SQL = "WITH " + PREPARED_LANGUAGES_CTE + """
 SELECT "Language",
        list_sort(list(row_idx)) AS row_idxs,

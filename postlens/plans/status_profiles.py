@@ -144,6 +144,10 @@ def status_profile_native_names_job(spark: SparkSession, root: str) -> DataFrame
     return native_names(status_profile_lookup(*_inputs(spark, root)))
 
 
+def posts_language_lookup_job(spark: SparkSession, root: str) -> DataFrame:
+    return posts_language_lookup(*_inputs(spark, root))
+
+
 def enriched_posts_for_tag_job(spark: SparkSession, root: str, tag: str = "rust") -> DataFrame:
     return enriched_posts_for_tag(*_inputs(spark, root), tag=tag)
 
@@ -197,3 +201,8 @@ SELECT OpenStatus AS status,
        "Imperative", "Object-oriented" AS "ObjectOriented", "Functional", "Procedural", "Generic", "Reflective",
        "Event-driven" AS "EventDriven"
 FROM (""" + STATUS_PROFILE_LOOKUP_SQL + ")"
+
+POSTS_LANGUAGE_LOOKUP_SQL = "WITH " + LAST_PER_NAME_CTE + """
+SELECT p.*, l."Language", l.row_idx, """ + ", ".join(f"l.{f}" for f in _FLAG_LIST) + """
+FROM posts p LEFT JOIN last_lang l ON p.Tag1 = l."Language"
+"""

@@ -20,6 +20,8 @@ CASES = {
         status_profiles.STATUS_PROFILE_NATIVE_NAMES_SQL,
     ),
     "prepare_languages": (languages.prepare_languages_job, languages.PREPARED_LANGUAGES_SQL),
+    "languages_last_per_name": (languages.languages_last_per_name_job, languages.LANGUAGES_LAST_PER_NAME_SQL),
+    "posts_language_lookup": (status_profiles.posts_language_lookup_job, status_profiles.POSTS_LANGUAGE_LOOKUP_SQL),
     "language_key_conflicts": (languages.language_key_conflicts_job, languages.LANGUAGE_KEY_CONFLICTS_SQL),
     "language_values_replaced": (languages.language_values_replaced_job, languages.LANGUAGE_VALUES_REPLACED_SQL),
     "post_dates_parsed": (post_reports.post_dates_parsed_job, post_reports.POST_DATES_PARSED_SQL),
