@@ -108,3 +108,27 @@ def test_stratified_sample_bounds_and_reproducible(spark, data_dir):
     again = stratified_post_sample(read_posts(spark, f"{data_dir}/sf0.1").repartition(5))
     key = F.xxhash64(*[F.col(c) for c in posts.columns])
     assert sorted(r[0] for r in sample.select(key).collect()) == sorted(r[0] for r in again.select(key).collect())
+
+
+def test_shingle_sets_edge_cases(spark):
+    from postlens.plans.similarity import minhash_band_keys, shingle_set, text_words, BANDS
+
+    texts = [
+        (1, "a b c d e"),  # exactly five words: one shingle
+        (2, "  a\tb\nc  d e  "),  # same words, other whitespace
+        (3, "a b c d"),  # too short: no shingle
+        (4, "x y x y x y x y"),  # repeated runs collapse in the set
+        (5, ""),
+    ]
+    df = spark.createDataFrame(texts, "id int, body string").select("id", text_words(F.col("body")).alias("w"))
+    got = {
+        r.id: (sorted(r.sh), r.bands)
+        for r in df.select("id", shingle_set(F.col("w")).alias("sh"))
+        .select("id", "sh", F.when(F.size("sh") > 0, minhash_band_keys(F.col("sh"))).alias("bands"))
+        .collect()
+    }
+    assert len(got[1][0]) == 1 and got[1][0] == got[2][0] and got[1][1] == got[2][1]
+    assert len(got[1][1]) == BANDS
+    assert got[3][0] == [] and got[5][0] == []
+    want4 = {tuple("x y x y x y x y".split()[i : i + 5]) for i in range(4)}
+    assert len(got[4][0]) == len(want4) == 2
