@@ -11,8 +11,9 @@ same id and the same files.
   ``foreachBatch``; the batch id keys every write, so a replay overwrites
   its own output and the ledger skips exports already committed.
 * ``stream_hourly_status_windows`` counts exported posts per creation hour
-  and status with an event-time watermark; state older than the watermark
-  is dropped together with records that arrive that late.
+  and status with an event-time watermark; resent records are de-duplicated
+  within it, and all state older than the watermark is dropped together with
+  records that arrive that late.
 * ``stream_status_profile`` keeps the lookup-style status profile current
   as post files arrive, as running per-status sums.
 """
@@ -85,16 +86,31 @@ def stream_exports_to_tables(
 
 def hourly_status_windows(exports: DataFrame, watermark: str = "7 days") -> DataFrame:
     """Windowed counts of exported, accepted post records per creation hour
-    and status. Resent files (same name and content) are dropped by a
-    streaming de-duplication on the file digest; records whose creation time
-    is older than the watermark are dropped."""
-    fresh = exports.withColumn("digest", F.sha2("payload", 256)).dropDuplicates(["file_name", "digest"])
-    bound = bind_records(tokenize_exports(fresh)).filter(F.col("reason").isNull())
-    events = bound.select(ntz_as_utc_instant(try_parse_mdy("PostCreationDate")).alias("created_at"), "OpenStatus").filter(
-        F.col("created_at").isNotNull()
+    and status; records whose creation time is older than the watermark are
+    dropped.
+
+    Resent files (same name and content) are dropped record by record: the
+    decoder keys each file by a hash of its name and content digest instead
+    of its arrival id, so a resent record repeats its original's key (file,
+    position, PostId, creation time). A de-duplication within the watermark
+    drops the copies, and its state expires with the watermark: a resend
+    arriving after that carries creation times the watermark has passed, and
+    the windowed count drops it as late.
+    """
+    keyed = exports.select(
+        F.xxhash64("file_name", F.sha2(F.col("payload"), 256)).alias("export_id"), "payload"
     )
+    bound = bind_records(tokenize_exports(keyed)).filter(F.col("reason").isNull())
+    events = bound.select(
+        "export_id",
+        "row_no",
+        "PostId",
+        ntz_as_utc_instant(try_parse_mdy("PostCreationDate")).alias("created_at"),
+        "OpenStatus",
+    ).filter(F.col("created_at").isNotNull())
     return (
         events.withWatermark("created_at", watermark)
+        .dropDuplicatesWithinWatermark(["export_id", "row_no", "PostId", "created_at"])
         .groupBy(F.window("created_at", "1 hour").alias("w"), "OpenStatus")
         .agg(F.count(F.lit(1)).alias("posts"))
         .select(

@@ -75,3 +75,40 @@ def test_hourly_windows_count_accepted_posts(spark, data_dir, tmp_out):
     out = stream_hourly_status_windows_job(spark, f"{data_dir}/sf0.001")
     assert out.columns == ["window_start", "window_end", "OpenStatus", "posts"]
     assert out.filter("posts < 1").count() == 0 and out.count() > 0
+
+
+def test_hourly_windows_drop_resent_records(spark, tmp_out):
+    import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from postlens.streaming.exports_stream import stream_hourly_status_windows
+
+    # Made-up export files, one per micro-batch in arrival order.
+    first = "PostId,PostCreationDate,OpenStatus\n1,01/02/2010 10:15:00,open\n2,01/02/2010 10:45:00,open\n3,01/02/2010 11:05:00,off topic\n"
+    second = "PostId,PostCreationDate,OpenStatus\n4,01/02/2010 10:20:00,open\n4,01/02/2010 10:20:00,open\n"
+    arrivals = [
+        (1, "a.csv", first),
+        (2, "b.csv", second),
+        (3, "a.csv", first),  # resent unchanged: not counted again
+        (4, "c.csv", second),  # same content under another name: a new file
+    ]
+    src = os.path.join(tmp_out, "landing")
+    os.makedirs(src)
+    base = datetime.datetime(2010, 1, 3, tzinfo=datetime.timezone.utc)
+    for i, (export_id, name, text) in enumerate(arrivals):
+        table = pa.table(
+            {
+                "export_id": pa.array([export_id], pa.int64()),
+                "file_name": [name],
+                "arrived_at": pa.array([base + datetime.timedelta(hours=i)], pa.timestamp("us", tz="UTC")),
+                "payload": pa.array([text.encode()], pa.binary()),
+            }
+        )
+        path = os.path.join(src, f"part-{i:04d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_600_000_000 + i * 10, 1_600_000_000 + i * 10))
+    out = stream_hourly_status_windows(spark, src, os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ckpt"))
+    got = {(str(r.window_start), r.OpenStatus): r.posts for r in out.collect()}
+    assert got == {("2010-01-02 10:00:00", "open"): 6, ("2010-01-02 11:00:00", "off topic"): 1}
