@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlens.functions import dates
 from postlens.functions.dates import try_parse_mdy
 from postlens.functions.text import canonical
 from postlens.operators.cleaning import fill_null_constant
+from postlens.operators.partitioning import spread
 from postlens.operators.scans import exclusive_prefix_max
 from postlens.plans.sql_text import hours_between, mdy
 from postlens.schema import KNOWN_STATUSES, POSTS_COLUMNS, POSTS_SCHEMA, TAG_COLUMNS
@@ -38,14 +40,29 @@ def _candidates(df: DataFrame, keys: list[str], hashed: DataFrame) -> DataFrame:
     return df.join(hashed, keys, "left_semi")
 
 
+def row_digest(df: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 digest (32 bytes) of a row's values: the JSON encoding of the
+    columns as a struct, which quotes text, names every non-null field and
+    so never confuses a null with a value or shifts text across columns.
+    Floating zeros are normalised (-0.0 as 0.0), as grouping does."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    parts = [
+        (F.col(c) + F.lit(0.0)).alias(c) if isinstance(types[c], (T.DoubleType, T.FloatType)) else F.col(c)
+        for c in columns
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256))
+
+
 def exact_duplicate_posts(posts: DataFrame) -> DataFrame:
     """Rows occurring at least twice with all fifteen columns equal (null
-    equals null): the row's PostId and its number of copies."""
-    rows = posts.select(*POSTS_COLUMNS).withColumn("__h", row_hash(POSTS_COLUMNS))
-    repeated = rows.groupBy("__h").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("__h")
-    candidates = _candidates(rows, ["__h"], repeated)
+    equals null): the row's PostId and its number of copies.
+
+    Rows are grouped by their SHA-256 digest, so the shuffle carries 40
+    bytes per row (partially counted on every task) instead of whole rows
+    with their bodies."""
+    rows = spread(posts.select(*POSTS_COLUMNS), "PostId").select("PostId", row_digest(posts, POSTS_COLUMNS).alias("__d"))
     return (
-        candidates.groupBy(*POSTS_COLUMNS)
+        rows.groupBy("__d", "PostId")
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
         .select("PostId", "copies")
