@@ -25,21 +25,6 @@ from postlens.schema import KNOWN_STATUSES, POSTS_COLUMNS, POSTS_SCHEMA, TAG_COL
 from postlens.sources.tables import read_posts
 
 
-def row_hash(columns: list[str]) -> Column:
-    """64-bit hash of whole rows where a null and a value never hash alike."""
-    parts: list[Column] = []
-    for c in columns:
-        parts.extend([F.col(c), F.col(c).isNull()])
-    return F.xxhash64(*parts)
-
-
-def _candidates(df: DataFrame, keys: list[str], hashed: DataFrame) -> DataFrame:
-    """Rows whose keys occur in ``hashed``. The key table's size is only
-    known at run time, so adaptive execution measures it after its shuffle
-    and switches to a broadcast join when it is small."""
-    return df.join(hashed, keys, "left_semi")
-
-
 def row_digest(df: DataFrame, columns: list[str]) -> Column:
     """SHA-256 digest (32 bytes) of a row's values: the JSON encoding of the
     columns as a struct, which quotes text, names every non-null field and
@@ -76,23 +61,27 @@ def _distinct_text_count(c: str) -> Column:
 
 def post_revision_conflicts(posts: DataFrame) -> DataFrame:
     """PostIds carrying two or more distinct versions of the row, with their
-    statuses and whether body or status disagree."""
-    rows = posts.select(*POSTS_COLUMNS).withColumn("__h", row_hash(POSTS_COLUMNS))
-    multi = (
-        rows.select("PostId", "__h")
+    statuses and whether body or status disagree.
+
+    Each row is reduced to its digest, its body's digest and its status
+    before the shuffle, so whole rows and bodies never move; exact copies
+    collapse in the distinct, partially on every task."""
+    versions = (
+        spread(posts.select(*POSTS_COLUMNS), "PostId")
+        .select(
+            "PostId",
+            row_digest(posts, POSTS_COLUMNS).alias("__d"),
+            F.unhex(F.sha2("BodyMarkdown", 256)).alias("__body"),
+            "OpenStatus",
+        )
         .distinct()
-        .groupBy("PostId")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter("n > 1")
-        .select("PostId")
     )
-    versions = _candidates(rows, ["PostId"], multi).drop("__h").distinct()
     return (
         versions.groupBy("PostId")
         .agg(
             F.count(F.lit(1)).alias("versions"),
             F.array_sort(F.collect_set("OpenStatus")).alias("statuses"),
-            (_distinct_text_count("BodyMarkdown") > 1).alias("body_differs"),
+            (_distinct_text_count("__body") > 1).alias("body_differs"),
             (_distinct_text_count("OpenStatus") > 1).alias("status_differs"),
         )
         .filter(F.col("versions") >= 2)
