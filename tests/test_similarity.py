@@ -132,3 +132,14 @@ def test_shingle_sets_edge_cases(spark):
     assert got[3][0] == [] and got[5][0] == []
     want4 = {tuple("x y x y x y x y".split()[i : i + 5]) for i in range(4)}
     assert len(got[4][0]) == len(want4) == 2
+
+
+def test_connected_components_long_chain(spark):
+    import pytest
+
+    edges = [(f"n{i:02d}", f"n{i + 1:02d}") for i in range(11)]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == {f"n{i:02d}": "n00" for i in range(12)}
+    with pytest.raises(RuntimeError):
+        connected_components(df, max_iterations=2).collect()
