@@ -32,6 +32,12 @@ from postlens.plans.languages import languages_last_per_name
 from postlens.schema import AUTHOR_MEASURES, FLAGS, MEASURES, POSTS_SCHEMA
 from postlens.sources.exports import bind_records, tokenize_exports
 
+# Files per micro-batch: enough that per-batch overhead (planning, state
+# commits, the ledger write) is spread over many files. The ingest tables
+# and the running profile do not depend on it; the windowed count's
+# watermark advances between batches, so which records it drops as late does.
+FILES_PER_TRIGGER = 64
+
 EXPORTS_SCHEMA = T.StructType(
     [
         T.StructField("export_id", T.LongType()),
@@ -47,7 +53,7 @@ def read_file_stream(
     source_dir: str,
     schema: T.StructType,
     file_pattern: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """A stream of the Parquet files in ``source_dir`` matching ``file_pattern``."""
     return (
@@ -71,7 +77,7 @@ def stream_exports_to_tables(
     base: str,
     checkpoint: str,
     file_pattern: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> None:
     """Decode arriving export files into the posts, quarantine, daily-count
     and ledger tables under ``base``; returns when all present files are
@@ -128,7 +134,7 @@ def stream_hourly_status_windows(
     out: str,
     checkpoint: str,
     file_pattern: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     watermark: str = "7 days",
 ) -> DataFrame:
     """Run the windowed count in update mode; each micro-batch's updated
@@ -161,7 +167,7 @@ def stream_status_profile(
     out: str,
     checkpoint: str,
     file_pattern: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Keep the lookup-style status profile current as post files arrive.
 

@@ -109,6 +109,8 @@ def test_hourly_windows_drop_resent_records(spark, tmp_out):
         path = os.path.join(src, f"part-{i:04d}.parquet")
         pq.write_table(table, path)
         os.utime(path, (1_600_000_000 + i * 10, 1_600_000_000 + i * 10))
-    out = stream_hourly_status_windows(spark, src, os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ckpt"))
+    out = stream_hourly_status_windows(
+        spark, src, os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ckpt"), max_files_per_trigger=1
+    )
     got = {(str(r.window_start), r.OpenStatus): r.posts for r in out.collect()}
     assert got == {("2010-01-02 10:00:00", "open"): 6, ("2010-01-02 11:00:00", "off topic"): 1}
