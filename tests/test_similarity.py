@@ -1,11 +1,13 @@
 """Near-duplicate bodies, tag clusters and the prefix maximum against
-brute-force versions on small made-up inputs."""
+brute-force versions on small made-up inputs and, for near duplicates,
+an exact inverted-index search over the posts tables."""
 
 from __future__ import annotations
 
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators.scans import exclusive_prefix_max
@@ -135,11 +137,58 @@ def test_shingle_sets_edge_cases(spark):
 
 
 def test_connected_components_long_chain(spark):
-    import pytest
-
     edges = [(f"n{i:02d}", f"n{i + 1:02d}") for i in range(11)]
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {f"n{i:02d}": "n00" for i in range(12)}
     with pytest.raises(RuntimeError):
         connected_components(df, max_iterations=2).collect()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_near_duplicates_exact_on_tables(spark, data_dir, folder):
+    """Every qualifying pair of the posts table, found exactly with an
+    inverted index over 5-word shingles, against the MinHash job."""
+    import collections
+
+    import pyarrow.parquet as pq
+
+    from postlens.sources.tables import read_posts
+
+    path = f"{data_dir}/{folder}"
+    versions = collections.defaultdict(set)
+    for r in pq.read_table(f"{path}/posts.parquet", columns=["PostId", "BodyMarkdown"]).to_pylist():
+        if r["BodyMarkdown"] is not None:
+            versions[r["PostId"]].add(r["BodyMarkdown"])
+    sets, owners = {}, collections.defaultdict(set)
+    for pid, bodies in versions.items():
+        for body in bodies:
+            w = body.split()
+            sets.setdefault(body, frozenset(tuple(w[i : i + 5]) for i in range(len(w) - 4)))
+            if sets[body]:
+                owners[body].add(pid)
+    texts = [t for t in sets if sets[t]]
+    index = collections.defaultdict(list)
+    for i, t in enumerate(texts):
+        for g in sets[t]:
+            index[g].append(i)
+    shared = collections.Counter(p for ids in index.values() for p in itertools.combinations(ids, 2))
+    want = {}
+
+    def add(p, q, sim):
+        if p != q:
+            key = (min(p, q), max(p, q))
+            want[key] = max(want.get(key, 0.0), sim)
+
+    for t in texts:
+        for p, q in itertools.combinations(owners[t], 2):
+            add(p, q, 1.0)
+    for (i, j), c in shared.items():
+        sim = c / (len(sets[texts[i]]) + len(sets[texts[j]]) - c)
+        if sim >= 0.8:
+            for p in owners[texts[i]]:
+                for q in owners[texts[j]]:
+                    add(p, q, sim)
+    got = {(r.PostId_a, r.PostId_b): r.similarity for r in near_duplicate_bodies(read_posts(spark, path)).collect()}
+    assert all(pair in want and abs(sim - want[pair]) < 1e-9 for pair, sim in got.items())
+    assert len(got) >= 0.9 * len(want) and want
