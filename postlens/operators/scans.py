@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 
 def range_buckets(df: DataFrame, key: str, buckets: int, out: str = "bucket") -> DataFrame:
-    """Add a bucket number that never decreases as ``key`` grows."""
+    """Add a bucket number that never decreases as ``key`` grows.
+
+    The bounds' rank error is kept below a quarter of one bucket's share of
+    the rows, so buckets stay near equal in size however many there are."""
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(key, probs, 0.001))) if buckets > 1 else []
+    error = min(0.001, 0.25 / buckets)
+    bounds = sorted(set(df.approxQuantile(key, probs, error))) if buckets > 1 else []
     splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
     keyed = df.withColumn("__key_double", F.col(key).cast("double"))
     if len(splits) == 2:

@@ -132,19 +132,23 @@ def post_date_violations(posts: DataFrame, strict: bool = False) -> DataFrame:
     return bad
 
 
-def late_posts(posts: DataFrame, buckets: int = 64) -> DataFrame:
+def late_posts(posts: DataFrame, ids_per_bucket: int = 1_000_000) -> DataFrame:
     """Rows created more than 24 hours before the latest creation time of any
     row with a smaller PostId.
 
     The prefix maximum is computed on one row per PostId (an aggregate that
-    tolerates hot ids), range-bucketed so no task sees all ids; rows then
-    join back on PostId, where adaptive execution splits hot ids.
+    tolerates hot ids), range-bucketed so no task sees more than about
+    ``ids_per_bucket`` ids: the bucket count grows with the number of ids,
+    and is at least the default parallelism. Rows then join back on PostId,
+    where adaptive execution splits hot ids.
     """
     rows = posts.select("PostId", try_parse_mdy("PostCreationDate").alias("created_at")).filter(
         F.col("created_at").isNotNull()
     )
-    # Stored once: the bucket bounds and the prefix pass both read it.
+    # Stored once: the id count, the bucket bounds and the prefix pass read it.
     per_id = rows.groupBy("PostId").agg(F.max("created_at").alias("id_max")).checkpoint(eager=True)
+    ids = per_id.count()
+    buckets = max(per_id.sparkSession.sparkContext.defaultParallelism, -(-ids // ids_per_bucket))
     prior = exclusive_prefix_max(per_id, "PostId", "id_max", "prior_max", buckets).select("PostId", "prior_max")
     joined = rows.join(prior, "PostId", "inner").filter(F.col("prior_max").isNotNull())
     lag = dates.hours_between(F.col("prior_max"), F.col("created_at"))
