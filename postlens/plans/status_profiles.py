@@ -25,12 +25,20 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import try_parse_mdy
 from postlens.functions.text import count_words
-from postlens.operators.aggregates import group_mean, group_mean_zero_default, nan_to_null
+from postlens.operators.aggregates import (
+    finalize_summary,
+    group_mean,
+    group_mean_zero_default,
+    group_summary,
+    merge_summaries,
+    nan_to_null,
+)
 from postlens.operators.cleaning import fill_null_constant, fill_null_min
 from postlens.operators.joins import inner_join, left_join, lookup_join
 from postlens.plans.languages import LAST_PER_NAME_CTE, PREPARED_LANGUAGES_CTE, languages_last_per_name, prepare_languages
-from postlens.schema import AUTHOR_MEASURES, FLAGS, MEASURES, NATIVE_PROFILE_NAMES
-from postlens.sources.tables import read_language_table, read_posts
+from postlens.schema import AUTHOR_MEASURES, FLAGS, MEASURES, NATIVE_PROFILE_NAMES, POSTS_COLUMNS
+from postlens.sources.exports import accepted_posts, decode_exports
+from postlens.sources.tables import read_language_table, read_post_exports, read_posts
 
 _PROFILE_INPUT = ["OpenStatus", "Tag1", *AUTHOR_MEASURES]
 
@@ -81,20 +89,41 @@ def posts_language_lookup(posts: DataFrame, languages: DataFrame) -> DataFrame:
     return lookup_join(posts, languages_last_per_name(dimension), "Tag1", "Language")
 
 
-def status_profile_lookup(posts: DataFrame, languages: DataFrame) -> DataFrame:
-    """Each post counts once; the last duplicate language wins; an unmatched
-    post adds 0 to every flag; posts without both author measures are
-    dropped. The mean is sum over the group's row count (64-bit)."""
-    complete = posts.select(*_PROFILE_INPUT).filter(
+def _with_both_measures(posts: DataFrame) -> DataFrame:
+    return posts.select(*_PROFILE_INPUT).filter(
         F.col("ReputationAtPostCreation").isNotNull()
         & ~F.isnan("ReputationAtPostCreation")
         & F.col("OwnerUndeletedAnswerCountAtPostTime").isNotNull()
         & ~F.isnan("OwnerUndeletedAnswerCountAtPostTime")
     )
-    joined = posts_language_lookup(complete, languages)
+
+
+def status_profile_lookup(posts: DataFrame, languages: DataFrame) -> DataFrame:
+    """Each post counts once; the last duplicate language wins; an unmatched
+    post adds 0 to every flag; posts without both author measures are
+    dropped. The mean is sum over the group's row count (64-bit)."""
+    joined = posts_language_lookup(_with_both_measures(posts), languages)
     return _ordered(group_mean_zero_default(joined, ["OpenStatus"], MEASURES))
 
 
+def lookup_profile_summary(posts: DataFrame, languages: DataFrame) -> DataFrame:
+    """The lookup profile as a storable partial aggregate: per status, the
+    row count and the sum of every measure (an unmatched post adds 0).
+    Summaries of disjoint sets of posts merge exactly."""
+    joined = posts_language_lookup(_with_both_measures(posts), languages)
+    return group_summary(joined, ["OpenStatus"], MEASURES)
+
+
+def status_profile_with_exports(posts: DataFrame, export_posts: DataFrame, languages: DataFrame) -> DataFrame:
+    """The lookup profile over the post dump and the posts accepted from the
+    export feed together, from one summary per source: each source is
+    reduced to a few rows per status before the two meet, so a stored
+    summary can be merged with a new one without reading its posts again."""
+    summaries = [lookup_profile_summary(posts, languages), lookup_profile_summary(export_posts, languages)]
+    merged = merge_summaries(summaries, ["OpenStatus"])
+    return _ordered(finalize_summary(merged, ["OpenStatus"], MEASURES, zero_default=True))
+
+
 def native_names(profile: DataFrame) -> DataFrame:
     """The status profile under the alternative output spellings."""
     return profile.select(
@@ -148,6 +177,12 @@ def posts_language_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     return posts_language_lookup(*_inputs(spark, root))
 
 
+def status_profile_with_exports_job(spark: SparkSession, root: str) -> DataFrame:
+    posts, languages = _inputs(spark, root)
+    exported = accepted_posts(decode_exports(read_post_exports(spark, root))).select(*POSTS_COLUMNS)
+    return status_profile_with_exports(posts, exported, languages)
+
+
 def enriched_posts_for_tag_job(spark: SparkSession, root: str, tag: str = "rust") -> DataFrame:
     return enriched_posts_for_tag(*_inputs(spark, root), tag=tag)
 

@@ -14,8 +14,11 @@ from postlens.plans.status_profiles import (
     status_profile_lookup,
     status_profile_matched,
     status_profile_min_fill,
+    status_profile_with_exports_job,
 )
-from postlens.schema import POSTS_SCHEMA
+from postlens.schema import POSTS_COLUMNS, POSTS_SCHEMA
+from postlens.sources.exports import accepted_posts, decode_exports
+from postlens.sources.tables import read_language_table, read_post_exports, read_posts
 
 RAW_SCHEMA = (
     "row_idx long, language string, imperative string, object_oriented string, functional string, "
@@ -105,3 +108,17 @@ def test_profile_plan_broadcasts_and_skips_bodies(spark, data_dir):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "BodyMarkdown" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_from_merged_summaries_equals_direct_profile(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    posts = read_posts(spark, root)
+    exported = accepted_posts(decode_exports(read_post_exports(spark, root))).select(*POSTS_COLUMNS)
+    languages = prepare_languages(read_language_table(spark, root))
+    direct = status_profile_lookup(posts.unionByName(exported), languages).collect()
+    merged = status_profile_with_exports_job(spark, root).collect()
+    assert [r.OpenStatus for r in merged] == [r.OpenStatus for r in direct]
+    for m, d in zip(merged, direct):
+        for a, b in zip(m[1:], d[1:]):
+            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
