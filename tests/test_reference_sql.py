@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same_rows
 
 from postlens.plans import csv_exchange, languages, post_quality, post_reports, status_profiles
+from postlens.sources.tables import read_posts
 
 CASES = {
     "status_profile": (status_profiles.status_profile_job, status_profiles.STATUS_PROFILE_SQL),
@@ -61,3 +62,10 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
     job, sql = CASES[name]
     root = os.path.join(data_dir, folder)
     assert_same_rows(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_posts_with_many_small_buckets(spark, data_dir, folder):
+    """Tens of range buckets, so most prior maxima come from earlier buckets."""
+    path = os.path.join(data_dir, folder)
+    assert_same_rows(post_quality.late_posts(read_posts(spark, path), ids_per_bucket=50), path, post_quality.LATE_POSTS_SQL)
