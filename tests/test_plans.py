@@ -39,6 +39,8 @@ def test_reports_never_read_bodies(spark, data_dir, job):
         post_reports.word_count_by_tag_job,
         post_reports.title_term_frequency_job,
         post_quality.late_posts_job,
+        post_quality.exact_duplicate_posts_job,
+        post_quality.post_revision_conflicts_job,
         status_profiles.status_profile_job,
     ],
 )
