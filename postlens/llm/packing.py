@@ -41,7 +41,7 @@ FAN_IN = 32
 # Words whose ids a worker keeps; others are tokenized again when they recur.
 KEPT_WORDS = 500_000
 # White space other than blank, tab, LF and CR, on which str.split would also split.
-RARE_SPACE = r"[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]"
+RARE_SPACE = r"[^\S \t\n\r]"
 
 
 class WordIds:
