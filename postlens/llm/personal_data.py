@@ -217,11 +217,15 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: plain identifiers by kind, a digest of their places,
     and the places of all identifiers, disguised ones included."""
     plain = F.filter("spans", lambda s: ~s["disguised"])
-    counts = [F.size(F.filter("plain", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [_count("plain", kind).alias(f"n_{kind}") for kind in KINDS]
     return personal_data(read_table(spark, folder, "documents")).withColumn("plain", plain).select(
         "doc_id", *counts, F.sha2(_listed(F.col("plain")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
         (F.size("spans") - F.size("plain")).cast("long").alias("n_disguised"),
