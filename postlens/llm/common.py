@@ -1,23 +1,19 @@
 """Helpers shared by the corpus operators: stored intermediate tables,
-state kept by a Python worker, and the word rule."""
+state kept by a Python worker, and connected components."""
 
 from __future__ import annotations
 
-import re
 import sys
 import tempfile
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.session import new_work_dir
 from postlens.workers import ship_by_value
 
-# Words are runs of anything but the space, tab and line break characters.
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder below ``spark.checkpoint.dir``. A session in one local
@@ -53,4 +49,31 @@ def per_process(key: Any, make: Callable[[], Any]) -> Any:
     return kept[key]
 
 
+def components(links: DataFrame) -> DataFrame:
+    """node and component (its smallest node) of every node in ``links``,
+    a table of two columns of ids.
+
+    Each round points every node's larger neighbours at the smallest one
+    around it, then does the same with what it points at itself. Chains
+    shorten by half or more in a round, no node's neighbours are ever
+    gathered in one place, and the work ends when nothing changes.
+    """
+    a, b = links.columns
+    pairs = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a != b").distinct()
+    pairs, before = stored(pairs, "links"), None
+    while True:
+        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        before = state
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        outer = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = outer.groupBy("a").agg(F.min("b").alias("m"))
+        inner = outer.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        pairs = stored(inner.unionByName(least.withColumnRenamed("m", "b")).distinct(), "links")
+
+
 ship_by_value(__name__)
