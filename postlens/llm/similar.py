@@ -172,17 +172,17 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     firsts = keyed.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     postings = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"), F.posexplode("leading").alias("at", "token"))
 
-    leaders = postings.groupBy("token").agg(
-        F.count("*").alias("found"),
-        F.array(*[F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("draw"), "id", "n", "at")) for k in range(LEADERS)]).alias("leaders"),
-    )
-    shared = stored(postings.join(leaders.filter("found > 1"), "token"), "shared")
-    led = shared.select(F.struct("id", "n", "at").alias("x"), F.explode(F.array_distinct("leaders")).alias("y"))
+    repeated = postings.groupBy("token").agg(F.count("*").alias("found")).filter("found > 1").select("token")
+    shared = stored(postings.join(repeated, "token"), "shared")
+    leaders = shared.groupBy("token").agg(
+        F.array(*[F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("draw"), "id", "n", "at")) for k in range(LEADERS)]).alias("leaders")
+    )
+    led = shared.join(leaders, "token").select(F.struct("id", "n", "at").alias("x"), F.explode(F.array_distinct("leaders")).alias("y"))
     near = led.filter("x.id != y.id").filter(_can_link("x", "y", percent))
     links = _links(near.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")), docs, width, percent)
 
     groups = stored(components(links), "groups")
-    member = shared.drop("leaders", "found").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    member = shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
     member = member.withColumn("group", F.coalesce("component", "id")).drop("component")
     matrix = member.groupBy("token", "group").agg(F.count("*").alias("members"))
     several = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.max(F.struct("members", "group"))["group"].alias("largest"))
