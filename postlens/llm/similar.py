@@ -17,8 +17,11 @@ comparing all pairs:
    that occurs in one group alone is settled. For the others, the
    largest group's members are never paired with each other.
 
-The order of shingles only affects speed. No pair that reaches the threshold is
-missed, and every link is verified on the full sets.
+The order of shingles only affects speed: every pair that can reach the
+threshold is verified on the full sets. Sets are matched by 64-bit hashes and
+verified by 32-bit ones, which halves what is shuffled. For a pair of a thousand
+shingles, one that lies within a single shingle of the threshold is then
+misjudged about once in ten thousand times.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.common import components, per_process, stored
+from postlens.operators.joins import bounded_broadcast
 from postlens.sources.tables import read_table
 from postlens.workers import ship_by_value
 
@@ -39,6 +43,7 @@ from postlens.workers import ship_by_value
 MAX_FREQUENT = 200_000
 # Leaders with which the documents that share a shingle are compared first.
 LEADERS = 4
+MAX_BROADCAST_IDS = 2_000_000
 KEPT_WORDS = 600_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -139,18 +144,21 @@ def _can_link(a: str, b: str, percent: int) -> Column:
 
 
 def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
+    """The pairs (a, b) whose full sets reach the threshold.
+
+    Only the documents in a pair are read again. Their ids are broadcast up
+    to ``MAX_BROADCAST_IDS``; beyond that the texts are joined by shuffle."""
     pairs = stored(pairs.distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.view(np.int64) for s in _sets(batch, width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+            found = [np.unique(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in _sets(batch, width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, shingles array<long>")
-    texts = stored(texts, "sets")
+    texts = docs.join(bounded_broadcast(wanted, MAX_BROADCAST_IDS), "doc_id", "left_semi").select("doc_id", "text")
+    texts = stored(texts.mapInArrow(sets, f"doc_id {kind}, shingles array<int>"), "sets")
     joined = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     shared = joined.select("a", "b", (F.size("x") + F.size("y")).alias("both"), F.size(F.array_intersect("x", "y")).alias("shared"))
     return stored(shared.filter(F.col("shared") * 100 >= percent * (F.col("both") - F.col("shared"))).select("a", "b"), "found")
