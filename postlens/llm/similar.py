@@ -43,6 +43,8 @@ from postlens.workers import ship_by_value
 MAX_FREQUENT = 200_000
 # Leaders with which the documents that share a shingle are compared first.
 LEADERS = 4
+# Times this is done; each time, groups compare with leaders of larger ones.
+LEADER_ROUNDS = 3
 MAX_BROADCAST_IDS = 2_000_000
 KEPT_WORDS = 600_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -143,13 +145,11 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     return most * (100 + percent) >= percent * both
 
 
-def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold.
+def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """doc_id and the whole shingle set of the documents in ``wanted``.
 
-    Only the documents in a pair are read again. Their ids are broadcast up
-    to ``MAX_BROADCAST_IDS``; beyond that the texts are joined by shuffle."""
-    pairs = stored(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    Their ids are broadcast up to ``MAX_BROADCAST_IDS``; beyond that the
+    texts are joined by shuffle."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,12 +158,32 @@ def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataF
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.join(bounded_broadcast(wanted, MAX_BROADCAST_IDS), "doc_id", "left_semi").select("doc_id", "text")
-    texts = stored(texts.mapInArrow(sets, f"doc_id {kind}, shingles array<int>"), "sets")
-    joined = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    return stored(texts.mapInArrow(sets, f"doc_id {kind}, shingles array<int>").dropDuplicates(["doc_id"]), "sets")
+
+
+def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of candidate pairs x and y, those (a, b) whose sets reach the threshold."""
+    pairs = near.filter(_can_link("x", "y", percent)).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+    )
+    pairs = stored(pairs.distinct(), "pairs")
+    joined = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     shared = joined.select("a", "b", (F.size("x") + F.size("y")).alias("both"), F.size(F.array_intersect("x", "y")).alias("shared"))
     return stored(shared.filter(F.col("shared") * 100 >= percent * (F.col("both") - F.col("shared"))).select("a", "b"), "found")
 
 
+def _open_tokens(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The token-group matrix's tokens that several groups hold: their rows
+    with the group of each and the token's largest group."""
+    if groups is None:
+        return shared.withColumn("group", F.col("id")).withColumn("largest", F.lit(None).cast(shared.schema["id"].dataType))
+    member = shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    member = member.withColumn("group", F.coalesce("component", "id")).drop("component")
+    matrix = member.groupBy("token", "group").agg(F.count("*").alias("members"))
+    several = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.max(F.struct("members", "group"))["group"].alias("largest"))
+    return stored(member.join(several.filter("groups > 1").drop("groups"), "token"), "opened")
+
+
 def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id reachable
     from the document by links of at least ``percent`` similarity.
@@ -182,25 +202,22 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     repeated = postings.groupBy("token").agg(F.count("*").alias("found")).filter("found > 1").select("token")
     shared = stored(postings.join(repeated, "token"), "shared")
-    leaders = shared.groupBy("token").agg(
-        F.array(*[F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("draw"), "id", "n", "at")) for k in range(LEADERS)]).alias("leaders")
-    )
-    led = shared.join(leaders, "token").select(F.struct("id", "n", "at").alias("x"), F.explode(F.array_distinct("leaders")).alias("y"))
-    near = led.filter("x.id != y.id").filter(_can_link("x", "y", percent))
-    links = _links(near.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")), docs, width, percent)
-
-    groups = stored(components(links), "groups")
-    member = shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    member = member.withColumn("group", F.coalesce("component", "id")).drop("component")
-    matrix = member.groupBy("token", "group").agg(F.count("*").alias("members"))
-    several = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.max(F.struct("members", "group"))["group"].alias("largest"))
-    opened = stored(member.join(several.filter("groups > 1"), "token"), "opened")
+    sets = _full_sets(docs, shared.select(F.col("id").alias("doc_id")).distinct(), width)
+
+    row = F.struct("id", "n", "at", "group")
+    links = groups = None
+    for turn in range(LEADER_ROUNDS):
+        opened = _open_tokens(shared, groups)
+        draws = [F.min(F.struct(F.xxhash64("id", F.lit(turn * LEADERS + k)).alias("draw"), row.alias("y"))) for k in range(LEADERS)]
+        leaders = opened.filter("largest is null or group = largest").groupBy("token").agg(F.array(*draws).alias("leaders"))
+        led = opened.join(leaders, "token").select(row.alias("x"), F.explode(F.array_distinct(F.col("leaders.y"))).alias("y"))
+        found = _links(led.filter("x.group != y.group"), sets, percent)
+        links = found if links is None else links.unionByName(found)
+        groups = stored(components(links), "groups")
+    opened = _open_tokens(shared, groups)
     x, y = opened.filter("group != largest").alias("x"), opened.alias("y")
     across = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group")) & _can_link("x", "y", percent))
-    pairs = across.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    more = _links(pairs.join(near.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")), ["a", "b"], "left_anti"), docs, width, percent)
-
-    classes = stored(components(links.unionByName(more)), "classes")
+    classes = stored(components(links.unionByName(_links(across, sets, percent))), "classes")
     own = same.join(classes.withColumnRenamed("node", "first"), "first", "left").select("key", F.coalesce("component", "first").alias("component"))
     return keyed.drop("leading").join(own, "key", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
