@@ -158,7 +158,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.join(bounded_broadcast(wanted, MAX_BROADCAST_IDS), "doc_id", "left_semi").select("doc_id", "text")
-    return stored(texts.mapInArrow(sets, f"doc_id {kind}, shingles array<int>").dropDuplicates(["doc_id"]), "sets")
+    return stored(texts.mapInArrow(sets, f"doc_id {kind}, shingles array<int>"), "sets")
 
 
 def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
