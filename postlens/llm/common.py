@@ -49,6 +49,23 @@ def per_process(key: Any, make: Callable[[], Any]) -> Any:
     return kept[key]
 
 
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """The rows of a stored table with the largest ``n``, at most ``limit``.
+
+    A small histogram finds the least count to take, so no task sorts or
+    returns more rows than belong to the result. Counts within about one per cent of each other
+    are taken together or not at all.
+    """
+    step = F.floor(F.log2("n") * 64)
+    taken, least = 0, None
+    for r in sorted(counted.groupBy(step.alias("step")).count().collect(), reverse=True):
+        taken += r["count"]
+        if taken > limit:
+            break
+        least = r["step"]
+    return counted.filter(F.lit(False) if least is None else step >= least)
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) of every node in ``links``,
     a table of two columns of ids.

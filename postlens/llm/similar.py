@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import components, per_process, stored
+from postlens.llm.common import components, most_frequent, per_process, stored
 from postlens.operators.joins import bounded_broadcast
 from postlens.sources.tables import read_table
 from postlens.workers import ship_by_value
@@ -107,8 +107,8 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
             yield repeated()
 
     counted = docs.select("doc_id", "text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.filter("n >= 16").orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).toPandas()
-    return top["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
+    top = most_frequent(stored(counted.filter("n >= 16"), "frequent"), MAX_FREQUENT).toPandas().sort_values(["n", "shingle"])
+    return top["shingle"].to_numpy(np.int64).view(np.uint64)
 
 
 def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
