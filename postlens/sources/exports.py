@@ -51,6 +51,8 @@ def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         return "\ufffd" * (err.end - err.start), err.end
 
     codecs.register_error("postlens_per_byte", per_byte)
+    # A post's body may be longer than the reader's default limit.
+    csv.field_size_limit(2**31 - 1)
 
     for batch in batches:
         ids, nos, headers, fields = [], [], [], []
