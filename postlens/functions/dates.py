@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/year hour:minute:second, one- or two-digit parts, four-digit year.
-MDY_HMS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+MDY_HMS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 # year-month-day, optionally followed by two-digit hour:minute:second.
-YMD = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-YMD_HMS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+YMD = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+YMD_HMS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -78,15 +78,20 @@ def hour_of(ts: Column | str) -> Column:
     return F.hour(_as_col(ts))
 
 
+def _seconds_between(later: Column, earlier: Column) -> Column:
+    """Exact seconds between zone-less timestamps, in any session time zone."""
+    return (later - earlier).cast("interval second").cast("decimal(18,6)")
+
+
 def hours_between(later: Column, earlier: Column) -> Column:
     """Fractional hours from ``earlier`` to ``later`` (negative when reversed).
     Zone-less timestamps differ by wall-clock time, with no DST shift."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(3_600_000_000.0)
+    return _seconds_between(later, earlier).cast("double") / F.lit(3_600.0)
 
 
 def days_between(later: Column, earlier: Column) -> Column:
     """Fractional days from ``earlier`` to ``later``."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(86_400_000_000.0)
+    return _seconds_between(later, earlier).cast("double") / F.lit(86_400.0)
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -101,7 +106,7 @@ def _epoch_ntz() -> Column:
 
 def ntz_as_utc_instant(c: Column | str) -> Column:
     """The instant whose UTC wall-clock time is the zone-less value."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _as_col(c)))
+    return F.timestamp_micros((_seconds_between(_as_col(c), _epoch_ntz()) * 1_000_000).cast("long"))
 
 
 def utc_wall_clock(ts: Column | str) -> Column:

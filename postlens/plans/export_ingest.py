@@ -57,7 +57,10 @@ LEDGER_SCHEMA = T.StructType(
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Only a table not written yet counts as empty.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema.add("batch", T.LongType()).add("attempt", T.StringType()))
 
 

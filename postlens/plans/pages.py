@@ -25,7 +25,7 @@ def page_fetch_report(pages: DataFrame, table_idx: int = COMPARISON_TABLE) -> Da
     and whether the page is usable (fetched and holding that table)."""
     shapes = html_table_shapes(pages).groupBy("page_id").agg(
         F.count(F.lit(1)).cast("int").alias("tables"),
-        F.max(F.when(F.col("table_idx") == table_idx, F.col("rows") - 1)).cast("int").alias("comparison_rows"),
+        F.max(F.when(F.col("table_idx") == table_idx, F.greatest(F.col("rows") - 1, F.lit(0)))).cast("int").alias("comparison_rows"),
     )
     out = pages.select("page_id", "http_status").join(shapes, "page_id", "left")
     tables = F.coalesce(F.col("tables"), F.lit(0)).cast("int")

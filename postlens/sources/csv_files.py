@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.functions.numbers import try_parse
+
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -74,7 +76,7 @@ def _valid_rows(raw_with_corrupt: DataFrame, schema: T.StructType) -> Column:
     for f in schema.fields:
         if f.name in raw_with_corrupt.columns and not isinstance(f.dataType, T.StringType):
             c = F.col(f"`{f.name}`")
-            ok = ok & (c.isNull() | c.try_cast(f.dataType).isNotNull())
+            ok = ok & (c.isNull() | try_parse(c, f.dataType).isNotNull())
     return ok
 
 

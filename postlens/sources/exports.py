@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.functions.numbers import DOUBLE_TEXT, LONG_TEXT, try_parse
 from postlens.schema import NUMERIC_POST_COLUMNS, POSTS_COLUMNS, POSTS_SCHEMA
 from postlens.workers import ship_by_value
 
@@ -42,10 +43,15 @@ REASON_BAD_NUMBER = "bad_number"
 def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Split each payload into CSV records. Row 0 is the header; every data
     record carries its file's header. Invalid UTF-8 bytes become one U+FFFD
-    each. A blank line is a record with one empty field."""
+    each. A blank line is a record with one empty field. Records end with LF or
+    CRLF; a lone CR is content."""
     import codecs
     import csv
     import io
+    import re
+
+    # Stands for a lone CR while records are split; decoded text never holds it.
+    held_cr = "\udc0d"
 
     def per_byte(err: UnicodeDecodeError):
         return "\ufffd" * (err.end - err.start), err.end
@@ -58,11 +64,14 @@ def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         ids, nos, headers, fields = [], [], [], []
         for export_id, payload in zip(batch["export_id"], batch["payload"]):
             text = bytes(payload).decode("utf-8", errors="postlens_per_byte")
+            text, lone = re.subn(r"\r(?!\n)", held_cr, text)
             reader = csv.reader(io.StringIO(text, newline=""))
             header = None
             for i, record in enumerate(reader):
                 if not record:
                     record = [""]
+                if lone:
+                    record = [field.replace(held_cr, "\r") for field in record]
                 if header is None:
                     header = record
                 ids.append(export_id)
@@ -118,7 +127,7 @@ def _bind(records: DataFrame) -> DataFrame:
     raw = records.select(
         "export_id", "row_no", "header", "fields", *[_field(c).alias(f"__raw_{c}") for c in POSTS_COLUMNS]
     )
-    typed = {f.name: F.col(f"__raw_{f.name}").try_cast(f.dataType) for f in POSTS_SCHEMA.fields}
+    typed = {f.name: try_parse(F.col(f"__raw_{f.name}"), f.dataType) for f in POSTS_SCHEMA.fields}
     bad_number = F.lit(False)
     for c in NUMERIC_POST_COLUMNS:
         bad_number = bad_number | (F.col(f"__raw_{c}").isNotNull() & typed[c].isNull())
@@ -135,10 +144,14 @@ def _bind(records: DataFrame) -> DataFrame:
     )
 
 
+def _tokenize_fresh(exports: DataFrame) -> DataFrame:
+    fresh = export_arrivals(exports).filter(~F.col("is_resend")).select("export_id")
+    return tokenize_exports(exports.join(fresh, "export_id", "left_semi"))
+
+
 def decode_exports(exports: DataFrame) -> DataFrame:
     """Bound records of the non-resent exports only."""
-    fresh = export_arrivals(exports).filter(~F.col("is_resend")).select("export_id")
-    return bind_records(tokenize_exports(exports.join(fresh, "export_id", "left_semi")))
+    return bind_records(_tokenize_fresh(exports))
 
 
 def accepted_posts(bound: DataFrame) -> DataFrame:
@@ -185,19 +198,14 @@ def export_file_validation(exports: DataFrame) -> DataFrame:
     )
 
 
-# A 64-bit integer: optional sign, digits.
-LONG_TEXT = r"^[+-]?[0-9]+$"
-# A decimal number with optional fraction and exponent.
-DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
 def column_type_profile(exports: DataFrame) -> DataFrame:
     """For every header name over all non-resent files, the narrowest type all
     its non-empty values fit: long, else double, else string. Records whose
     field count differs from their header's are left out."""
-    bound = decode_exports(exports).filter(F.size("fields") == F.size("header"))
-    cells = bound.select(F.explode(F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value"))).alias("c"))
-    value = F.col("c.value")
+    records = _tokenize_fresh(exports).filter(F.size("fields") == F.size("header"))
+    cells = records.select("row_no", F.explode(F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value"))).alias("c"))
+    # Header records name the columns of files that hold nothing else.
+    value = F.when(F.col("row_no") > 0, F.col("c.value"))
     non_empty = value.isNotNull() & (F.length(value) > 0)
     long_ok = non_empty & value.rlike(LONG_TEXT) & value.try_cast("long").isNotNull()
     as_double = value.try_cast("double")

@@ -43,7 +43,7 @@ def _parse_tables(html: str):
 
     A cell with colspan c and rowspan r fills c columns in each of r rows,
     starting at the first free column of its row. Cell text has tags
-    removed, character references decoded and whitespace runs collapsed.
+    and the content of scripts and style sheets removed, character references decoded and whitespace runs collapsed.
     """
     import re
     from html.parser import HTMLParser
@@ -64,9 +64,12 @@ def _parse_tables(html: str):
             super().__init__(convert_charrefs=True)
             self.done = []
             self.stack = []
+            self.hidden = False
 
         def handle_starttag(self, tag, attrs):
-            if tag == "table":
+            if tag in ("script", "style"):
+                self.hidden = True
+            elif tag == "table":
                 table = {"rows": 0, "grid": {}, "row": -1, "cell": None}
                 self.done.append(table)
                 self.stack.append(table)
@@ -86,6 +89,8 @@ def _parse_tables(html: str):
                 t["cell"] = {"th": tag == "th", "text": [], "rs": span(attrs, "rowspan"), "cs": span(attrs, "colspan")}
 
         def handle_endtag(self, tag):
+            if tag in ("script", "style"):
+                self.hidden = False
             if not self.stack:
                 return
             t = self.stack[-1]
@@ -96,7 +101,7 @@ def _parse_tables(html: str):
                 self.stack.pop()
 
         def handle_data(self, data):
-            if self.stack and self.stack[-1]["cell"] is not None:
+            if not self.hidden and self.stack and self.stack[-1]["cell"] is not None:
                 self.stack[-1]["cell"]["text"].append(data)
 
         def _close_cell(self, t):
