@@ -18,7 +18,11 @@ comparing all pairs:
    largest group's members are never paired with each other.
 
 The order of shingles only affects speed: every pair that can reach the
-threshold is verified on the full sets. Sets are matched by 64-bit hashes and
+threshold is verified. A sketch of each set comes first: one bit for each of
+1024 parts of the hash range, telling whether the part holds an odd number of
+the set's shingles. Two sets differ in at least as many shingles as their
+sketches differ in bits, so most pairs go without their full sets being read,
+and never one that links. Sets are matched by 64-bit hashes and
 verified by 32-bit ones, which halves what is shuffled. For a pair of a thousand
 shingles, one that lies within a single shingle of the threshold is then
 misjudged about once in ten thousand times.
@@ -112,8 +116,9 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, key (equal for equal sets, null for empty ones)
-    and leading: the shingles of which a linked set must share one."""
+    """doc_id, n_shingles, key (equal for equal sets, null for empty ones),
+    leading (the shingles of which a linked set must share one), sketch and
+    the whole set as 32-bit shingles."""
     frequent = frequent_shingles(docs, width)
     order = np.argsort(frequent)
     known = frequent[order]
@@ -121,7 +126,7 @@ def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, key, leading = [], [], []
+            sizes, key, leading, sketch, whole = [], [], [], [], []
             for found in _sets(batch, width):
                 sizes.append(len(found))
                 key.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
@@ -131,10 +136,16 @@ def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     rank = np.where(known[at] == found, order[at] + 1, 0)
                 kept = len(found) * (100 - percent) // 100 + 1
                 leading.append(found[np.argsort(rank, kind="stable")[:kept]].view(np.int64))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(key, pa.binary()), pa.array(leading, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "leading"])
+                odd = np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+                sketch.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                whole.append(np.unique((found >> np.uint64(32)).astype(np.uint32)).view(np.int32))
+            longs = pa.list_(pa.int64())
+            columns = [pa.array(sizes, pa.int64()), pa.array(key, pa.binary()), pa.array(leading, longs), pa.array(sketch, longs)]
+            columns = [batch.column(0), *columns, pa.array(whole, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "leading", "sketch", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(keys, f"doc_id {kind}, n_shingles long, key binary, leading array<long>")
+    columns = f"doc_id {kind}, n_shingles long, key binary, leading array<long>, sketch array<long>, shingles array<int>"
+    return docs.select("doc_id", "text").mapInArrow(keys, columns)
 
 
 def _can_link(a: str, b: str, percent: int) -> Column:
@@ -145,28 +156,22 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     return most * (100 + percent) >= percent * both
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """doc_id and the whole shingle set of the documents in ``wanted``.
-
-    Their ids are broadcast up to ``MAX_BROADCAST_IDS``; beyond that the
-    texts are joined by shuffle."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in _sets(batch, width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "shingles"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.join(bounded_broadcast(wanted, MAX_BROADCAST_IDS), "doc_id", "left_semi").select("doc_id", "text")
-    return stored(texts.mapInArrow(sets, f"doc_id {kind}, shingles array<int>"), "sets")
-
-
 def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of candidate pairs x and y, those (a, b) whose sets reach the threshold."""
+    """Of candidate pairs x and y, those (a, b) whose sets reach the threshold.
+
+    Only sets of documents whose sketches leave a link possible are moved:
+    their ids are broadcast up to ``MAX_BROADCAST_IDS``, and joined by a
+    shuffle beyond that."""
     pairs = near.filter(_can_link("x", "y", percent)).select(
         F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
     )
-    pairs = stored(pairs.distinct(), "pairs")
+    sketches = sets.select("doc_id", F.struct(F.col("n_shingles").alias("n"), "sketch"))
+    pairs = pairs.distinct().join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+    bits = F.zip_with("x.sketch", "y.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    pairs = stored(pairs.filter(differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = sets.select("doc_id", "shingles").join(bounded_broadcast(wanted, MAX_BROADCAST_IDS), "doc_id", "left_semi")
     joined = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     shared = joined.select("a", "b", (F.size("x") + F.size("y")).alias("both"), F.size(F.array_intersect("x", "y")).alias("shared"))
     return stored(shared.filter(F.col("shared") * 100 >= percent * (F.col("both") - F.col("shared"))).select("a", "b"), "found")
@@ -197,12 +202,13 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keyed = stored(shingle_keys(docs, width, percent), "keys")
     same = keyed.filter("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
     same = stored(same, "same")
-    firsts = keyed.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    firsts = keyed.select("doc_id", "n_shingles", "leading").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    firsts = firsts.dropDuplicates(["doc_id"])
     postings = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"), F.posexplode("leading").alias("at", "token"))
 
     repeated = postings.groupBy("token").agg(F.count("*").alias("found")).filter("found > 1").select("token")
     shared = stored(postings.join(repeated, "token"), "shared")
-    sets = _full_sets(docs, shared.select(F.col("id").alias("doc_id")).distinct(), width)
+    sets = keyed.select("doc_id", "n_shingles", "sketch", "shingles")
 
     row = F.struct("id", "n", "at", "group")
     links = groups = None
@@ -219,7 +225,7 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     across = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group")) & _can_link("x", "y", percent))
     classes = stored(components(links.unionByName(_links(across, sets, percent))), "classes")
     own = same.join(classes.withColumnRenamed("node", "first"), "first", "left").select("key", F.coalesce("component", "first").alias("component"))
-    return keyed.drop("leading").join(own, "key", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return keyed.select("doc_id", "n_shingles", "key").join(own, "key", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def one_of_each_class(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
