@@ -5,15 +5,18 @@ a threshold. The join finds every connected class of linked documents without
 comparing all pairs:
 
 1. Documents with equal sets share one representative.
-2. Each set is ordered rare shingles first, and its leading part is kept: two
-   sets that link must share a shingle there. Where in the order it
-   lies also bounds how much the sets can overlap at all.
+2. Each set gives tokens such that two sets that link share at least one. For
+   high thresholds a token stands for all shingles of a set that fall into one
+   part of the hash range (``part_tokens``). For lower ones the tokens are
+   single shingles: each set is ordered rare shingles first, and its leading
+   part is kept. Where in the order a common one lies also bounds how much the
+   sets can overlap at all.
 3. Representatives are partitioned into groups of similar documents: for each
-   shingle they are compared with a few leaders, not with each other, and
+   token they are compared with a few leaders, not with each other, and
    those that link form a group.
-4. The token-group matrix holds which groups have a shingle in a leading part
-   of one of their members. A document is compared with another group's members
-   only where the matrix and the overlap bound leave a link possible. A shingle
+4. The token-group matrix holds which groups have a token in one of their
+   members. A document is compared with another group's members
+   only where the matrix and the overlap bound leave a link possible. A token
    that occurs in one group alone is settled. For the others, the
    largest group's members are never paired with each other.
 
@@ -38,7 +41,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import components, most_frequent, per_process, stored
+from postlens.llm.common import components, most_frequent, stored
 from postlens.operators.joins import bounded_broadcast
 from postlens.sources.tables import read_table
 from postlens.workers import ship_by_value
@@ -50,40 +53,103 @@ LEADERS = 4
 # Times this is done; each time, groups compare with leaders of larger ones.
 LEADER_ROUNDS = 3
 MAX_BROADCAST_IDS = 2_000_000
-KEPT_WORDS = 600_000
-MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-
-
-class WordHashes(dict):
-    """64-bit hashes of words; those seen first are kept."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < KEPT_WORDS:
-            self[word] = value
-        return value
-
-
-def shingle_set(text: bytes, width: int, hashes: dict) -> np.ndarray:
-    """Sorted distinct hashes of every run of ``width`` words. Words lie
-    between blanks and line breaks, A-Z lower-cased. Fewer words give the
-    whole sequence as one shingle, no words an empty set."""
-    words = text.lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(width, len(words))
-    mixed = np.full(len(words) - width + 1, width, np.uint64)
+# From this similarity on, sets are matched by whole parts.
+PARTS_FROM = 88
+# Bytes of text hashed at a time.
+BLOCK_BYTES = 2_000_000
+# Words longer than this are hashed one by one.
+LONG_WORD = 64
+MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
+BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * MIX[0]
+    return (values ^ (values >> np.uint64(29))) * MIX[1]
+
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text`` starts, and its 64-bit hash, A-Z taken as
+    a-z. Words lie between blanks and line breaks; all of them are hashed
+    together, eight bytes at a time."""
+    text = text.lower()
+    inside = np.concatenate([[False], ~BLANK[np.frombuffer(text, np.uint8)], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+    hashes = _mixed(lengths.astype(np.uint64))
+    for at in range(0, min(LONG_WORD, lengths.max(initial=0)), 8):
+        some = np.flatnonzero(lengths > at)
+        taken = eights[starts[some] + at] & FIRST_BYTES[np.minimum(lengths[some] - at, 8)]
+        hashes[some] = _mixed(hashes[some] ^ taken)
+    for k in np.flatnonzero(lengths > LONG_WORD):
+        hashes[k] = xxhash.xxh3_64_intdigest(text[starts[k] : starts[k] + lengths[k]])
+    return starts, hashes
+
+
+def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
+    """For each text, the sorted distinct hashes of every run of ``width``
+    words. Fewer words give the whole sequence as one shingle, no words an
+    empty set."""
+    starts, words = word_hashes(b"\n".join(texts))
+    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    begins = np.concatenate([[0], ends[:-1]])
+    mixed = np.full(max(0, len(words) - width + 1), width, np.uint64)
     for k in range(width):
-        mixed = (mixed ^ each[k : k + len(mixed)]) * MIX[0]
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+        mixed = _mixed(mixed ^ words[k : k + len(mixed)])
+    sets = []
+    for begin, end in zip(begins.tolist(), ends.tolist()):
+        if end - begin >= width:
+            sets.append(np.unique(mixed[begin : end - width + 1]))
+        elif end > begin:
+            sets.append(np.array([xxhash.xxh3_64_intdigest(words[begin:end].tobytes())], np.uint64))
+        else:
+            sets.append(np.empty(0, np.uint64))
+    return sets
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
-    hashes = per_process("word hashes", WordHashes)
+    held, size = [], 0
     for text in batch.column(1).cast(pa.binary()):
-        yield shingle_set(text.as_py() or b"", width, hashes)
+        held.append(text.as_py() or b"")
+        size += len(held[-1])
+        if size > BLOCK_BYTES:
+            yield from shingle_sets(held, width)
+            held, size = [], 0
+    if held:
+        yield from shingle_sets(held, width)
+
+
+def part_tokens(found: np.ndarray, percent: int) -> np.ndarray:
+    """Tokens of which two different sets that link share at least one.
+
+    Linked sets of at most ``most`` shingles and its 100/percent-fold differ
+    in no more than ``differ`` shingles. So if the hash range is cut into more
+    parts than that, they agree on whole parts; each part that isn't empty
+    gives a token. Sets with so many empty parts that these might be all they
+    agree on also give their leading shingles. Sizes fall into classes that
+    grow by 100/percent; a set gives tokens for its own class and the one below.
+    """
+    least = [0, 1]
+    while least[-1] <= len(found):
+        least.append(100 * least[-1] // percent + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found, dtype=np.uint64)])
+    tokens = [np.empty(0, np.uint64)]
+    for most in {least[-1] - 1, least[-2] - 1}:
+        differ = most * (100 - percent) // percent
+        if differ < 1:
+            continue
+        spare = 1 + differ // 16
+        parts = differ + 1 + spare
+        cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
+        edges = np.concatenate([[0], np.searchsorted(found, cuts), [len(found)]])
+        filled = np.flatnonzero(edges[1:] > edges[:-1])
+        names = _mixed(filled.astype(np.uint64) + np.uint64(most << 32))
+        tokens.append(_mixed((sums[edges[filled + 1]] - sums[edges[filled]]) ^ names))
+        if parts - len(filled) > spare:
+            tokens.append(_mixed(found[: len(found) * (100 - percent) // 100 + 1] + np.uint64(most)))
+    return np.concatenate(tokens)
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -117,34 +183,38 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, key (equal for equal sets, null for empty ones),
-    leading (the shingles of which a linked set must share one), sketch and
+    tokens (of which a different set that links must share one), sketch and
     the whole set as 32-bit shingles."""
-    frequent = frequent_shingles(docs, width)
+    by_parts = percent >= PARTS_FROM
+    frequent = np.empty(0, np.uint64) if by_parts else frequent_shingles(docs, width)
     order = np.argsort(frequent)
     known = frequent[order]
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, key, leading, sketch, whole = [], [], [], [], []
+            sizes, key, tokens, sketch, whole = [], [], [], [], []
             for found in _sets(batch, width):
                 sizes.append(len(found))
                 key.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                rank = np.zeros(len(found), np.int64)
-                if len(known) and len(found):
-                    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                    rank = np.where(known[at] == found, order[at] + 1, 0)
-                kept = len(found) * (100 - percent) // 100 + 1
-                leading.append(found[np.argsort(rank, kind="stable")[:kept]].view(np.int64))
+                if by_parts:
+                    tokens.append(part_tokens(found, percent).view(np.int64))
+                else:
+                    rank = np.zeros(len(found), np.int64)
+                    if len(known) and len(found):
+                        at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                        rank = np.where(known[at] == found, order[at] + 1, 0)
+                    kept = len(found) * (100 - percent) // 100 + 1
+                    tokens.append(found[np.argsort(rank, kind="stable")[:kept]].view(np.int64))
                 odd = np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
                 sketch.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 whole.append(np.unique((found >> np.uint64(32)).astype(np.uint32)).view(np.int32))
             longs = pa.list_(pa.int64())
-            columns = [pa.array(sizes, pa.int64()), pa.array(key, pa.binary()), pa.array(leading, longs), pa.array(sketch, longs)]
+            columns = [pa.array(sizes, pa.int64()), pa.array(key, pa.binary()), pa.array(tokens, longs), pa.array(sketch, longs)]
             columns = [batch.column(0), *columns, pa.array(whole, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "leading", "sketch", "shingles"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "tokens", "sketch", "shingles"])
 
-    columns = f"doc_id {kind}, n_shingles long, key binary, leading array<long>, sketch array<long>, shingles array<int>"
+    columns = f"doc_id {kind}, n_shingles long, key binary, tokens array<long>, sketch array<long>, shingles array<int>"
     return docs.select("doc_id", "text").mapInArrow(keys, columns)
 
 
@@ -202,9 +272,11 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keyed = stored(shingle_keys(docs, width, percent), "keys")
     same = keyed.filter("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
     same = stored(same, "same")
-    firsts = keyed.select("doc_id", "n_shingles", "leading").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    firsts = keyed.select("doc_id", "n_shingles", "tokens").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     firsts = firsts.dropDuplicates(["doc_id"])
-    postings = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"), F.posexplode("leading").alias("at", "token"))
+    postings = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"), F.posexplode("tokens").alias("at", "token"))
+    if percent >= PARTS_FROM:  # places in the order only tell something of single shingles
+        postings = postings.withColumn("at", F.lit(0))
 
     repeated = postings.groupBy("token").agg(F.count("*").alias("found")).filter("found > 1").select("token")
     shared = stored(postings.join(repeated, "token"), "shared")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from postlens.llm import similar
@@ -69,3 +70,26 @@ def test_components_of_a_chain_and_no_rows(spark):
     assert found == {i: 5 for i in range(5, 201)} | {900: 800, 800: 800}
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert similar.similar_classes(empty).count() == 0
+
+
+@pytest.mark.parametrize("percent", [88, 90, 95])
+def test_linked_sets_share_a_token(percent):
+    draw = np.random.default_rng(percent)
+    linked = 0
+    for _ in range(3000):
+        one = np.unique(draw.integers(0, 2**64, draw.integers(2, 150), dtype=np.uint64))
+        kept = one[draw.random(len(one)) > draw.random() / 8]
+        two = np.union1d(kept, draw.integers(0, 2**64, draw.integers(0, 4), dtype=np.uint64))
+        both, either = len(np.intersect1d(one, two)), len(np.union1d(one, two))
+        if both < either and 100 * both >= percent * either:
+            linked += 1
+            assert len(np.intersect1d(similar.part_tokens(one, percent), similar.part_tokens(two, percent)))
+    assert linked > 300
+
+
+def test_words_hash_alike_wherever_they_stand():
+    words = [b"A", b"abcdefgh", b"abcdefghi", "é".encode(), b"x" * 64, b"y" * 65, b"\x1c", b"\xc2\xa0"]
+    _, alone = zip(*(similar.word_hashes(w) for w in words))
+    starts, together = similar.word_hashes(b" \t" + b"\r\n".join(words).upper() + b"\x0b")
+    assert together.tolist() == [h[0] for h in alone] and len(set(together.tolist())) == len(words)
+    assert starts[0] == 2 and len(similar.word_hashes(b"")[1]) == 0
