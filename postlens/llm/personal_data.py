@@ -1,8 +1,8 @@
 """Find e-mail addresses, IP addresses, card and phone numbers, also when
 they are disguised, with exact positions in the original text.
 
-A plain scan finds identifiers as written. Texts with signs of a disguise
-are then rewritten by transducers, which turn look-alike letters, digits
+A plain scan finds identifiers as written. Texts that hold anything a disguise
+may consist of are then rewritten by transducers, which turn look-alike letters, digits
 spelled as words and forms such as ``name (at) host (dot) org`` into plain
 characters. They record where each rewritten piece came from. The same scan
 runs on the rewritten text, and what it finds is mapped back to the source.
@@ -35,8 +35,7 @@ DIGIT = re.compile(r"[0-9]")
 
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-SPELLED = re.compile(rf"\b{_WORD}[\s.,-]+(?:dot\s+)?{_WORD}\b", re.IGNORECASE)
-BRACKETED = re.compile(r"[(\[{<]\s*(?:at|dot|@|\.)\s*[)\]}>]", re.IGNORECASE)
+DIGIT_WORD = re.compile("|".join(f"({word})" for word in DIGIT_WORDS), re.IGNORECASE)
 # Greek, Cyrillic, Arabic and Indic digits, dashes and spaces, full-width forms.
 FOREIGN = re.compile("[ ­Ͱ-ϿЀ-ӿ٠-٩۰-۹०-९ -―⁠−﹒﹫！-～]")
 # Letters that look like Latin ones.
@@ -47,11 +46,17 @@ INVISIBLE = "­​‌‍⁠"
 ENDINGS = "(?:com|org|net|edu|gov|info|biz|io|co|uk|eu|de|fr)"
 _DOT = r"(?:\s+dot\s+|\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\.)"
 
+# A bracket with the blanks before it. These are only tried from their first
+# one, so a long run of blanks is read once.
+_OPEN = r"(?:(?<!\s)\s+)?[(\[{<]"
+
 # What the transducers rewrite, tried in this order at each position.
 DISGUISE = re.compile(
-    r"(?P<at>\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*|&#64;|&commat;"
+    rf"(?P<at>{_OPEN}"
+    r"\s*(?:at|@)\s*[)\]}>]\s*|&#64;|&commat;"
     rf"|(?<=\w)\s+at\s+(?=(?:[\w-]+{_DOT})+{ENDINGS}\b))"
-    r"|(?P<dot>\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
+    rf"|(?P<dot>{_OPEN}"
+    r"\s*(?:dot|\.)\s*[)\]}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<plus>\bplus\s+(?=[0-9]|{_WORD}\b))"
     rf"|(?P<digit>\b{_WORD}\b(?:[\s,]+(?={_WORD}\b))?)"
     f"|(?P<foreign>{FOREIGN.pattern})",
@@ -102,7 +107,7 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 def _plain(m: re.Match) -> str:
     kind = m.lastgroup
     if kind == "digit":
-        return str(DIGIT_WORDS.index(re.match(r"[a-z]+", m[0].lower())[0]))
+        return str(DIGIT_WORD.match(m[0]).lastindex - 1)
     if kind != "foreign":
         return {"at": "@", "dot": ".", "plus": "+"}[kind]
     char = m[0]
@@ -152,9 +157,7 @@ def find_spans(text: str) -> list[Span]:
     """All identifiers of a text, ordered by kind and start. A disguised
     one that overlaps a plain one of its kind is not reported again."""
     found = [Span(*x, False) for x in plain_spans(text)]
-    lower = text.lower() if "dot" in text or "DOT" in text or "Dot" in text else ""
-    if (" dot " in lower or BRACKETED.search(text) or "&#64;" in text or "&commat;" in text
-            or SPELLED.search(text) or not text.isascii() and FOREIGN.search(text)):
+    if DISGUISE.search(text):
         new = Rewritten(text)
         for kind, start, end in plain_spans(new.text):
             begin, stop = new.source(start, end)

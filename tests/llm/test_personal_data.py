@@ -60,6 +60,13 @@ def test_plain_spans_equal_the_patterns(text):
         ("call plus one six one four five five five eight zero zero one now", "phone", "plus one six one four five five five eight zero zero one"),
         ("host １０.0.0.7 is up", "ip", "１０.0.0.7"),
         ("card four one one one 1111 1111 1111", "card", "four one one one 1111 1111 1111"),
+        ("ask jo at example.com about it", "email", "jo at example.com"),
+        ("ask jo&#64;example.com about it", "email", "jo&#64;example.com"),
+        ("ask jo@example dot com about it", "email", "jo@example dot com"),
+        ("ask jo@example [.] com about it", "email", "jo@example [.] com"),
+        ("call plus 49 30 1234567 now", "phone", "plus 49 30 1234567"),
+        ("card four 111 1111 1111 1111", "card", "four 111 1111 1111 1111"),
+        ("card ſix 011 0000 0000 0004", "card", "ſix 011 0000 0000 0004"),
     ],
 )
 def test_disguised_identifiers_map_back_to_the_source(text, kind, found):
@@ -67,6 +74,10 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind, found):
     assert [(pd.KINDS[s.kind], text[s.start : s.end], s.disguised) for s in spans] == [(kind, found, True)]
 
 
+def test_long_runs_of_blanks_are_read_once():
+    assert pd.find_spans("jo" + " " * 1_000_000 + "(at) example.com")[0].disguised
+
+
 @pytest.mark.parametrize("text", ["", "Meet me at the dot on the map at noon.", "one two three", "Он живёт в доме 7."])
 def test_ordinary_text_has_none(text):
     assert pd.find_spans(text) == []
