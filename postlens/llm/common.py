@@ -15,6 +15,10 @@ from postlens.session import new_work_dir
 from postlens.workers import ship_by_value
 
 
+# Column of row numbers, see ``numbered``.
+ROW = "__row"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder below ``spark.checkpoint.dir``. A session in one local
     process that has none gets a temporary one; a cluster must name it."""
@@ -36,6 +40,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored, with a column ``ROW`` that tells its rows apart,
+    whatever ids they have."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+
+
 def per_process(key: Any, make: Callable[[], Any]) -> Any:
     """``make()``, called once in each Python worker process.
 

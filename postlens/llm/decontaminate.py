@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import stored
+from postlens.llm.common import ROW, numbered, stored
 from postlens.operators.joins import bounded_broadcast
 from postlens.sources.tables import read_table
 
@@ -95,6 +95,15 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAIN
     )
 
 
+def without_contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """``docs`` without the rows whose text holds an item. Every row is judged
+    by its own text, also if it has no doc_id or shares one."""
+    rows = numbered(docs, "rows")
+    found = contaminated(rows.select(F.col(ROW).alias("doc_id"), "text"), items, containment)
+    found = found.select(F.col("doc_id").alias(ROW)).distinct()
+    return rows.join(found, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the items they hold."""
     return contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -41,7 +41,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import components, most_frequent, stored
+from postlens.llm.common import ROW, components, most_frequent, numbered, stored
 from postlens.operators.joins import bounded_broadcast
 from postlens.sources.tables import read_table
 from postlens.workers import ship_by_value
@@ -302,9 +302,23 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def one_of_each_class(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents that belong to another one's class:
-    the smallest doc_id of each class stays, and repeated rows once."""
-    kept = similar_classes(docs, width, percent).filter("doc_id = component_id or doc_id is null").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    the smallest doc_id of each class stays, and repeated rows once.
+
+    Texts are compared row by row, so different texts stay even if they share
+    a doc_id or have none. A row without doc_id only stands for its class if
+    no other row has one. Of rows without words, one stays for each doc_id,
+    and all that have no doc_id.
+    """
+    rows = numbered(docs, "rows")
+    classes = similar_classes(rows.select(F.col(ROW).alias("doc_id"), "text"), width, percent)
+    members = classes.withColumnRenamed("doc_id", ROW).join(rows.select(ROW, "doc_id"), ROW)
+    wordless = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
+    kept = members.groupBy(
+        F.when(~wordless, F.col("component_id")).alias("class"), F.when(wordless, F.col("doc_id")).alias("named")
+    ).agg(first.alias(ROW))
+    kept = stored(kept.select(ROW), "kept")
+    return rows.join(bounded_broadcast(kept, MAX_BROADCAST_IDS), ROW, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

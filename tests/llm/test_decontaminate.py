@@ -49,3 +49,11 @@ def test_tables_against_direct_comparison(spark, data_dir):
     found = dc.contaminated_documents(spark, folder).collect()
     expected = directly([(r.doc_id, r.text) for r in docs], [(r.item_id, r.text) for r in items], 0.8)
     assert {(r.doc_id, r.item_id, r.shared) for r in found} == expected
+
+
+def test_rows_without_id_are_checked_too(spark):
+    item = "one two three four five six seven"
+    rows = [(None, f"so {item} it ends"), (None, "nothing of the kind in here"), (1, item), (1, "another text under this id"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = dc.without_contaminated(docs, spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [rows[1], rows[3], rows[4]]))

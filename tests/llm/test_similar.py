@@ -64,6 +64,14 @@ def test_classes_equal_all_pairs(spark, width, percent, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in rows})
 
 
+def test_different_texts_stay_without_or_with_the_same_id(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")  # made-up words
+    rows = [(None, a), (None, b), (None, b), (None, c), (7, c), (5, c), (3, d), (3, a + " " + b), (None, None), (None, ""), (4, None), (4, None)]
+    kept = similar.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(None, a), (None, b), (5, c), (3, d), (3, a + " " + b), (None, None), (None, ""), (4, None)]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, expected))
+
+
 def test_components_of_a_chain_and_no_rows(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(5, 200)] + [(900, 800), (7, 7)], "x long, y long")
     found = {r.node: r.component for r in components(chain).collect()}
