@@ -34,11 +34,15 @@ SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "apache-as-is": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version",
-    "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "gpl-free": "free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version",
+    "gpl-hope": "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "lgpl-free": "free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version",
+    "agpl-free": "free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version",
     "gpl-2-or-later": "2 of the License, or (at your option) any later version.",
+    "lgpl-2.1-or-later": "2.1 of the License, or (at your option) any later version.",
     "gpl-3-or-later": "3 of the License, or (at your option) any later version.",
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "cc0-waiver": "has waived all copyright and related or neighboring rights to",
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
@@ -57,12 +61,12 @@ NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3", "AGPL-3.0"),
     "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL-2.0"),
     "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0", "CC0"),
-    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0"),
-    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
-    "CC-BY-SA-3.0": ("Creative Commons Attribution-ShareAlike 3.0 Unported License", "CC BY-SA 3.0"),
-    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"),
-    "CC-BY-NC-SA-4.0": ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "CC BY-NC-SA 4.0"),
-    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License", "Creative Commons Attribution 4.0 International", "CC BY 4.0"),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "Creative Commons Attribution-ShareAlike 4.0 International", "CC BY-SA 4.0"),
+    "CC-BY-SA-3.0": ("Creative Commons Attribution-ShareAlike 3.0 Unported License", "Creative Commons Attribution-ShareAlike 3.0 Unported", "CC BY-SA 3.0"),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License", "Creative Commons Attribution-NonCommercial 4.0 International", "CC BY-NC 4.0"),
+    "CC-BY-NC-SA-4.0": ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International", "CC BY-NC-SA 4.0"),
+    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "Creative Commons Attribution-NoDerivatives 4.0 International", "CC BY-ND 4.0"),
 }
 
 # Rule name, licence, and the sentences that must follow one another.
@@ -76,17 +80,23 @@ RULES = (
     ("apache-notice", "Apache-2.0", ("apache-notice",)),
     ("gpl-2-notice", "GPL-2.0-or-later", ("gpl-free", "gpl-2-or-later", "gpl-hope")),
     ("gpl-3-notice", "GPL-3.0-or-later", ("gpl-free", "gpl-3-or-later", "gpl-hope")),
+    ("lgpl-2.1-notice", "LGPL-2.1-or-later", ("lgpl-free", "lgpl-2.1-or-later", "gpl-hope")),
+    ("lgpl-3-notice", "LGPL-3.0-or-later", ("lgpl-free", "gpl-3-or-later", "gpl-hope")),
+    ("agpl-3-notice", "AGPL-3.0-or-later", ("agpl-free", "gpl-3-or-later", "gpl-hope")),
     ("mpl-notice", "MPL-2.0", ("mpl-notice",)),
+    ("cc0-waiver", "CC0-1.0", ("cc0-waiver",)),
     ("unlicense", "Unlicense", ("unlicense",)),
     *((f"grant-{name}", name, (f"grant-{name}",)) for name in NAMES),
 )
 
 GRANT = (
-    r"(?:(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?"
-    r"|spdx license identifier )"
+    r"(?:(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the |an? )?(?:terms of (?:the |an? )?)?"
+    r"|marked (?:with )?|spdx license identifier )"
 )
+# "An MIT-style licence" isn't the MIT licence.
+ONLY_ALIKE = "(?! (?:style|like|compatible) )"
 # Every sentence above holds one of these, so texts without them are passed over.
-ANCHORS = ("licen", "copyright", "permission", "redistribut", "warrant", "public domain", "under")
+ANCHORS = ("licen", "copyright", "permission", "redistribut", "warrant", "public domain", "under", "marked")
 MARK = "§"
 
 
@@ -98,7 +108,7 @@ def sentence_patterns() -> dict[str, str]:
     """For each sentence identifier, the pattern of its normalised words."""
     gap = r" (?:[^ ]+ ){1,12}?"
     long = {k: gap.join(map(_normal, s.split("..."))) for k, s in SENTENCES.items()}
-    grants = {f"grant-{k}": GRANT + "(?:" + "|".join(map(_normal, names)) + ")" for k, names in NAMES.items()}
+    grants = {f"grant-{k}": GRANT + "(?:" + "|".join(map(_normal, names)) + ")" + ONLY_ALIKE for k, names in NAMES.items()}
     return long | grants
 
 

@@ -24,6 +24,9 @@ CASES = [
     (BSD + S["bsd-names"].replace("...", "the Example Company"), {("BSD-3-Clause", 4, 1)}),
     (S["gpl-free"] + " " + S["gpl-3-or-later"] + "\n\n" + S["gpl-hope"], {("GPL-3.0-or-later", 3, 1)}),
     (S["mit-notice"] + S["mit-warranty"], set()),
+    ("A story, marked with CC0 1.0 Universal.", {("CC0-1.0", 1, 1)}),
+    ("Tales by A. Person is licensed under Creative Commons Attribution 4.0 International", {("CC-BY-4.0", 1, 1)}),
+    ("Released under an MIT-style license.", set()),
     ("Licensed under the MITRE terms, with permission.", set()),
     (None, set()),
     ("", set()),
@@ -31,6 +34,38 @@ CASES = [
 ]
 
 
+GNU = "{0} is free software{1} you can redistribute it and/or modify\nit under the terms of the GNU {2}General Public License as published by\nthe Free Software Foundation{3} either version {4} of the License, or\n(at your option) any later version.\n\n{0} is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\nGNU {2}General Public License for more details."
+CC = "This work is licensed under a Creative Commons Attribution{} License."
+
+# The standard notice of each licence that grants can name.
+NOTICES = {
+    "MIT": MIT,
+    "ISC": S["isc-grant"] + "\n\n" + S["isc-warranty"],
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + " * " + S["bsd-names"].replace("...", "the copyright holder"),
+    "Apache-2.0": "\n".join(S[k] for k in ("apache-notice", "apache-copy", "apache-as-is")),
+    "GPL-2.0": GNU.format("This program", ";", "", ";", "2"),
+    "GPL-3.0": GNU.format("This program", ":", "", ",", "3"),
+    "LGPL-2.1": GNU.format("This library", ";", "Lesser ", ";", "2.1"),
+    "LGPL-3.0": GNU.format("This program", ":", "Lesser ", ",", "3"),
+    "AGPL-3.0": GNU.format("This program", ":", "Affero ", ",", "3"),
+    "MPL-2.0": S["mpl-notice"] + " If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "CC0-1.0": "To the extent possible under law, A. Person has waived all copyright and related or neighboring rights to This Work.",
+    "CC-BY-4.0": CC.format(" 4.0 International"),
+    "CC-BY-SA-4.0": CC.format("-ShareAlike 4.0 International"),
+    "CC-BY-SA-3.0": CC.format("-ShareAlike 3.0 Unported"),
+    "CC-BY-NC-4.0": CC.format("-NonCommercial 4.0 International"),
+    "CC-BY-NC-SA-4.0": CC.format("-NonCommercial-ShareAlike 4.0 International"),
+    "CC-BY-ND-4.0": CC.format("-NoDerivatives 4.0 International"),
+}
+
+
+def test_standard_notice_of_every_licence(spark):
+    assert set(NOTICES) == set(lic.NAMES)
+    rows = lic.licences(spark.createDataFrame(list(NOTICES.items()), "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.licence, r.times) for r in rows) == sorted((k, k + "-or-later" * ("GPL" in k), 1) for k in NOTICES)
+
+
 def test_cases(spark):
     docs = spark.createDataFrame([(i, t, "a", 3) for i, (t, _) in enumerate(CASES)], "doc_id long, text string, ids string, n0 int")
     rows = lic.licences(docs).collect()
