@@ -14,8 +14,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -55,6 +55,30 @@ NEVER_TEXT_NAMES = frozenset(
     " recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 
+# What may stand in a head; anything else ends it.
+HEAD_ONLY = frozenset("base basefont bgsound link meta noframes".split())
+
+# End tags that pages may leave out: a tag of the first kind ends open elements
+# of the second, unless one of the third was opened after them.
+OMITTED_ENDS = {
+    name: (ends.split(), within.split())
+    for names, ends, within in (
+        (
+            "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form"
+            " h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul",
+            "p", "table caption td th button object",
+        ),
+        ("li", "li p", "ul ol menu dir table caption td th button object"),
+        ("dt dd", "dt dd p", "dl table caption td th button object"),
+        ("td th", "td th caption", "table"),
+        ("tr", "td th tr caption colgroup", "table"),
+        ("thead tbody tfoot", "td th tr thead tbody tfoot caption colgroup", "table"),
+        ("option", "option", "select datalist optgroup"),
+        ("optgroup", "option optgroup", "select"),
+    )
+    for name in names.split()
+}
+
 
 class Token(NamedTuple):
     """A stretch of text (``name`` empty), or a tag, or a whole element
@@ -78,15 +102,33 @@ def _never_text(name: str, rest: str) -> bool:
 
 def page_tokens(page: str) -> list[Token]:
     """Texts and tags of a page in order. A close tag also ends what was
-    left open inside its element; an element that never ends holds nothing."""
+    left open inside its element, a tag what can't hold it (``OMITTED_ENDS``),
+    and the end of the page all that is still open."""
     tokens: list[Token] = []
     opened: list[tuple[str, int, bool]] = []
-    depth: Counter[str] = Counter()
+    # Where in ``opened`` the elements of each name are.
+    places: defaultdict[str, list[int]] = defaultdict(list)
     at = 0
 
+    def end_from(place: int) -> None:
+        while len(opened) > place:
+            last, start, never = opened.pop()
+            places[last].pop()
+            if never:
+                del tokens[start:]
+                tokens.append(Token(last, "", skip=True))
+
+    def innermost(names: Iterable[str]) -> int:
+        return max((places[n][-1] for n in names if places[n]), default=-1)
+
+    def in_content() -> bool:
+        return bool(places["article"] or places["main"])
+
     def add_text(piece: str) -> None:
         if piece and not piece.isspace():
-            tokens.append(Token("", html.unescape(piece), depth["a"] > 0, depth["article"] + depth["main"] > 0))
+            if places["head"]:
+                end_from(places["head"][-1])
+            tokens.append(Token("", html.unescape(piece), bool(places["a"]), in_content()))
         elif piece:
             tokens.append(Token("", " "))
 
@@ -99,21 +141,23 @@ def page_tokens(page: str) -> list[Token]:
                 tokens.append(Token(m["raw"].lower(), "", skip=True))
             continue
         if m["close"]:
-            while depth[name]:
-                last, start, never = opened.pop()
-                depth[last] -= 1
-                if never:
-                    del tokens[start:]
-                    tokens.append(Token(last, "", skip=True))
-                if last == name:
-                    break
-            tokens.append(Token(name, "", in_content=depth["article"] + depth["main"] > 0))
+            if places[name]:
+                end_from(places[name][-1])
+            tokens.append(Token(name, "", in_content=in_content()))
             continue
-        tokens.append(Token(name, "", in_content=depth["article"] + depth["main"] > 0))
+        if places["head"] and name not in HEAD_ONLY:
+            end_from(places["head"][-1])
+        if name in OMITTED_ENDS:
+            ends, within = OMITTED_ENDS[name]
+            least = innermost(within)
+            while (place := innermost(ends)) > least:
+                end_from(place)
+        tokens.append(Token(name, "", in_content=in_content()))
         if name not in VOID and not m["rest"].endswith("/"):
             opened.append((name, len(tokens) - 1, _never_text(name, m["rest"])))
-            depth[name] += 1
+            places[name].append(len(opened) - 1)
     add_text(page[at:])
+    end_from(0)
     return tokens
 
 

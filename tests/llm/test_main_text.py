@@ -19,11 +19,17 @@ PAGES = [
     f"<div id=main><!-- note --><p>{STORY}</p><div class='reader-comments'><p>I liked this story a lot</p></div></div>",
     f"<article><p>{STORY}</p><aside>More stories</aside><form>Your mail <input></form></article><script>var a='<p>b</p>'</script>",
     f"<ul><li><a>One</a><li><a>Two</a></ul><div>{STORY.replace(' ', '&nbsp; ')}</div><div class=ad>Buy a boat now",
+    f"<article><p class=notice>Please note<p>{STORY}</p></article>",
+    f"<html><head><meta charset=utf-8><title>x</title><body><p>{STORY}</p><footer>Some closing words of the owner",
+    f"<head><link href=a>{STORY}",
+    f"<article><table><tr><td class=ad>Buy a boat<td>{STORY}<tr><td class=ad>Buy two</table></article>",
+    f"<article><ul><li class=promo>Buy a boat<ul><li>or two</ul><li>{STORY}</ul></article>",
+    f"<article><dl><dt class=share>Tell a friend<dd>{STORY}</dl></article>",
     f"<div style='display:none'>secret words here</div><p>{STORY}</p><div role=navigation><p>next previous top</p></div>",
 ]
 
 
-@pytest.mark.parametrize("page", PAGES[:4] + PAGES[5:])
+@pytest.mark.parametrize("page", PAGES)
 def test_only_the_story_is_left(page):
     assert mt.main_text(page, WEIGHTS) == STORY
 
