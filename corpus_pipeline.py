@@ -42,7 +42,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token sequences: the ids of each piece, and where it lies."""
-    return packing.pack_pieces(packing.token_pieces(docs, packing.default_tokenizer()))
+    return packing.packed_sequences(packing.token_pieces(docs, packing.default_tokenizer()))
 
 
 STAGES = [

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.llm.common import per_process, stored
+from postlens.llm.common import ROW, numbered, per_process, stored
 from postlens.sources.tables import read_table
 from postlens.workers import ship_by_value
 
@@ -262,6 +262,15 @@ def pack_pieces(
     )
 
 
+def packed_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """What ``pack_pieces`` gives, for pieces that carry their ids: only row
+    numbers and lengths are packed, so no task holds a group's ids."""
+    rows = numbered(pieces.drop("sequence_id", "offset"), "token-pieces")
+    bare = rows.select(F.col(ROW).alias("doc_id"), F.lit(0).alias("piece"), "length")
+    places = pack_pieces(bare, capacity).select(F.col("doc_id").alias(ROW), "sequence_id", "offset")
+    return rows.join(places, ROW).drop(ROW)
+
+
 def default_tokenizer() -> str:
     """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postlens.llm import packing
 
 # Texts made up for these tests.
@@ -57,3 +58,20 @@ def test_no_rows_and_one_row(spark):
     one = spark.createDataFrame([(None, "a b")], "doc_id long, text string")
     row = packing.pack_pieces(packing.token_pieces(one, packing.default_tokenizer()).withColumn("crc", F.crc32("ids"))).first()
     assert row.offset == 0 and row.length == 3 and row.crc == zlib.crc32(row.ids)
+
+
+def test_ids_stay_out_of_the_packing_tasks(spark, monkeypatch):
+    seen, pack = [], packing.pack_pieces
+    monkeypatch.setattr(packing, "pack_pieces", lambda pieces, *a: seen.append(pieces.columns) or pack(pieces, *a))
+    monkeypatch.setattr(packing, "default_tokenizer", lambda: "")
+    items = [(None if i % 2 else i % 5, 0, 0, 1 + i % 7, bytes([i]) * 4 * (1 + i % 7)) for i in range(200)]
+    pieces = spark.createDataFrame(items, "doc_id long, piece int, start long, length long, ids binary")
+    monkeypatch.setattr(packing, "token_pieces", lambda docs, tokenizer: pieces)
+    packed = corpus_pipeline.pack(spark, pieces, "")
+    assert seen == [["doc_id", "piece", "length"]] and packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    rows = packed.collect()
+    assert sorted((bytes(r.ids), r.doc_id, r.length) for r in rows) == sorted((x[4], x[0], x[3]) for x in items)
+    at = 0
+    for r in sorted(rows, key=lambda r: r.offset):
+        assert (r.sequence_id, r.offset) == (rows[0].sequence_id, at)
+        at += r.length
