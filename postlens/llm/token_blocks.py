@@ -32,6 +32,8 @@ from postlens.workers import ship_by_value
 BLOCK_IDS = 65_536
 END_ID = 2
 LEVEL = 3
+# Documents tokenized in one step.
+STEP_ROWS = 2500
 
 
 def to_planes(ids: np.ndarray, unit_bits: int = 8) -> list[bytes]:
@@ -81,7 +83,7 @@ def _encoded(tokenizer_file: str, end_id: int, block_ids: int, unit_bits: int) -
         words = per_process(("word tokens", tokenizer_file), lambda: WordTokens(tokenizer_file))
         part, block, seen = TaskContext.get().partitionId(), 0, 0
         ids, docs = np.zeros(0, "<u4"), None
-        for batch in batches:
+        for batch in (b.slice(at, STEP_ROWS) for b in batches for at in range(0, b.num_rows, STEP_ROWS)):
             new, n = words.of(batch.column(1), end_id)
             rows = pa.table({"doc_id": batch.column(0), "start": seen + np.cumsum(n) - n, "n_tokens": n})
             docs = rows if docs is None else pa.concat_tables([docs, rows])

@@ -14,7 +14,15 @@ from postlens.workers import ship_by_value
 # Distinct words whose ids a worker keeps before it starts afresh.
 KEPT_WORDS = 1_000_000
 # Words whose ids are put together in one step, which bounds its memory.
-STEP_WORDS = 2_000_000
+STEP_WORDS = 500_000
+
+
+MARKS = ".,;:!?"
+
+
+def _joined(ids: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The slices of ``ids`` that begin at ``first``, one after another."""
+    return ids[np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
 
 
 class WordTokens:
@@ -35,6 +43,9 @@ class WordTokens:
         self.ends = np.zeros(self.tokenizer.get_vocab_size() if suffix else 0, bool)
         if suffix:
             self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
+        # Marks that the tokenizer splits from the word before them.
+        word, *ended = self._each(["one", *[f"one{m}" for m in MARKS]])
+        self.marks = {m for m, x, y in zip(MARKS, ended, self._each([*MARKS]), strict=True) if [*x] == [*word, *y]}
         self._forget()
 
     def _each(self, texts: list[str]) -> list[np.ndarray]:
@@ -49,9 +60,16 @@ class WordTokens:
     def _learn(self, words: list[str]) -> None:
         """Stores the ids of new words.
 
+        A word of letters with a mark behind it is put together from both.
         Words of letters go through the tokenizer as one text, which takes
         half the time. If it holds as many ends as words, each word has one
         and can be told apart; otherwise each goes by itself."""
+        marked = [w for w in words if w[-1:] in self.marks and w[:-1].isalpha()]
+        if marked:
+            alone = dict.fromkeys(w for w in words if not (w[-1:] in self.marks and w[:-1].isalpha()))
+            parts = [x for w in marked for x in (w[:-1], w[-1])]
+            alone.update(dict.fromkeys(x for x in parts if x not in self.rows))
+            words = list(alone)
         letters = [w for w in words if w.isalpha()] if len(self.ends) else []
         joined = self._each([" ".join(letters)])[0]
         cuts = np.flatnonzero(self.ends[joined]) if letters else []
@@ -59,10 +77,17 @@ class WordTokens:
             letters, joined, cuts = [], joined[:0], []
         other = [w for w in words if not w.isalpha()] if letters else words
         singles = self._each(other)
-        counts = [np.diff(cuts, prepend=-1), np.array([len(x) for x in singles], np.int64)]
-        self.rows.update(zip(letters + other, range(len(self.rows), len(self.rows) + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, joined, *singles])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate(counts))]).astype(np.int64)
+        counts = np.concatenate([np.diff(cuts, prepend=-1), [len(x) for x in singles]])
+        self._store(letters + other, np.concatenate([joined, *singles]), counts)
+        if marked:
+            rows = np.fromiter(map(self.rows.__getitem__, parts), np.int64, len(parts))
+            counts = np.diff(self.first)[rows]
+            self._store(marked, _joined(self.ids, self.first[rows], counts), counts[::2] + counts[1::2])
+
+    def _store(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, ids]).astype("<u4")
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)]).astype(np.int64)
 
     def of(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, each text ended by
@@ -87,10 +112,8 @@ class WordTokens:
         first = np.append(self.first, len(self.ids) + 1)
         counts = np.diff(first)[rows]
         total = np.concatenate([[0], np.cumsum(counts)])
-        out = []
-        for at in range(0, len(rows), STEP_WORDS):
-            r, c = rows[at : at + STEP_WORDS], counts[at : at + STEP_WORDS]
-            out.append(ids[np.repeat(first[r] - (total[at : at + len(r)] - total[at]), c) + np.arange(c.sum())])
+        steps = [slice(at, at + STEP_WORDS) for at in range(0, len(rows), STEP_WORDS)]
+        out = [_joined(ids, first[rows[s]], counts[s]) for s in steps]
         lengths = np.diff(total[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])])
         return np.concatenate([np.zeros(0, "<u4"), *out]), lengths
 
