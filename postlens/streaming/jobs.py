@@ -9,6 +9,7 @@ from postlens.plans.export_ingest import read_daily_arrivals, read_ingested_post
 from postlens.plans.languages import prepare_languages
 from postlens.session import new_work_dir
 from postlens.sources.tables import read_language_table
+from postlens.streaming.author_sessions import stream_author_sessions
 from postlens.streaming.exports_stream import (
     stream_exports_to_tables,
     stream_hourly_status_windows,
@@ -52,3 +53,9 @@ def incremental_status_profile_job(spark: SparkSession, root: str) -> DataFrame:
     languages = prepare_languages(read_language_table(spark, root))
     source, pattern = _stream_source(spark, root, "posts")
     return stream_status_profile(spark, source, languages, f"{work}/out", f"{work}/checkpoint", file_pattern=pattern)
+
+
+def stream_author_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "author-sessions")
+    source, pattern = _stream_source(spark, root, "posts")
+    return stream_author_sessions(spark, source, f"{work}/tables", f"{work}/checkpoint", file_pattern=pattern)
