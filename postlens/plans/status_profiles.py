@@ -20,6 +20,8 @@ only one record per status and task crosses the network.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,6 +126,27 @@ def status_profile_with_exports(posts: DataFrame, export_posts: DataFrame, langu
     return _ordered(finalize_summary(merged, ["OpenStatus"], MEASURES, zero_default=True))
 
 
+def profile_rules_compared(posts: DataFrame, languages: DataFrame) -> DataFrame:
+    """The four profiles side by side, one row per status and measure, and
+    whether they agree to within a millionth. A null status stays a key of
+    its own, except under zero fill, which turns it into '0'."""
+    rules = {
+        "zero_fill": status_profile, "min_fill": status_profile_min_fill,
+        "matched": status_profile_matched, "lookup": status_profile_lookup,
+    }
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), _c(m).alias("value")) for m in MEASURES])
+    stacked = [
+        profile(posts, languages).select("OpenStatus", F.lit(rule).alias("rule"), F.explode(measures).alias("m"))
+        for rule, profile in rules.items()
+    ]
+    values = [F.max(F.when(F.col("rule") == r, F.col("m.value"))).alias(r) for r in rules]
+    rows = reduce(DataFrame.unionByName, stacked).groupBy("OpenStatus", F.col("m.measure").alias("measure")).agg(*values)
+    low, high = F.least(*rules), F.greatest(*rules)
+    complete = reduce(lambda a, b: a & b, [F.col(r).isNotNull() for r in rules])
+    close = high - low <= 1e-6 * F.greatest(F.abs(high), F.abs(low))
+    return rows.withColumn("agree", complete & F.coalesce(close, F.lit(False)))
+
+
 def native_names(profile: DataFrame) -> DataFrame:
     """The status profile under the alternative output spellings."""
     return profile.select(
@@ -157,6 +180,10 @@ def status_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return status_profile(*_inputs(spark, root))
 
 
+def profile_rules_compared_job(spark: SparkSession, root: str) -> DataFrame:
+    return profile_rules_compared(*_inputs(spark, root))
+
+
 def status_profile_min_fill_job(spark: SparkSession, root: str) -> DataFrame:
     return status_profile_min_fill(*_inputs(spark, root))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "postlens", master: str | None = None, **conf: str) -> SparkSession:
@@ -58,6 +58,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/postlens/{name}-{uuid.uuid4().hex}"
 
 
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared work folder and read back, so that
+    what follows neither computes it again nor depends on its executors."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of a Parquet table stored as ``<root>/<name>.parquet``."""
     return os.path.join(root, f"{name}.parquet")
