@@ -24,12 +24,13 @@ def posts_csv_roundtrip(spark: SparkSession, posts: DataFrame, path: str) -> Dat
 
 def posts_csv_partitioned(spark: SparkSession, posts: DataFrame, path: str, n: int = 8) -> DataFrame:
     """Write the posts as ``n`` CSV files with headers, then report each
-    file's number (from its part name) and data-row count."""
+    file's number, in order of their names, and its data-row count."""
     csv_write_partitioned(posts.select(*POSTS_COLUMNS), path, n)
-    back = csv_scan_strings(spark, path).select(F.col("_metadata.file_name").alias("file_name"))
-    return back.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.regexp_extract("file_name", r"^part-([0-9]+)", 1).cast("int").alias("file_no"), "rows"
-    )
+    back = csv_scan_strings(spark, path)
+    names = sorted(file.rsplit("/", 1)[-1] for file in back.inputFiles())
+    files = spark.createDataFrame(list(enumerate(names)), "file_no int, file_name string")
+    rows = back.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+    return files.join(rows, "file_name", "left").select("file_no", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 def posts_csv_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:

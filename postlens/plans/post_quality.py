@@ -120,16 +120,14 @@ def tag_spelling_variants(posts: DataFrame) -> DataFrame:
 
 def post_date_violations(posts: DataFrame, strict: bool = False) -> DataFrame:
     """Rows whose creation date text is present but does not parse. With
-    ``strict`` the result raises on evaluation when any violation exists."""
-    bad = posts.select("PostId", "PostCreationDate").filter(
-        F.col("PostCreationDate").isNotNull() & try_parse_mdy("PostCreationDate").isNull()
-    )
+    ``strict`` any action on the result, a count included, fails when a
+    violation exists."""
+    text = F.col("PostCreationDate")
+    bad = text.isNotNull() & try_parse_mdy(text).isNull()
     if strict:
-        bad = bad.withColumn(
-            "PostCreationDate",
-            F.raise_error(F.concat(F.lit("invalid post creation date: "), F.col("PostCreationDate"))).cast("string"),
-        )
-    return bad
+        # Part of the filter, so that no later projection can leave it out.
+        bad = F.when(bad, F.raise_error(F.concat(F.lit("invalid post creation date: "), text)).cast("boolean")).otherwise(False)
+    return posts.select("PostId", "PostCreationDate").filter(bad)
 
 
 def late_posts(posts: DataFrame, ids_per_bucket: int = 1_000_000) -> DataFrame:
@@ -165,9 +163,8 @@ def post_latest_revision(posts_with_order: DataFrame, order: str = "__order") ->
     """
     latest = posts_with_order.groupBy("PostId").agg(
         F.max_by(F.struct(*[F.col(c) for c in POSTS_COLUMNS if c != "PostId"]), F.col(order)).alias("r"),
-        F.count(F.lit(1)).alias("revisions"),
     )
-    return latest.select("PostId", *[F.col("r").getField(c).alias(c) for c in POSTS_COLUMNS if c != "PostId"], "revisions")
+    return latest.select("PostId", *[F.col("r").getField(c).alias(c) for c in POSTS_COLUMNS if c != "PostId"])
 
 
 def with_storage_order(posts: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ REASON_BAD_NUMBER = "bad_number"
 def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Split each payload into CSV records. Row 0 is the header; every data
     record carries its file's header. Invalid UTF-8 bytes become one U+FFFD
-    each. A blank line is a record with one empty field. Records end with LF or
-    CRLF; a lone CR is content."""
+    each. Blank lines outside quotes are no records. Records end with LF or CRLF;
+    a lone CR is content."""
     import codecs
     import csv
     import io
@@ -67,9 +67,7 @@ def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             text, lone = re.subn(r"\r(?!\n)", held_cr, text)
             reader = csv.reader(io.StringIO(text, newline=""))
             header = None
-            for i, record in enumerate(reader):
-                if not record:
-                    record = [""]
+            for i, record in enumerate(filter(None, reader)):
                 if lone:
                     record = [field.replace(held_cr, "\r") for field in record]
                 if header is None:

@@ -101,15 +101,17 @@ def _parse_tables(html: str):
                 self.stack.pop()
 
         def handle_data(self, data):
-            if not self.hidden and self.stack and self.stack[-1]["cell"] is not None:
-                self.stack[-1]["cell"]["text"].append(data)
+            # The text of a table inside a cell is part of that cell's text.
+            for table in self.stack if not self.hidden else []:
+                if table["cell"] is not None:
+                    table["cell"]["text"].append(data)
 
         def _close_cell(self, t):
             cell = t["cell"]
             if cell is None:
                 return
             t["cell"] = None
-            text = space.sub(" ", "".join(cell["text"])).strip()
+            text = space.sub(" ", "".join(cell["text"])).strip(" ")
             grid, r = t["grid"], t["row"]
             c = 0
             while (r, c) in grid:

@@ -46,10 +46,9 @@ def _expected(folder):
         if key in seen:
             continue
         seen.add(key)
-        records = list(csv.reader(io.StringIO(_decode(bytes(row["payload"])), newline="")))
+        records = [r for r in csv.reader(io.StringIO(_decode(bytes(row["payload"])), newline="")) if r]
         header = records[0]
         for no, rec in enumerate(records[1:], start=1):
-            rec = rec or [""]
             ident = (row["export_id"], no)
             if len(rec) != len(header):
                 rejected[ident] = "field_count"
