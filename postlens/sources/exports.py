@@ -224,17 +224,16 @@ def column_type_profile(exports: DataFrame) -> DataFrame:
     return prof.withColumn("inferred_type", inferred)
 
 
-def latest_per_post(accepted_with_arrival: DataFrame) -> DataFrame:
+def latest_per_post(accepted_with_arrival: DataFrame, *kept: str) -> DataFrame:
     """One row per PostId: the record of the latest-merged export (arrived_at,
-    then export_id), and within an export the largest row_no. ``max_by`` is
-    a two-phase aggregate, so frequently updated posts do not skew."""
+    then export_id), and within an export the largest row_no, with the
+    ``kept`` columns. ``max_by`` is a two-phase aggregate, so frequently
+    updated posts do not skew."""
     order = F.struct("arrived_at", "export_id", "row_no")
-    payload = F.struct(*[F.col(c) for c in POSTS_COLUMNS if c != "PostId"], "export_id", "row_no")
+    columns = [*[c for c in POSTS_COLUMNS if c != "PostId"], "export_id", "row_no", *kept]
     merged = (
         accepted_with_arrival.filter(F.col("PostId").isNotNull())
         .groupBy("PostId")
-        .agg(F.max_by(payload, order).alias("r"))
-    )
-    return merged.select(
-        "PostId", *[F.col("r").getField(c).alias(c) for c in POSTS_COLUMNS if c != "PostId"], "r.export_id", "r.row_no"
+        .agg(F.max_by(F.struct(*columns), order).alias("r"))
     )
+    return merged.select("PostId", *[F.col("r").getField(c).alias(c) for c in columns])

@@ -78,14 +78,15 @@ def stream_exports_to_tables(
     checkpoint: str,
     file_pattern: str = "*.parquet",
     max_files_per_trigger: int = FILES_PER_TRIGGER,
+    merge: bool = False,
 ) -> None:
-    """Decode arriving export files into the posts, quarantine, daily-count
-    and ledger tables under ``base``; returns when all present files are
-    processed."""
+    """Decode arriving export files into the posts, quarantine and ledger
+    tables under ``base``, and with ``merge`` into the current posts as well;
+    returns when all present files are processed."""
     stream = read_file_stream(spark, source_dir, EXPORTS_SCHEMA, file_pattern, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch.sparkSession, batch, base, batch_id)
+        ingest_batch(batch.sparkSession, batch, base, batch_id, merge)
 
     _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
 

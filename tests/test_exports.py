@@ -81,7 +81,7 @@ def test_rerun_adds_nothing(spark, feed, tmp_out):
 
 
 def test_upsert_keeps_latest_arrival(spark, feed, tmp_out):
-    ingest_exports(spark, feed, tmp_out)
+    ingest_exports(spark, feed, tmp_out, merge=True)
     current = {r.PostId: r for r in current_posts(spark, tmp_out).collect()}
     assert current[1].export_id == 2 and current[1].Title == "new title"
     assert current[2].export_id == 1
@@ -143,3 +143,37 @@ def test_stream_restart_equals_batch(spark, feed, tmp_out):
     batch = sorted(tuple(r) for r in ingest_exports(spark, feed, f"{tmp_out}/batch").collect())
     assert streamed == batch
     assert read_ingested_posts(spark, base).groupBy("export_id", "row_no").count().filter(F.col("count") > 1).count() == 0
+
+
+def _tables(spark, base):
+    reads = (read_ingested_posts, read_quarantine, read_daily_arrivals, current_posts)
+    return [sorted((tuple(r) for r in read(spark, base).collect()), key=repr) for read in reads]
+
+
+def test_tables_do_not_depend_on_the_order_of_batches(spark, feed, tmp_out):
+    # One more made-up file: a later version of a post, between the two copies of a.csv.
+    late = HEADER + "\n2,7/5/2008 1:2:3,11,2008-01-02,7,0,newer,b,c,,,,,,open\n\n"
+    feed = feed.unionByName(_exports(spark, [(4, "d.csv", datetime.datetime(2010, 1, 2, 13), bytearray(late.encode()))]))
+    ingest_exports(spark, feed, f"{tmp_out}/one", merge=True)
+    expected = _tables(spark, f"{tmp_out}/one")
+    assert {r[0]: r[-2] for r in expected[3]} == {1: 2, 2: 4}
+    for k, order in enumerate([(3, 2, 4, 1), (4, 1, 3, 2)]):
+        for batch, export_id in enumerate(order):
+            ingest_batch(spark, feed.filter(F.col("export_id") == export_id), f"{tmp_out}/{k}", batch, merge=True)
+        assert _tables(spark, f"{tmp_out}/{k}") == expected, order
+
+
+def test_a_crash_before_the_commit_leaves_no_trace(spark, feed, tmp_out, monkeypatch):
+    from postlens.plans import export_ingest
+
+    ingest_batch(spark, feed.filter("export_id = 1"), tmp_out, 1, merge=True)
+    before = _tables(spark, tmp_out)
+    real = export_ingest._merged
+    monkeypatch.setattr(export_ingest, "_merged", lambda *a: (_ for _ in ()).throw(RuntimeError("lost")))
+    with pytest.raises(RuntimeError, match="lost"):
+        ingest_batch(spark, feed, tmp_out, 2, merge=True)
+    assert _tables(spark, tmp_out) == before
+    monkeypatch.setattr(export_ingest, "_merged", real)
+    ingest_batch(spark, feed, tmp_out, 2, merge=True)
+    ingest_exports(spark, feed, f"{tmp_out}/one", merge=True)
+    assert _tables(spark, tmp_out) == _tables(spark, f"{tmp_out}/one")
