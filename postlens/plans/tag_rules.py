@@ -32,7 +32,9 @@ def tag_set_counts(posts: DataFrame, least: int) -> DataFrame:
     """tags and posts: every set of tags that at least ``least`` rows hold."""
     whole = post_tag_sets(posts).groupBy("tags").agg(F.count(F.lit(1)).alias("posts")).filter(F.size("tags") > 0)
     used = whole.select(F.explode("tags").alias("tag"), "posts").groupBy("tag").agg(F.sum("posts").alias("n"))
-    frequent = used.filter(F.col("n") >= least).select("tag")
+    # At most five tags per post and ``least`` posts per tag bound their
+    # number: with the default support there are no more than 5,000.
+    frequent = F.broadcast(used.filter(F.col("n") >= least).select("tag"))
     # Each row of ``whole`` keeps its frequent tags, in their order.
     kept = (
         whole.select("tags", "posts", F.explode("tags").alias("tag")).join(frequent, "tag")
