@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.llm.common import ROW, numbered, per_process, stored
+from postlens.llm.word_tokens import WordTokens
 from postlens.sources.tables import read_table
 from postlens.workers import ship_by_value
 
@@ -38,59 +39,8 @@ END_ID = 0
 # Pieces packed together by one task.
 GROUP_PIECES = 100_000
 FAN_IN = 32
-# Words whose ids a worker keeps; others are tokenized again when they recur.
-KEPT_WORDS = 500_000
-# White space other than blank, tab, LF and CR, on which str.split would also split.
-RARE_SPACE = r"[^\S \t\n\r]"
-
-
-class WordIds:
-    """Token ids of texts as little-endian 32-bit bytes, through a cache of
-    words when the tokenizer treats each word by itself."""
-
-    def __init__(self, tokenizer_file: str):
-        import re
-
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        with open(tokenizer_file, encoding="utf-8") as f:
-            self.tokenizer = Tokenizer.from_str(f.read())
-        a, b, both = self._encode(["one", "two", "one two"])
-        self.by_word = a + b == both
-        self.rare_space = re.compile(RARE_SPACE)
-        self.plain_space = re.compile(r"[ \t\n\r]+")
-        self.kept: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def of(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return self._encode(texts)
-        rare, plain = self.rare_space.search, self.plain_space.split
-        words = [t.split() if t.isascii() and t.isprintable() or not rare(t) else plain(t) for t in texts]
-        new = list({w for ws in words for w in ws if w not in self.kept})
-        ids = dict(zip(new, self._encode(new), strict=True))
-        if len(self.kept) < KEPT_WORDS:
-            self.kept.update(ids)
-            ids = self.kept
-        else:
-            ids = _Both(self.kept, ids)
-        return [b"".join(map(ids.__getitem__, ws)) for ws in words]
-
-
-class _Both(dict):
-    """A small dictionary that looks into a large one first."""
-
-    def __init__(self, large: dict, small: dict):
-        super().__init__(small)
-        self.large = large
-
-    def __getitem__(self, key):
-        found = self.large.get(key)
-        return dict.__getitem__(self, key) if found is None else found
+# Documents tokenized in one step.
+STEP_ROWS = 2500
 
 
 def token_pieces(
@@ -104,24 +54,23 @@ def token_pieces(
     Repeated rows give repeated pieces. ``tokenizer_file`` must be readable
     by the workers.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
-    step = 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = per_process(("word ids", tokenizer_file), lambda: WordIds(tokenizer_file))
+        words = per_process(("word tokens", tokenizer_file), lambda: WordTokens(tokenizer_file))
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, STEP_ROWS):
+                part = batch.slice(at, STEP_ROWS)
                 doc, piece, start, length, ids = [], [], [], [], []
-                found = words.of([t or "" for t in part.column(1).to_pylist()])
-                for i, x in zip(part.column(0).to_pylist(), found, strict=True):
-                    x += end
-                    for k, s in enumerate(range(0, len(x), step)):
-                        ids.append(x[s : s + step])
+                found, counts = words.of(part.column(1), end_id)
+                found, begin = found.tobytes(), 0
+                for i, n in zip(part.column(0).to_pylist(), counts.tolist(), strict=True):
+                    for k, s in enumerate(range(0, n, max_tokens)):
+                        ids.append(found[4 * (begin + s) : 4 * (begin + min(s + max_tokens, n))])
                         doc.append(i)
                         piece.append(k)
-                        start.append(s // 4)
+                        start.append(s)
                         length.append(len(ids[-1]) // 4)
+                    begin += n
                 columns = [
                     pa.array(doc, part.schema.types[0]), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                     pa.array(length, pa.int64()), pa.array(ids, pa.binary()),
