@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import try_parse_mdy
@@ -35,7 +35,7 @@ from postlens.operators.aggregates import (
     merge_summaries,
     nan_to_null,
 )
-from postlens.operators.cleaning import fill_null_constant, fill_null_min
+from postlens.operators.cleaning import fill_null_constant
 from postlens.operators.joins import inner_join, left_join, lookup_join
 from postlens.plans.languages import LAST_PER_NAME_CTE, PREPARED_LANGUAGES_CTE, languages_last_per_name, prepare_languages
 from postlens.schema import AUTHOR_MEASURES, FLAGS, MEASURES, NATIVE_PROFILE_NAMES, POSTS_COLUMNS
@@ -71,11 +71,24 @@ def status_profile(posts: DataFrame, languages: DataFrame) -> DataFrame:
 
 def status_profile_min_fill(posts: DataFrame, languages: DataFrame) -> DataFrame:
     """Left join, then each null measure takes its column's minimum over the
-    joined table; a null status stays its own group."""
+    joined table; a null status stays its own group.
+
+    The joined rows are read once: sums, counts and minima per status are
+    enough to add as many minima as values are missing."""
     joined = left_join(posts.select(*_PROFILE_INPUT), _dimension(languages), "Tag1", "Language")
-    joined = joined.withColumns({m: nan_to_null(_c(m)) for m in MEASURES})
-    filled = fill_null_min(joined, MEASURES)
-    return _ordered(group_mean(filled, ["OpenStatus"], MEASURES))
+    parts = [F.count(F.lit(1)).alias("rows")]
+    for i, m in enumerate(MEASURES):
+        v = nan_to_null(_c(m))
+        parts += [F.coalesce(F.sum(v), F.lit(0.0)).alias(f"sum{i}"), F.count(v).alias(f"n{i}"), F.min(v).alias(f"min{i}")]
+    # One row per status is left, so the minimum over all of them is cheap.
+    statuses = joined.groupBy("OpenStatus").agg(*parts)
+    everywhere = Window.partitionBy(F.lit(0))
+    filled = [
+        F.when(F.col(f"n{i}") == F.col("rows"), F.col(f"sum{i}"))
+        .otherwise(F.col(f"sum{i}") + (F.col("rows") - F.col(f"n{i}")) * F.min(f"min{i}").over(everywhere))
+        for i in range(len(MEASURES))
+    ]
+    return _ordered(statuses.select("OpenStatus", *[(c / F.col("rows")).alias(m) for c, m in zip(filled, MEASURES, strict=True)]))
 
 
 def status_profile_matched(posts: DataFrame, languages: DataFrame) -> DataFrame:
