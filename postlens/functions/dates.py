@@ -73,11 +73,6 @@ def parse_any_date(c: Column | str) -> Column:
     return F.coalesce(try_parse_mdy(c), _ymd(c), _ymd_hms(c))
 
 
-def hour_of(ts: Column | str) -> Column:
-    """Hour of day, 0-23."""
-    return F.hour(_as_col(ts))
-
-
 def _seconds_between(later: Column, earlier: Column) -> Column:
     """Exact seconds between zone-less timestamps, in any session time zone."""
     return (later - earlier).cast("interval second").cast("decimal(18,6)")

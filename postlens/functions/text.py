@@ -48,8 +48,3 @@ def canonical(c: Column | str) -> Column:
 def title_terms(c: Column | str) -> Column:
     """Array of lower-cased terms: maximal runs of Unicode letters or digits."""
     return F.transform(F.regexp_extract_all(_as_col(c), F.lit(TERM_PATTERN), 0), lambda t: F.lower(t))
-
-
-def whitespace_words(c: Column | str) -> Column:
-    """Words split on runs of whitespace, with no empty pieces."""
-    return F.filter(F.split(F.trim(_as_col(c)), r"\s+"), lambda w: w != F.lit(""))

@@ -13,25 +13,6 @@ from postlens.functions.text import YES_PATTERN, regex_flag
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*[F.col(f"`{n}`") for n in names])
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or overwrite columns in one projection."""
-    return df.withColumns(dict(exprs))
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose column equals the literal, case-sensitively; null never matches."""
-    return df.filter(F.col(f"`{column}`") == F.lit(value))
-
-
 def fill_null_constant(df: DataFrame) -> DataFrame:
     """Replace nulls with zero in every column: text gets '0', integers 0,
     floating point 0.0 (NaN too). Other types (timestamps, arrays) keep nulls."""
