@@ -54,7 +54,7 @@ def test_small_tables_still_give_every_file(spark, data_dir, tmp_out, rows):
     assert len(files) == 8
     for name in files:
         with open(f"{tmp_out}/p/{name}", encoding="utf-8") as f:
-            assert f.readline().startswith('"PostId"') or f.read(1) == "" and f.readline() == ""
+            assert f.readline().replace('"', "").startswith("PostId,")
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
