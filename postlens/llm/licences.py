@@ -140,7 +140,7 @@ def licences(docs: DataFrame) -> DataFrame:
     met = F.array(*[
         F.struct(F.lit(licence).alias("licence"), F.lit(rule).alias("rule"), F.lit(len(sentences)).alias("sentences"), F.col(f"n{k}").alias("times"))
         for k, (rule, licence, sentences) in enumerate(sorted(RULES, key=lambda r: -len(r[2])))
-    ])
+    ])
     return left.select("doc_id", F.inline(F.filter(met, lambda m: m["times"] > 0)))
 
 

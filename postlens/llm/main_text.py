@@ -77,7 +77,7 @@ OMITTED_ENDS = {
         ("optgroup", "option optgroup", "select"),
     )
     for name in names.split()
-}
+}
 
 
 class Token(NamedTuple):
@@ -186,7 +186,7 @@ def learn_weights(pages: DataFrame, max_pages: int = LABELLED_PAGES) -> dict[str
             "feature": pa.array(names, pa.string()),
             "inside": pa.array([inside[n] for n in names], pa.int64()),
             "outside": pa.array([outside[n] for n in names], pa.int64()),
-        })
+        })
 
     counted = (
         drawn.filter("html is not null").select("html")
@@ -194,7 +194,7 @@ def learn_weights(pages: DataFrame, max_pages: int = LABELLED_PAGES) -> dict[str
         .groupBy("feature").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
         # Names of tags are free text; the frequent ones are enough.
         .orderBy(F.desc(F.col("inside") + F.col("outside")), "feature").limit(500)
-    )
+    )
     weights = {"word": 1.0, "link word": 0.2, "tag other": -1.0}
     for r in counted.collect():
         odds = math.log((r.inside + 1) / (r.outside + 1))

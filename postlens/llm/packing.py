@@ -153,7 +153,7 @@ def _merge_group(capacity: int, fan_in: int):
         return pa.table({
             "sequence_id": number, "into": number[first][which], "shift": offset,
             "fill": fill[which], "travels": travels, "node": table["node"],
-        })
+        })
 
     return merge
 
@@ -200,7 +200,7 @@ def pack_pieces(
             again = step.select(F.col("sequence_id").alias("into"), F.col("into").alias("last"), F.col("shift").alias("more"))
             moved = moved.join(again, "into", "left").select(
                 "sequence_id", F.coalesce("last", "into").alias("into"), (F.col("shift") + F.coalesce("more", F.lit(0))).alias("shift")
-            ).unionByName(step)
+            ).unionByName(step)
         left = merged.filter("travels").select("sequence_id", "fill", "node")
     if moved is None:
         return packed.drop("fill", "travels")

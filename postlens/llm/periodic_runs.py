@@ -187,7 +187,7 @@ def periodic_runs(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: in
                     texts.append(collapsed(words, found).decode())
                 columns = [
                     part.column(0), pa.array(n_words, pa.int64()), pa.array(runs, pa.list_(run)), pa.array(texts, pa.string()),
-                ]
+                ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "runs", "collapsed"])
 
     return docs.select("doc_id", "text").mapInArrow(

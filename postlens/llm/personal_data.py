@@ -39,7 +39,7 @@ DIGIT_WORD = re.compile("|".join(f"({word})" for word in DIGIT_WORDS), re.IGNORE
 # Greek, Cyrillic, Arabic and Indic digits, dashes and spaces, full-width forms.
 FOREIGN = re.compile("[ ­Ͱ-ϿЀ-ӿ٠-٩۰-۹०-९ -―⁠−﹒﹫！-～]")
 # Letters that look like Latin ones.
-LOOKALIKES = dict(zip("аеорсхуіјѕкмтвнАЕОРСХУІЈЅКМТВНοανρικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcxyijskmtbhAEOPCXYIJSKMTBHoavpikABEZHIKMNOPTYX", strict=True))
+LOOKALIKES = dict(zip("аеорсхуіјѕкмтвнАЕОРСХУІЈЅКМТВНοανρικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcxyijskmtbhAEOPCXYIJSKMTBHoavpikABEZHIKMNOPTYX", strict=True))
 INVISIBLE = "­​‌‍⁠"
 
 # Endings that tell "jo at example dot org" from "me at the dot on the map".
@@ -232,7 +232,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return personal_data(read_table(spark, folder, "documents")).withColumn("plain", plain).select(
         "doc_id", *counts, F.sha2(_listed(F.col("plain")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
         (F.size("spans") - F.size("plain")).cast("long").alias("n_disguised"),
-    )
+    )
 
 
 ship_by_value(__name__)

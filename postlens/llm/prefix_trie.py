@@ -54,7 +54,7 @@ def numbered_turns(turns: DataFrame, *kept: str) -> DataFrame:
     rows = turns.select(
         "conv_id", "turn", *[F.col(c).alias(f"__kept_{c}") for c in kept], role.alias("__role"),
         F.substring(text, 1, TIE_CHARS).alias("__begin"), F.xxhash64(text).alias("__digest"),
-    )
+    )
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     rows = rows.select("conv_id", *[F.col(f"__kept_{c}") for c in kept], F.monotonically_increasing_id().alias("__row"))
     rows = stored(rows, "turns").withColumn("__part", F.shiftright("__row", 33))
@@ -124,7 +124,7 @@ def conversation_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> tu
     own = nodes.select(
         "name", "conv_id", "depth", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
         ((F.col("n_convs") - 1) * F.coalesce("n_chars", F.lit(0))).alias("saved_chars"),
-    )
+    )
     totals = _grafted(stored(own, "own-totals"), paths, longest)
     parents = nodes.select(F.col("name").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     nodes = nodes.join(totals, "name").join(parents, "parent", "left").select(

@@ -83,7 +83,7 @@ class ByteNetwork:
         top = np.maximum.reduceat(chunk, starts)
         logit = mean @ w["mean"] + top @ w["max"] + w["out"]
         return dict(data=data, starts=starts, seen=seen, after=after, found=found, block=block, chunk=chunk,
-                    last=last, sizes=sizes, mean=mean, top=top, logit=logit)
+                    last=last, sizes=sizes, mean=mean, top=top, logit=logit)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probability of label 1 for each text."""

@@ -77,7 +77,7 @@ def _encoded(tokenizer_file: str, end_id: int, block_ids: int, unit_bits: int) -
                 pa.ListArray.from_arrays(pa.array([0, len(pieces)], pa.int32()), pieces),
             ],
             ["part", "block", "first", "n_ids", "planes", "documents"],
-        )
+        )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = per_process(("word tokens", tokenizer_file), lambda: WordTokens(tokenizer_file))
@@ -107,7 +107,7 @@ def _encoded(tokenizer_file: str, end_id: int, block_ids: int, unit_bits: int) -
 def write_token_blocks(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID,
     block_ids: int = BLOCK_IDS, unit_bits: int = 8,
-) -> None:
+) -> None:
     """Tokenizes ``docs`` (doc_id, text) and writes their ids to a new table
     of blocks in the folder ``path``.
 
@@ -151,7 +151,7 @@ def _decoded(whole: bool) -> Callable:
                         start.filter(mask), n.filter(mask), at.filter(mask), pa.array(data, pa.binary()),
                     ],
                     ["doc_id", "part", "start", "n_tokens", "at", "ids"],
-                )
+                )
 
     return decode
 

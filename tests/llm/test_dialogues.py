@@ -7,7 +7,7 @@ from postlens.llm.dialogues import rotate_perspectives
 TURNS = [
     (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi é!"), (1, 2, "bob", "Hello."), (1, 2, "bob", "Hello."), (1, 3, "ann", None),
     (2, None, "eve", "late"), (2, 5, None, "who"), (3, 0, "system", "alone"), (None, 0, "ann", "lost"),
-]
+]
 
 
 def test_each_speaker_is_the_assistant_once(spark):

@@ -86,5 +86,5 @@ def test_tables_against_line_search(spark, data_dir):
     expected = {
         (r.doc_id, name, len(re.findall(re.escape(line), r.text or "")))
         for r in spark.read.parquet(f"{folder}/documents.parquet").collect() for name, line in grants.items() if line in (r.text or "")
-    }
+    }
     assert expected and {(r.doc_id, r.licence, r.times) for r in lic.document_licences(spark, folder).collect()} == expected

@@ -94,7 +94,7 @@ def test_tables(spark, data_dir):
     assert hidden[0] == "<email> and <ip>" and hidden[1] is None and hidden[3] == "<email>"
     for r in pd.document_personal_data(spark, f"{data_dir}/sf0.001").join(
         spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"), "doc_id"
-    ).collect():
+    ).collect():
         own = direct(r.text or "")
         listed = ",".join(f"{pd.KINDS[k]}:{a}:{b}" for k, a, b in sorted(own))
         assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
