@@ -50,7 +50,7 @@ def author_history_at_posting(posts: DataFrame) -> DataFrame:
     closed = F.struct(
         F.greatest("created_at", "closed_at").alias("at"), F.lit(0).alias("posts"), F.lit(1).alias("closed"),
         F.lit(None).cast("timestamp_ntz").alias("last"),
-    )
+    )
     moments = (
         own.select("OwnerUserId", F.explode(F.array(written, F.when(F.col("closed_at").isNotNull(), closed))).alias("e"))
         .filter("e IS NOT NULL")

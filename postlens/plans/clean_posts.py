@@ -29,7 +29,7 @@ def clean_posts(posts: DataFrame) -> DataFrame:
         F.when(main != "", main).alias("main_tag"),
         F.array_distinct(F.filter(tags, lambda t: t.isNotNull() & (t != ""))).alias("tags"),
         F.when(status.isin(*KNOWN_STATUSES), status).alias("status"),
-    )
+    )
 
 
 def clean_posts_table(posts: DataFrame, base: str) -> DataFrame:

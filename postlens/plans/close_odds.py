@@ -37,7 +37,7 @@ def close_factors(posts: DataFrame, languages: DataFrame) -> DataFrame:
     narrow = usable.select(
         "Tag1", *AUTHOR_MEASURES, count_words("BodyMarkdown").cast("double").alias("words"),
         (status != "open").cast("double").alias("closed"),
-    )
+    )
     amounts = [F.log1p(F.greatest(F.col(c), F.lit(0.0))) for c in (*AUTHOR_MEASURES, "words")]
     flags = [F.coalesce(F.col(f"`{f}`"), F.lit(0)).cast("double") for f in FLAGS]
     looked_up = posts_language_lookup(narrow, languages)

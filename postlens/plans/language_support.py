@@ -27,7 +27,7 @@ def language_entries(pages: DataFrame) -> DataFrame:
     return rows.select(
         F.lower(F.col("cells")["Language"]).alias("language"), "known_at", "page_id", "row_idx",
         *[regex_flag(F.col("cells")[f]).alias(f) for f in FLAGS],
-    ).filter("language IS NOT NULL")
+    ).filter("language IS NOT NULL")
 
 
 def language_support_at_posting(posts: DataFrame, entries: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def language_support_at_posting(posts: DataFrame, entries: DataFrame) -> DataFra
         listed.unionByName(dated.select("Tag1", "created_at"), allowMissingColumns=True)
         .groupBy("Tag1", "created_at").agg(F.max("entry").alias("entry"))
         .withColumn("day", F.to_date("created_at"))
-    )
+    )
     known = totals_before(moments, ["Tag1"], "day", "created_at", maxima=["entry"])
     known = known.select("Tag1", "created_at", F.col("entry_before").alias("known"))
     return dated.join(known, ["Tag1", "created_at"], "left").select(

@@ -118,7 +118,7 @@ def tag_suggestion_model(posts: DataFrame, min_posts: int = 20, max_classes: int
     words = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=TAG_TEXT_FEATURES),
-    ])
+    ])
     data = words.fit(data).transform(data).select("PostId", "tag_class", "group", "held", "features")
     if n_groups == 1:
         return _evaluate(_suggested(data.filter(~F.col("held")), data.filter("held")), "tag_class")

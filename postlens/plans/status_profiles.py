@@ -146,7 +146,7 @@ def profile_rules_compared(posts: DataFrame, languages: DataFrame) -> DataFrame:
     rules = {
         "zero_fill": status_profile, "min_fill": status_profile_min_fill,
         "matched": status_profile_matched, "lookup": status_profile_lookup,
-    }
+    }
     measures = F.array(*[F.struct(F.lit(m).alias("measure"), _c(m).alias("value")) for m in MEASURES])
     stacked = [
         profile(posts, languages).select("OpenStatus", F.lit(rule).alias("rule"), F.explode(measures).alias("m"))

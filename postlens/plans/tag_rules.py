@@ -39,11 +39,11 @@ def tag_set_counts(posts: DataFrame, least: int) -> DataFrame:
     kept = (
         whole.select("tags", "posts", F.explode("tags").alias("tag")).join(frequent, "tag")
         .groupBy("tags", "posts").agg(F.array_sort(F.collect_list("tag")).alias("kept"))
-    )
+    )
     return (
         kept.select(F.explode(_subsets(F.col("kept"))).alias("tags"), "posts")
         .groupBy("tags").agg(F.sum("posts").alias("posts")).filter(F.col("posts") >= least)
-    )
+    )
 
 
 def tag_association_rules(posts: DataFrame, min_support: str = MIN_SUPPORT, min_confidence: str = MIN_CONFIDENCE) -> DataFrame:
@@ -66,7 +66,7 @@ def tag_association_rules(posts: DataFrame, min_support: str = MIN_SUPPORT, min_
     return rules.join(held, "antecedent").filter(likely).join(singles, "consequent").select(
         "antecedent", "consequent", "posts", (F.col("posts") / F.lit(n)).alias("support"), share.alias("confidence"),
         (share / (F.col("consequent_posts") / F.lit(n))).alias("lift"),
-    )
+    )
 
 
 def tag_association_rules_job(spark: SparkSession, root: str) -> DataFrame:

@@ -84,7 +84,7 @@ def time_to_close_by_tag(posts: DataFrame) -> DataFrame:
     dated = posts.select(
         "Tag1", try_parse_mdy("PostCreationDate").alias("created_at"), try_parse_mdy("PostClosedDate").alias("closed_at"),
         F.col("PostClosedDate").isNull().alias("open"),
-    )
+    )
     last = dated.agg(F.greatest(F.max("created_at"), F.max("closed_at")).alias("last")).first()["last"]
     until = F.when(F.col("open"), F.lit(last).cast("timestamp_ntz")).otherwise(F.col("closed_at"))
     aged = dated.filter("created_at IS NOT NULL").select(

@@ -76,7 +76,7 @@ def narrowest_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, T.DataT
     fits = [
         F.coalesce(F.min(F.when(F.col(f"`{c}`").isNotNull(), try_parse(F.col(f"`{c}`"), kind).isNotNull())), F.lit(False)).alias(f"{k}{i}")
         for i, c in enumerate(columns) for k, kind in (("long", T.LongType()), ("double", T.DoubleType()))
-    ]
+    ]
     found = raw.agg(*fits).first()
     return {
         c: T.LongType() if found[f"long{i}"] else T.DoubleType() if found[f"double{i}"] else T.StringType()

@@ -52,7 +52,7 @@ def read_sessions(spark: SparkSession, base: str) -> DataFrame:
 def stream_author_sessions(
     spark: SparkSession, source_dir: str, base: str, checkpoint: str,
     file_pattern: str = "*.parquet", max_files_per_trigger: int = FILES_PER_TRIGGER, gap_hours: float = SESSION_GAP_HOURS,
-) -> DataFrame:
+) -> DataFrame:
     """Take in all post files present in ``source_dir`` and return the
     sessions as they stand then."""
     posts = read_file_stream(spark, source_dir, POSTS_SCHEMA, file_pattern, max_files_per_trigger)
