@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import sys
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,35 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return new_work_dir(spark, name)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+# Folders written inside each open ``passing_tables`` block, the innermost last.
+_passing: list[list[str]] = []
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables that ``stored`` writes inside this block are removed at its end.
+
+    Only for work whose result is stored with ``keep`` before the block ends:
+    nothing computed later may still read the others.
+    """
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for folder in _passing.pop():
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     What follows is computed from the files, so a lost executor costs only
     its own tasks, and every later reader sees the same rows.
     """
     path = work_dir(df.sparkSession, name)
+    if _passing and not keep:
+        _passing[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -9,26 +9,18 @@ comparing all pairs:
    high thresholds a token stands for all shingles of a set that fall into one
    part of the hash range (``part_tokens``). For lower ones the tokens are
    single shingles: each set is ordered rare shingles first, and its leading
-   part is kept. Where in the order a common one lies also bounds how much the
-   sets can overlap at all.
-3. Representatives are partitioned into groups of similar documents: for each
-   token they are compared with a few leaders, not with each other, and
-   those that link form a group.
-4. The token-group matrix holds which groups have a token in one of their
-   members. A document is compared with another group's members
-   only where the matrix and the overlap bound leave a link possible. A token
-   that occurs in one group alone is settled. For the others, the
-   largest group's members are never paired with each other.
-
-The order of shingles only affects speed: every pair that can reach the
-threshold is verified. A sketch of each set comes first: one bit for each of
-1024 parts of the hash range, telling whether the part holds an odd number of
-the set's shingles. Two sets differ in at least as many shingles as their
-sketches differ in bits, so most pairs go without their full sets being read,
-and never one that links. Sets are matched by 64-bit hashes and
-verified by 32-bit ones, which halves what is shuffled. For a pair of a thousand
-shingles, one that lies within a single shingle of the threshold is then
-misjudged about once in ten thousand times.
+   part is kept.
+3. Representatives are partitioned into groups of similar documents: each
+   joins one leader among those it shares a token with.
+4. Inside a group, documents are compared with the leader alone. What they
+   add to its set and leave out bounds how much any two of them can overlap,
+   so only those that share telling edits are compared (``edits_to_leader``).
+5. The token-group matrix holds which groups have a token in one of their
+   members. A document is compared with another group's members only for a
+   token that both hold, and the largest group of a token never opens the others.
+
+All of this only affects speed: every pair that can reach the threshold is
+verified on whole sets of 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -41,17 +33,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.common import ROW, components, most_frequent, numbered, stored
+from postlens.llm.common import ROW, components, most_frequent, numbered, passing_tables, stored
 from postlens.operators.joins import bounded_broadcast
 from postlens.sources.tables import read_table
 from postlens.workers import ship_by_value
 
 # Shingles known to be frequent, which go last in the order of every set.
 MAX_FREQUENT = 200_000
-# Leaders with which the documents that share a shingle are compared first.
-LEADERS = 4
-# Times this is done; each time, groups compare with leaders of larger ones.
-LEADER_ROUNDS = 3
 MAX_BROADCAST_IDS = 2_000_000
 # From this similarity on, sets are matched by whole parts.
 PARTS_FROM = 88
@@ -182,9 +170,8 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, key (equal for equal sets, null for empty ones),
-    tokens (of which a different set that links must share one), sketch and
-    the whole set as 32-bit shingles."""
+    """doc_id, n_shingles, key (equal for equal sets, null for empty ones)
+    and tokens, of which a different set that links must share one."""
     by_parts = percent >= PARTS_FROM
     frequent = np.empty(0, np.uint64) if by_parts else frequent_shingles(docs, width)
     order = np.argsort(frequent)
@@ -193,7 +180,7 @@ def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, key, tokens, sketch, whole = [], [], [], [], []
+            sizes, key, tokens = [], [], []
             for found in _sets(batch, width):
                 sizes.append(len(found))
                 key.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
@@ -206,57 +193,61 @@ def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
                         rank = np.where(known[at] == found, order[at] + 1, 0)
                     kept = len(found) * (100 - percent) // 100 + 1
                     tokens.append(found[np.argsort(rank, kind="stable")[:kept]].view(np.int64))
-                odd = np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
-                sketch.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                whole.append(np.unique((found >> np.uint64(32)).astype(np.uint32)).view(np.int32))
-            longs = pa.list_(pa.int64())
-            columns = [pa.array(sizes, pa.int64()), pa.array(key, pa.binary()), pa.array(tokens, longs), pa.array(sketch, longs)]
-            columns = [batch.column(0), *columns, pa.array(whole, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "tokens", "sketch", "shingles"])
-
-    columns = f"doc_id {kind}, n_shingles long, key binary, tokens array<long>, sketch array<long>, shingles array<int>"
-    return docs.select("doc_id", "text").mapInArrow(keys, columns)
-
-
-def _can_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets can still overlap enough, when their first common
-    shingle is the one at place ``at`` of each."""
-    both = F.col(f"{a}.n") + F.col(f"{b}.n")
-    most = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
-    return most * (100 + percent) >= percent * both
-
-
-def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of candidate pairs x and y, those (a, b) whose sets reach the threshold.
-
-    Only sets of documents whose sketches leave a link possible are moved:
-    their ids are broadcast up to ``MAX_BROADCAST_IDS``, and joined by a
-    shuffle beyond that."""
-    pairs = near.filter(_can_link("x", "y", percent)).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+            columns = [pa.array(sizes, pa.int64()), pa.array(key, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "key", "tokens"])
+
+    return docs.select("doc_id", "text").mapInArrow(keys, f"doc_id {kind}, n_shingles long, key binary, tokens array<long>")
+
+
+def whole_sets(docs: DataFrame, width: int) -> DataFrame:
+    """id and shingles, the sorted set of 64-bit shingles, once for each doc_id."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([s.view(np.int64) for s in _sets(batch, width)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "shingles"])
+
+    return docs.select("doc_id", "text").mapInArrow(sets, f"id {kind}, shingles array<long>").dropDuplicates(["id"])
+
+
+def edits_to_leader(pairs: DataFrame, percent: int) -> DataFrame:
+    """How each document's set (``own``) differs from its leader's (``led``).
+
+    Returns id, leader, n (size of the set), linked (whether the two link) and
+    edits: the shingles that only one of both has, the document's own first.
+    ``probe`` and ``held`` tell how many leading edits two followers x and y
+    of one leader must be compared by, if x does not link with the leader.
+
+    With r = (100 - percent) / (100 + percent), sets link when they differ in
+    at most r times their summed sizes. Let x have a edits and y have b. They
+    differ in a + b less twice the edits they share, and y has at most b
+    shingles more than the leader. So with s = a - r * (sizes of x and the leader),
+    which is above zero exactly if x and the leader don't link, x and y link
+    only if they share (s + (1 - r) * b) / 2 edits or more. That is at least
+    s / (1 + r), as b is no less than that. Two sets that share k
+    members share one among the first (size - k + 1) of each.
+    """
+    size, leads = F.size("own"), F.size("led")
+    apart = F.size("added") + F.size("removed")
+    beyond = apart * (100 + percent) - (size + leads) * (100 - percent)
+    return pairs.withColumns({"added": F.array_except("own", "led"), "removed": F.array_except("led", "own")}).select(
+        "id", "leader", size.alias("n"), (beyond <= 0).alias("linked"),
+        (apart + 1 - F.greatest(F.lit(1), F.ceil(beyond / 200))).cast("int").alias("probe"),
+        (apart + 1 - F.greatest(F.lit(1), F.ceil(apart * percent / (100 + percent)))).cast("int").alias("held"),
+        F.concat("added", "removed").alias("edits"),
     )
-    sketches = sets.select("doc_id", F.struct(F.col("n_shingles").alias("n"), "sketch"))
-    pairs = pairs.distinct().join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
-    bits = F.zip_with("x.sketch", "y.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
-    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    pairs = stored(pairs.filter(differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = sets.select("doc_id", "shingles").join(bounded_broadcast(wanted, MAX_BROADCAST_IDS), "doc_id", "left_semi")
-    joined = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    shared = joined.select("a", "b", (F.size("x") + F.size("y")).alias("both"), F.size(F.array_intersect("x", "y")).alias("shared"))
-    return stored(shared.filter(F.col("shared") * 100 >= percent * (F.col("both") - F.col("shared"))).select("a", "b"), "found")
-
-
-def _open_tokens(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The token-group matrix's tokens that several groups hold: their rows
-    with the group of each and the token's largest group."""
-    if groups is None:
-        return shared.withColumn("group", F.col("id")).withColumn("largest", F.lit(None).cast(shared.schema["id"].dataType))
-    member = shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    member = member.withColumn("group", F.coalesce("component", "id")).drop("component")
-    matrix = member.groupBy("token", "group").agg(F.count("*").alias("members"))
-    several = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.max(F.struct("members", "group"))["group"].alias("largest"))
-    return stored(member.join(several.filter("groups > 1").drop("groups"), "token"), "opened")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, differ: Column, percent: int) -> DataFrame:
+    """Of the pairs (a, b), those whose sets are similar enough. ``sets`` has id
+    and a struct that ``differ`` compares as x and y; its n is the set's size."""
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    return both.filter(differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b")
+
+
+def _pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -272,30 +263,37 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keyed = stored(shingle_keys(docs, width, percent), "keys")
     same = keyed.filter("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
     same = stored(same, "same")
-    firsts = keyed.select("doc_id", "n_shingles", "tokens").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    firsts = firsts.dropDuplicates(["doc_id"])
-    postings = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"), F.posexplode("tokens").alias("at", "token"))
-    if percent >= PARTS_FROM:  # places in the order only tell something of single shingles
-        postings = postings.withColumn("at", F.lit(0))
+    firsts = keyed.select("doc_id", "tokens").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    postings = firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), F.explode("tokens").alias("token"))
 
-    repeated = postings.groupBy("token").agg(F.count("*").alias("found")).filter("found > 1").select("token")
+    repeated = postings.groupBy("token").agg(F.count("*").alias("found")).filter("found > 1")
     shared = stored(postings.join(repeated, "token"), "shared")
-    sets = keyed.select("doc_id", "n_shingles", "sketch", "shingles")
-
-    row = F.struct("id", "n", "at", "group")
-    links = groups = None
-    for turn in range(LEADER_ROUNDS):
-        opened = _open_tokens(shared, groups)
-        draws = [F.min(F.struct(F.xxhash64("id", F.lit(turn * LEADERS + k)).alias("draw"), row.alias("y"))) for k in range(LEADERS)]
-        leaders = opened.filter("largest is null or group = largest").groupBy("token").agg(F.array(*draws).alias("leaders"))
-        led = opened.join(leaders, "token").select(row.alias("x"), F.explode(F.array_distinct(F.col("leaders.y"))).alias("y"))
-        found = _links(led.filter("x.group != y.group"), sets, percent)
-        links = found if links is None else links.unionByName(found)
-        groups = stored(components(links), "groups")
-    opened = _open_tokens(shared, groups)
-    x, y = opened.filter("group != largest").alias("x"), opened.alias("y")
-    across = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group")) & _can_link("x", "y", percent))
-    classes = stored(components(links.unionByName(_links(across, sets, percent))), "classes")
+    # The least changed of many versions has the most tokens in common with others.
+    common = shared.groupBy("id").agg(F.struct(F.sum("found").alias("common"), "id").alias("rank"))
+    leaders = shared.select("id", "token").join(common, "id").groupBy("token").agg(F.max("rank").alias("rank"))
+    groups = stored(shared.select("id", "token").join(leaders, "token").groupBy("id").agg(F.max("rank")["id"].alias("leader")), "groups")
+    ids = bounded_broadcast(groups.select(F.col("id").alias("doc_id")), MAX_BROADCAST_IDS)
+    sets = stored(whole_sets(docs.join(ids, "doc_id", "left_semi"), width), "sets")
+
+    # Followers of one leader, compared by how they differ from it.
+    led = groups.filter("id != leader").join(sets.withColumnRenamed("shingles", "own"), "id")
+    edits = stored(edits_to_leader(led.join(sets.toDF("leader", "led"), "leader"), percent), "edits")
+    links = edits.filter("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    x = edits.filter("not linked").select("id", "leader", F.explode(F.slice("edits", F.lit(1), F.col("probe"))).alias("edit"))
+    y = edits.select("id", "leader", F.explode(F.slice("edits", F.lit(1), F.col("held"))).alias("edit"))
+    near = x.alias("x").join(y.alias("y"), F.expr("x.leader = y.leader and x.edit = y.edit and x.id != y.id"))
+    apart = lambda name: F.size(f"x.{name}") + F.size(f"y.{name}") - 2 * F.size(F.array_intersect(f"x.{name}", f"y.{name}"))
+    within = _linked(_pairs(near), edits.select("id", F.struct("n", "edits")), apart("edits"), percent)
+
+    # Documents of different groups, where the matrix has a token in both.
+    member = shared.select("id", "token").join(groups, "id")
+    matrix = member.groupBy("token", "leader").agg(F.count("*").alias("members"))
+    several = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.max(F.struct("members", "leader"))["leader"].alias("largest"))
+    opened = stored(member.join(several.filter("groups > 1").drop("groups"), "token"), "opened")
+    met = opened.filter("leader != largest").alias("x").join(opened.alias("y"), F.expr("x.token = y.token and x.leader != y.leader"))
+    across = _linked(_pairs(met), sets.select("id", F.struct(F.size("shingles").alias("n"), "shingles")), apart("shingles"), percent)
+
+    classes = stored(components(links.unionByName(within).unionByName(across)), "classes")
     own = same.join(classes.withColumnRenamed("node", "first"), "first", "left").select("key", F.coalesce("component", "first").alias("component"))
     return keyed.select("doc_id", "n_shingles", "key").join(own, "key", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
@@ -310,14 +308,15 @@ def one_of_each_class(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     and all that have no doc_id.
     """
     rows = numbered(docs, "rows")
-    classes = similar_classes(rows.select(F.col(ROW).alias("doc_id"), "text"), width, percent)
-    members = classes.withColumnRenamed("doc_id", ROW).join(rows.select(ROW, "doc_id"), ROW)
-    wordless = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
-    kept = members.groupBy(
-        F.when(~wordless, F.col("component_id")).alias("class"), F.when(wordless, F.col("doc_id")).alias("named")
-    ).agg(first.alias(ROW))
-    kept = stored(kept.select(ROW), "kept")
+    with passing_tables(docs.sparkSession):
+        classes = similar_classes(rows.select(F.col(ROW).alias("doc_id"), "text"), width, percent)
+        members = classes.withColumnRenamed("doc_id", ROW).join(rows.select(ROW, "doc_id"), ROW)
+        wordless = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
+        kept = members.groupBy(
+            F.when(~wordless, F.col("component_id")).alias("class"), F.when(wordless, F.col("doc_id")).alias("named")
+        ).agg(first.alias(ROW))
+        kept = stored(kept.select(ROW), "kept", keep=True)
     return rows.join(bounded_broadcast(kept, MAX_BROADCAST_IDS), ROW, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

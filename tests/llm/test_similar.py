@@ -53,8 +53,7 @@ def made_up(draw: random.Random) -> list[tuple[int, str | None]]:
 
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_classes_equal_all_pairs(spark, width, percent, monkeypatch):
-    monkeypatch.setattr(similar, "LEADERS", 1)
+def test_classes_equal_all_pairs(spark, width, percent):
     docs = made_up(random.Random(width))
     frame = spark.createDataFrame([(i, t, "n") for i, t in docs], "doc_id long, text string, key string")
     rows = similar.similar_classes(frame, width, percent).collect()
@@ -95,6 +94,28 @@ def test_linked_sets_share_a_token(percent):
     assert linked > 300
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_followers_that_link_share_a_telling_edit(spark, percent):
+    draw = random.Random(percent)
+    leader = sorted(draw.sample(range(10_000), 60))
+    sets = []
+    for i in range(300):  # made-up sets around the leader, some of them built on an earlier one
+        base = draw.choice(sets)[1] if i > 20 and draw.random() < 0.8 else leader
+        kept = [x for x in base if draw.random() > draw.choice([0.0, 0.02, 0.1])]
+        sets.append((i, sorted({*kept, *draw.sample(range(10_000), draw.randint(0, 4))})))
+    frame = spark.createDataFrame([(i, -1, own, leader) for i, own in sets], "id long, leader long, own array<long>, led array<long>")
+    rows = {r.id: r for r in similar.edits_to_leader(frame, percent).collect()}
+    link = lambda a, b: 100 * len({*a} & {*b}) >= percent * len({*a} | {*b})
+    told = 0
+    for i, own in sets:
+        assert rows[i].linked == link(own, leader)
+        for j, other in sets:
+            if i != j and not rows[i].linked and link(own, other):
+                told += 1
+                assert {*rows[i].edits[: rows[i].probe]} & {*rows[j].edits[: rows[j].held]} or own == other
+    assert told > 50
+
+
 def test_words_hash_alike_wherever_they_stand():
     words = [b"A", b"abcdefgh", b"abcdefghi", "é".encode(), b"x" * 64, b"y" * 65, b"\x1c", b"\xc2\xa0"]
     _, alone = zip(*(similar.word_hashes(w) for w in words))
