@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -63,6 +63,24 @@ DISGUISE = re.compile(
     re.IGNORECASE,
 )
 
+# "Buy it at shop.com" names a place, "ask jo at shop.com" an address. With a host
+# written plainly, the word before "at" must look like a mail name or be introduced as one.
+PLAIN_HOST = re.compile(rf"[\w-]+(?:\.[\w-]+)*\.{ENDINGS}\b", re.IGNORECASE)
+MAIL_BEFORE = re.compile(
+    r"(?:\b(?:ask|contact|e-?mail|mail|message|reach|write(?:\s+to)?)(?:\s+is)?:?\s+\w+|\b[a-z]\w*[._+][a-z]\w*|\b[a-z]+[0-9]+)\Z",
+    re.IGNORECASE,
+)
+PRONOUN_BEFORE = re.compile(r"\b(?:her|him|it|me|them|this|us|you)\Z", re.IGNORECASE)
+# Characters before "at" that are looked at.
+NAME_CHARS = 80
+
+
+def _names_a_place(text: str, m: re.Match) -> bool:
+    if m.lastgroup != "at" or m[0].strip().lower() != "at" or not PLAIN_HOST.match(text, m.end()):
+        return False
+    before = text[max(0, m.start() - NAME_CHARS) : m.start()]
+    return bool(PRONOUN_BEFORE.search(before)) or not MAIL_BEFORE.search(before)
+
 
 class Span(NamedTuple):
     kind: int
@@ -131,6 +149,8 @@ class Rewritten:
         # Where each part begins after rewriting, and its source span.
         self.begins, self.sources = [], []
         for m in DISGUISE.finditer(text):
+            if _names_a_place(text, m):
+                continue
             for piece, start, end in ((text[at : m.start()], at, m.start()), (_plain(m), *m.span())):
                 if piece:
                     parts.append(piece)
@@ -159,12 +179,16 @@ def find_spans(text: str) -> list[Span]:
     found = [Span(*x, False) for x in plain_spans(text)]
     if DISGUISE.search(text):
         new = Rewritten(text)
+        starts, ends = ([[s[i] for s in found if s.kind == k] for k in range(len(KINDS))] for i in (1, 2))
+        last = [0] * len(KINDS)
         for kind, start, end in plain_spans(new.text):
             begin, stop = new.source(start, end)
             source = text[begin:stop]
             begin, stop = begin + len(source) - len(source.lstrip()), stop - len(source) + len(source.rstrip())
-            if all(s.kind != kind or stop <= s.start or s.end <= begin for s in found):
+            before = bisect_left(starts[kind], stop)
+            if begin >= last[kind] and (not before or ends[kind][before - 1] <= begin):
                 found.append(Span(kind, begin, stop, True))
+                last[kind] = stop
     return sorted(found)
 
 

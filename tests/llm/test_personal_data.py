@@ -74,11 +74,17 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind, found):
     assert [(pd.KINDS[s.kind], text[s.start : s.end], s.disguised) for s in spans] == [(kind, found, True)]
 
 
+def test_many_addresses_in_one_text():
+    text = "jo.doe at example.com, a@b.cd; " * 50_000
+    spans = pd.find_spans(text)
+    assert len(spans) == 100_000 and sum(s.disguised for s in spans) == 50_000
+
+
 def test_long_runs_of_blanks_are_read_once():
     assert pd.find_spans("jo" + " " * 1_000_000 + "(at) example.com")[0].disguised
 
 
-@pytest.mark.parametrize("text", ["", "Meet me at the dot on the map at noon.", "one two three", "Он живёт в доме 7."])
+@pytest.mark.parametrize("text", ["", "You can buy it at amazon.com today.", "Look at example.com, or mail us at example.com.", "Meet me at the dot on the map at noon.", "one two three", "Он живёт в доме 7."])
 def test_ordinary_text_has_none(text):
     assert pd.find_spans(text) == []
 
