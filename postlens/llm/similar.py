@@ -208,7 +208,7 @@ def whole_sets(docs: DataFrame, width: int) -> DataFrame:
             found = pa.array([s.view(np.int64) for s in _sets(batch, width)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(sets, f"id {kind}, shingles array<long>").dropDuplicates(["id"])
+    return docs.select("doc_id", "text").dropDuplicates(["doc_id"]).mapInArrow(sets, f"id {kind}, shingles array<long>")
 
 
 def edits_to_leader(pairs: DataFrame, percent: int) -> DataFrame:
@@ -239,9 +239,16 @@ def edits_to_leader(pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _of(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``sets`` with these ids, so that no others are moved."""
+    return sets.join(bounded_broadcast(ids, MAX_BROADCAST_IDS), "id", "left_semi")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, differ: Column, percent: int) -> DataFrame:
     """Of the pairs (a, b), those whose sets are similar enough. ``sets`` has id
     and a struct that ``differ`` compares as x and y; its n is the set's size."""
+    pairs = stored(pairs, "pairs")
+    sets = _of(sets, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     return both.filter(differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b")
 
@@ -277,7 +284,8 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     # Followers of one leader, compared by how they differ from it.
     led = groups.filter("id != leader").join(sets.withColumnRenamed("shingles", "own"), "id")
-    edits = stored(edits_to_leader(led.join(sets.toDF("leader", "led"), "leader"), percent), "edits")
+    leading = _of(sets, led.select(F.col("leader").alias("id")).distinct()).toDF("leader", "led")
+    edits = stored(edits_to_leader(led.join(leading, "leader"), percent), "edits")
     links = edits.filter("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     x = edits.filter("not linked").select("id", "leader", F.explode(F.slice("edits", F.lit(1), F.col("probe"))).alias("edit"))
     y = edits.select("id", "leader", F.explode(F.slice("edits", F.lit(1), F.col("held"))).alias("edit"))
