@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.session import new_work_dir
+from postlens.session import new_work_dir, shuffles_removed
 from postlens.workers import ship_by_value
 
 
@@ -59,7 +59,8 @@ def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     if _passing and not keep:
         _passing[-1].append(path)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -11,13 +11,17 @@ comparing all pairs:
    single shingles: each set is ordered rare shingles first, and its leading
    part is kept.
 3. Representatives are partitioned into groups of similar documents: each
-   joins one leader among those it shares a token with.
+   joins one leader among those it shares a token with. Where tokens are single
+   shingles, one that has few of them in common with its leader stays alone,
+   unless they are so widespread that this would take more comparisons.
 4. Inside a group, documents are compared with the leader alone. What they
    add to its set and leave out bounds how much any two of them can overlap,
    so only those that share telling edits are compared (``edits_to_leader``).
 5. The token-group matrix holds which groups have a token in one of their
    members. A document is compared with another group's members only for a
    token that both hold, and the largest group of a token never opens the others.
+   How many leading shingles two documents share bounds their similarity, which
+   settles most of these pairs before any whole set is moved.
 
 All of this only affects speed: every pair that can reach the threshold is
 verified on whole sets of 64-bit hashes.
@@ -43,6 +47,8 @@ MAX_FREQUENT = 200_000
 MAX_BROADCAST_IDS = 2_000_000
 # From this similarity on, sets are matched by whole parts.
 PARTS_FROM = 88
+# A document follows a leader that has one in so many of its leading shingles.
+CLOSE = 4
 # Bytes of text hashed at a time.
 BLOCK_BYTES = 2_000_000
 # Words longer than this are hashed one by one.
@@ -257,6 +263,23 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def leading(size: Column, percent: int) -> Column:
+    """How many shingles of a set are in its leading part."""
+    return F.floor(size * (100 - percent) / 100) + 1
+
+
+def enough_shared(shared: Column, m: Column, n: Column, percent: int) -> Column:
+    """Whether sets of ``m`` and ``n`` shingles whose leading parts have ``shared``
+    ones in common can link.
+
+    Take the set whose leading part ends first in the common order. What it
+    shares with the other one lies in both leading parts or in its own rest. So
+    the overlap is at most ``shared`` and the greater of both rests, and sets
+    link when it reaches percent / (100 + percent) of their summed sizes."""
+    rest = F.greatest(m - leading(m, percent), n - leading(n, percent))
+    return (shared + rest) * (100 + percent) >= (m + n) * percent
+
+
 def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id reachable
     from the document by links of at least ``percent`` similarity.
@@ -270,22 +293,50 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keyed = stored(shingle_keys(docs, width, percent), "keys")
     same = keyed.filter("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
     same = stored(same, "same")
-    firsts = keyed.select("doc_id", "tokens").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    postings = firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), F.explode("tokens").alias("token"))
+    by_parts = percent >= PARTS_FROM
+    firsts = keyed.select("doc_id", "n_shingles", "tokens").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    postings = firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"), F.explode("tokens").alias("token"))
 
     repeated = postings.groupBy("token").agg(F.count("*").alias("found")).filter("found > 1")
     shared = stored(postings.join(repeated, "token"), "shared")
     # The least changed of many versions has the most tokens in common with others.
     common = shared.groupBy("id").agg(F.struct(F.sum("found").alias("common"), "id").alias("rank"))
     leaders = shared.select("id", "token").join(common, "id").groupBy("token").agg(F.max("rank").alias("rank"))
-    groups = stored(shared.select("id", "token").join(leaders, "token").groupBy("id").agg(F.max("rank")["id"].alias("leader")), "groups")
-    ids = bounded_broadcast(groups.select(F.col("id").alias("doc_id")), MAX_BROADCAST_IDS)
+    agreed = shared.select("id", "n", "token", "found").join(leaders, "token").groupBy("id", "n", "rank").agg(F.count("*").alias("agreed"), F.sum("found").alias("others"))
+    if by_parts:
+        groups = agreed.groupBy("id").agg(F.max("rank")["id"].alias("leader"))
+    else:
+        most = agreed.groupBy("id", "n").agg(F.max(F.struct("agreed", "rank", "others")).alias("most"))
+        # A follower gives a row per edit, one that stays alone a row per other holder of its tokens.
+        close = (F.col("most.agreed") * CLOSE >= leading(F.col("n"), percent)) | (F.col("most.others") > F.col("n"))
+        groups = most.select("id", F.when(close, F.col("most.rank.id")).otherwise(F.col("id")).alias("leader"))
+    groups = stored(groups, "groups")
+
+    # Documents of different groups, where the matrix has a token in both.
+    member = shared.select("id", "n", "token").join(groups, "id")
+    matrix = member.groupBy("token", "leader").agg(F.count("*").alias("members"))
+    several = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.max(F.struct("members", "leader"))["leader"].alias("largest"))
+    opened = stored(member.join(several.filter("groups > 1").drop("groups"), "token"), "opened")
+    # Each token that two documents share gives one row.
+    once = "x.token = y.token and x.leader != y.leader and (y.leader = y.largest or x.id < y.id)"
+    met = opened.filter("leader != largest").alias("x").join(opened.alias("y"), F.expr(once))
+    met = met.groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).agg(
+        F.count("*").alias("shared"), F.any_value(F.col("x.n")).alias("m"), F.any_value(F.col("y.n")).alias("n")
+    )
+    sizes_close = F.least("m", "n") * 100 >= F.greatest("m", "n") * percent
+    met = met.filter(sizes_close if by_parts else sizes_close & enough_shared(F.col("shared"), F.col("m"), F.col("n"), percent))
+    met = stored(met.select("a", "b"), "met")
+
+    # Only the sets that are compared.
+    led = groups.filter("id != leader")
+    ids = led.select(F.explode(F.array("id", "leader")).alias("doc_id")).unionByName(met.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    ids = bounded_broadcast(ids.distinct(), MAX_BROADCAST_IDS)
     sets = stored(whole_sets(docs.join(ids, "doc_id", "left_semi"), width), "sets")
 
     # Followers of one leader, compared by how they differ from it.
-    led = groups.filter("id != leader").join(sets.withColumnRenamed("shingles", "own"), "id")
-    leading = _of(sets, led.select(F.col("leader").alias("id")).distinct()).toDF("leader", "led")
-    edits = stored(edits_to_leader(led.join(leading, "leader"), percent), "edits")
+    led = led.join(sets.withColumnRenamed("shingles", "own"), "id")
+    leads = _of(sets, led.select(F.col("leader").alias("id")).distinct()).toDF("leader", "led")
+    edits = stored(edits_to_leader(led.join(leads, "leader"), percent), "edits")
     links = edits.filter("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     x = edits.filter("not linked").select("id", "leader", F.explode(F.slice("edits", F.lit(1), F.col("probe"))).alias("edit"))
     y = edits.select("id", "leader", F.explode(F.slice("edits", F.lit(1), F.col("held"))).alias("edit"))
@@ -293,13 +344,7 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     apart = lambda name: F.size(f"x.{name}") + F.size(f"y.{name}") - 2 * F.size(F.array_intersect(f"x.{name}", f"y.{name}"))
     within = _linked(_pairs(near), edits.select("id", F.struct("n", "edits")), apart("edits"), percent)
 
-    # Documents of different groups, where the matrix has a token in both.
-    member = shared.select("id", "token").join(groups, "id")
-    matrix = member.groupBy("token", "leader").agg(F.count("*").alias("members"))
-    several = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.max(F.struct("members", "leader"))["leader"].alias("largest"))
-    opened = stored(member.join(several.filter("groups > 1").drop("groups"), "token"), "opened")
-    met = opened.filter("leader != largest").alias("x").join(opened.alias("y"), F.expr("x.token = y.token and x.leader != y.leader"))
-    across = _linked(_pairs(met), sets.select("id", F.struct(F.size("shingles").alias("n"), "shingles")), apart("shingles"), percent)
+    across = _linked(met, sets.select("id", F.struct(F.size("shingles").alias("n"), "shingles")), apart("shingles"), percent)
 
     classes = stored(components(links.unionByName(within).unionByName(across)), "classes")
     own = same.join(classes.withColumnRenamed("node", "first"), "first", "left").select("key", F.coalesce("component", "first").alias("component"))

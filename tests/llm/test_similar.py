@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from postlens.llm import similar
-from postlens.llm.common import components
+from postlens.llm.common import components, stored
 
 
 def directly(docs: list[tuple[int, str | None]], width: int, percent: int) -> dict[int, tuple[int, int]]:
@@ -116,6 +116,33 @@ def test_followers_that_link_share_a_telling_edit(spark, percent):
     assert told > 50
 
 
+def test_texts_with_one_phrase_in_common_are_not_compared_in_full(spark, monkeypatch):
+    draw = random.Random(1)
+    word = lambda: f"w{draw.randint(0, 10**9)}"
+    phrases = [" ".join(word() for _ in range(8)) for _ in range(20)]
+    texts = [" ".join([*(word() for _ in range(60)), phrases[i % 20], *(word() for _ in range(60))]) for i in range(200)]  # made-up words
+    compared = {}
+
+    def counted(df, name, keep=False):
+        out = stored(df, name, keep)
+        compared[name] = compared.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(similar, "stored", counted)
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, texts[0] + " end"])], "doc_id long, text string")
+    rows = similar.similar_classes(frame, 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i for i in range(200)} | {200: 0}
+    assert compared["shared"] > 200 and compared["sets"] == 2
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    files = lambda: spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().size()
+    before = files()
+    table = stored(spark.range(1000).repartition(7, "id").distinct(), "ids")
+    assert files() <= before
+    assert table.count() == 1000
+
+
 def test_words_hash_alike_wherever_they_stand():
     words = [b"A", b"abcdefgh", b"abcdefghi", "é".encode(), b"x" * 64, b"y" * 65, b"\x1c", b"\xc2\xa0"]
     _, alone = zip(*(similar.word_hashes(w) for w in words))
