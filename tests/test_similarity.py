@@ -192,3 +192,17 @@ def test_near_duplicates_exact_on_tables(spark, data_dir, folder):
     got = {(r.PostId_a, r.PostId_b): r.similarity for r in near_duplicate_bodies(read_posts(spark, path)).collect()}
     assert all(pair in want and abs(sim - want[pair]) < 1e-9 for pair, sim in got.items())
     assert len(got) >= 0.9 * len(want) and want
+
+
+def test_pairs_of_posts_with_one_or_several_texts(spark):
+    a = " ".join(f"a{i}" for i in range(40))  # made-up words
+    b = a + " end"
+    rows = [(1, a), (2, a), (3, b), (4, a), (4, b), (5, b), (5, "x " * 9), (5, b), (6, None), (7, "too short")]
+    files = lambda: spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().size()
+    before = files()
+    pairs = near_duplicate_bodies(spark.createDataFrame(rows, "PostId long, BodyMarkdown string"))
+    assert files() <= before  # no step leaves its shuffle on disk
+    texts = {1: {a}, 2: {a}, 3: {b}, 4: {a, b}, 5: {b}}
+    expected = {(p, q): 1.0 if texts[p] & texts[q] else 36 / 37 for p in texts for q in texts if p < q}
+    found = [((r.PostId_a, r.PostId_b), r.similarity) for r in pairs.collect()]
+    assert len(found) == len(expected) and dict(found) == pytest.approx(expected)
