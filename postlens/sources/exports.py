@@ -39,12 +39,16 @@ TOKEN_SCHEMA = T.StructType(
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_NUMBER = "bad_number"
 
+# Characters of records that a task holds before it passes them on.
+HELD_CHARS = 4_000_000
+
 
 def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Split each payload into CSV records. Row 0 is the header; every data
     record carries its file's header. Invalid UTF-8 bytes become one U+FFFD
     each. Blank lines outside quotes are no records. Records end with LF or CRLF;
-    a lone CR is content."""
+    a lone CR is content. Files are read line by line and records passed on in
+    small parts, so memory does not grow with the files or their number."""
     import codecs
     import csv
     import io
@@ -60,28 +64,32 @@ def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     # A post's body may be longer than the reader's default limit.
     csv.field_size_limit(2**31 - 1)
 
+    def records(payload: bytes) -> Iterator[list[str]]:
+        lines = io.TextIOWrapper(io.BytesIO(payload), "utf-8", "postlens_per_byte", newline="\n")
+        if not re.search(rb"\r(?!\n)", payload):
+            yield from filter(None, csv.reader(lines))
+            return
+        for record in filter(None, csv.reader(re.sub(r"\r(?!\n)", held_cr, line) for line in lines)):
+            yield [field.replace(held_cr, "\r") for field in record]
+
+    columns = ["export_id", "row_no", "header", "fields"]
+    held, size = [], 0
     for batch in batches:
-        ids, nos, headers, fields = [], [], [], []
         for export_id, payload in zip(batch["export_id"], batch["payload"]):
-            text = bytes(payload).decode("utf-8", errors="postlens_per_byte")
-            text, lone = re.subn(r"\r(?!\n)", held_cr, text)
-            reader = csv.reader(io.StringIO(text, newline=""))
             header = None
-            for i, record in enumerate(filter(None, reader)):
-                if lone:
-                    record = [field.replace(held_cr, "\r") for field in record]
+            for i, record in enumerate(records(bytes(payload))):
                 if header is None:
                     header = record
-                ids.append(export_id)
-                nos.append(i)
-                headers.append(header)
-                fields.append(record)
+                    header_size = sum(map(len, header))
+                held.append((export_id, i, header, record))
+                size += header_size + sum(map(len, record))
+                if size > HELD_CHARS:
+                    yield pd.DataFrame(held, columns=columns)
+                    held, size = [], 0
             if header is None:
-                ids.append(export_id)
-                nos.append(0)
-                headers.append([])
-                fields.append([])
-        yield pd.DataFrame({"export_id": ids, "row_no": nos, "header": headers, "fields": fields})
+                held.append((export_id, 0, [], []))
+    if held:
+        yield pd.DataFrame(held, columns=columns)
 
 
 def tokenize_exports(exports: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from postlens.plans.export_ingest import (
     read_quarantine,
 )
 from postlens.schema import POSTS_COLUMNS
+from postlens.sources import exports
 from postlens.sources.exports import column_type_profile, export_file_validation
 
 HEADER = ",".join(POSTS_COLUMNS)
@@ -177,3 +179,19 @@ def test_a_crash_before_the_commit_leaves_no_trace(spark, feed, tmp_out, monkeyp
     ingest_batch(spark, feed, tmp_out, 2, merge=True)
     ingest_exports(spark, feed, f"{tmp_out}/one", merge=True)
     assert _tables(spark, tmp_out) == _tables(spark, f"{tmp_out}/one")
+
+
+def test_long_files_are_passed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(exports, "HELD_CHARS", 500)
+    rows = [[str(i), "a\r\nb \r c" if i % 7 == 0 else "\u00e9" * 9] for i in range(100)]  # made up
+    text = "PostId,Title\r\n" + "".join(f'{i},"{t}"\r\n' for i, t in rows)
+    batch = pd.DataFrame({"export_id": [1, 2, 3], "payload": [text.encode(), b"", text.encode()]})
+    parts = list(exports._tokenize_batches(iter([batch])))
+    assert len(parts) > 5 and max(map(len, parts)) < 50
+    found = pd.concat(parts)
+    header = ["PostId", "Title"]
+    for export_id in (1, 3):
+        one = found[found["export_id"] == export_id]
+        assert one["fields"].tolist() == [header, *rows] and one["row_no"].tolist() == list(range(101))
+        assert all(h == header for h in one["header"])
+    assert found[found["export_id"] == 2]["fields"].tolist() == [[]]
