@@ -26,13 +26,22 @@ def posts_csv_partitioned(spark: SparkSession, posts: DataFrame, path: str, n: i
     """Write the posts as ``n`` CSV files with headers, then report each
     file's number, in order of their names, and its data-row count."""
     csv_write_partitioned(posts.select(*POSTS_COLUMNS), path, n)
-    back = csv_scan_strings(spark, path)
+    back = _record_starts(spark, path) if posts.filter("PostId IS NULL").isEmpty() else csv_scan_strings(spark, path)
     names = sorted(file.rsplit("/", 1)[-1] for file in back.inputFiles())
     files = spark.createDataFrame(list(enumerate(names)), "file_no int, file_name string")
     rows = back.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
     return files.join(rows, "file_name", "left").select("file_no", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
+def _record_starts(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of every post in CSV files whose fields are all quoted.
+
+    Within a field, a quote is doubled or ends the field. So only a post's id
+    can begin a line with one quote and a number. Unlike whole records, lines
+    can be read in parts of a file, however long it is."""
+    return spark.read.text(path, lineSep="\n").filter(F.col("value").rlike('^"-?[0-9]'))
+
+
 def posts_csv_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     return posts_csv_roundtrip(spark, read_posts(spark, root), new_work_dir(spark, "posts-csv"))
 

@@ -163,9 +163,13 @@ def csv_write(df: DataFrame, path: str, **options: str) -> None:
 
 def csv_write_partitioned(df: DataFrame, path: str, n: int, **options: str) -> None:
     """Write ``df`` as exactly ``n`` CSV files, each with a header, into the
-    new folder ``path``. A table of fewer rows leaves some with a header only."""
+    new folder ``path``. A table of fewer rows leaves some with a header only.
+
+    A scan of at least ``n`` parts is written as it is read, several parts to a
+    file, so no row is shuffled."""
     options = {**WRITE_OPTIONS, **options}
-    df.repartition(n).write.mode("errorifexists").options(**options).csv(path)
+    dealt = df.coalesce(n) if df.rdd.getNumPartitions() >= n else df.repartition(n)
+    dealt.write.mode("errorifexists").options(**options).csv(path)
     # Parts without rows are not written, so the missing files are added.
     for _ in range(n - len(df.sparkSession.read.text(path).inputFiles())):
         df.limit(0).coalesce(1).write.mode("append").options(**options).csv(path)

@@ -4,9 +4,11 @@ to CSV."""
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from compare import normalized
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.plans.csv_exchange import posts_csv_partitioned
@@ -57,6 +59,21 @@ def test_small_tables_still_give_every_file(spark, data_dir, tmp_out, rows):
             assert f.readline().replace('"', "").startswith("PostId,")
 
 
+def test_parts_of_a_table_are_written_as_they_are_read(spark, tmp_out):
+    # Made-up posts whose texts look like the start of a record.
+    texts = ['a\n"7","b"', '\n7,"', '"\n"-8"\r\n9', '""\n""1"",', None, '\n"']
+    for owner in range(6):
+        rows = [tuple([i, None, owner, None, 1.0, 2.0, t, t, *[None] * 6, t]) for i, t in enumerate(texts * (owner + 1), -3)]
+        spark.createDataFrame(rows, POSTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_out}/posts")
+    posts = spark.read.parquet(f"{tmp_out}/posts")
+    counts = posts_csv_partitioned(spark, posts, f"{tmp_out}/p", n=3).collect()
+    back = csv_scan_files(spark, f"{tmp_out}/p").withColumn("file", F.col("_metadata.file_name")).collect()
+    assert sorted(r.rows for r in counts) == sorted(Counter(r.file for r in back).values()) and len(back) == 6 * 21
+    assert len({(r.OwnerUserId, r.file) for r in back}) == 6
+    nameless = spark.createDataFrame([tuple([None] * 14 + ["open"])] * 5, POSTS_SCHEMA)
+    assert sum(r.rows for r in posts_csv_partitioned(spark, nameless, f"{tmp_out}/q", n=2).collect()) == 5
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_profile_from_csv_to_csv(spark, data_dir, tmp_out, folder):
     root = f"{data_dir}/{folder}"
