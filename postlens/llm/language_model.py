@@ -72,20 +72,22 @@ def _padded(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 def _forward(model: Model, codes: np.ndarray, lengths: np.ndarray, keep: bool):
     """Log10 likelihood of each text; with ``keep`` also the scaled state
-    probabilities and the scales. Padding after a text counts as certain."""
-    emit, log = model.emit.T.copy(), np.zeros(codes.shape[1])
-    alpha = np.tile(model.start, (codes.shape[1], 1))
+    probabilities, a row per state, and the scales. Texts come in order of length,
+    so those that reach a place are the last ones: ``ended`` counts the others."""
+    log, ended = np.zeros(codes.shape[1]), np.searchsorted(lengths, np.arange(len(codes)), "right")
+    alpha = np.repeat(model.start[:, None], codes.shape[1] - ended[0], axis=1)
     kept, scales = [], []
     for t, row in enumerate(codes):
-        inside = t < lengths
-        alpha = (alpha if t == 0 else alpha @ model.move) * np.where(inside[:, None], emit[row], 1)
-        scale = alpha.sum(1)
-        alpha = alpha / scale[:, None]
-        log += np.log10(scale)
+        if t:
+            alpha = model.move.T @ alpha[:, ended[t] - ended[t - 1] :]
+        alpha = alpha * model.emit.take(row[ended[t] :], axis=1)
+        scale = alpha.sum(0)
+        alpha /= scale
+        log[ended[t] :] += np.log10(scale)
         if keep:
             kept.append(alpha)
             scales.append(scale)
-    return log, kept, scales
+    return log, kept, scales, ended
 
 
 def likelihood(model: Model, texts: list[np.ndarray]) -> np.ndarray:
@@ -105,22 +107,22 @@ def _expected(model: Model, texts: list[np.ndarray]) -> tuple[Model, float]:
     """Expected counts, and the summed log10 likelihood of the texts."""
     logs = 0.0
     start, move, emit = (np.zeros_like(x) for x in model)
-    table = model.emit.T.copy()
     for _, codes, lengths in _padded(texts):
-        log, alphas, scales = _forward(model, codes, lengths, keep=True)
+        log, alphas, scales, ended = _forward(model, codes, lengths, keep=True)
         logs += float(log.sum())
-        beta = np.ones_like(alphas[0])
+        beta = np.ones((len(start), 0))
         for t in range(len(codes) - 1, -1, -1):
-            inside = (t < lengths)[:, None]
-            gamma = alphas[t] * beta * inside
-            alphas[t], seen = gamma, np.where(inside, table[codes[t]], 1) * beta / scales[t][:, None]
+            # Texts that end here join those that go on.
+            beta = np.concatenate([np.ones((len(start), alphas[t].shape[1] - beta.shape[1])), beta], axis=1)
+            seen = model.emit.take(codes[t, ended[t] :], axis=1) * beta / scales[t]
+            alphas[t] = alphas[t] * beta
             if t:
-                move += model.move * (alphas[t - 1].T @ (seen * inside))
-                beta = seen @ model.move.T
-        start += alphas[0].sum(0)
-        flat, gammas = codes.ravel(), np.concatenate(alphas)
+                move += model.move * (alphas[t - 1][:, ended[t] - ended[t - 1] :] @ seen.T)
+                beta = model.move @ seen
+        start += alphas[0].sum(1)
+        flat, gammas = np.concatenate([row[n:] for row, n in zip(codes, ended, strict=True)]), np.concatenate(alphas, axis=1)
         for k in range(len(emit)):
-            emit[k] += np.bincount(flat, gammas[:, k], emit.shape[1])
+            emit[k] += np.bincount(flat, gammas[k], emit.shape[1])
     return Model(start, move, emit), logs
 
 

@@ -68,3 +68,15 @@ def test_training_goes_on_until_the_likelihood_stops_rising(spark):
 def test_held_out_texts_are_likelier_than_by_word_counts_alone(spark, data_dir):
     rows = lm.document_likelihoods(spark, f"{data_dir}/sf0.01").filter("held_out").collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
+
+
+def test_recursions_stop_where_a_text_ends():
+    texts = [np.arange(n, dtype=np.int16) % 7 for n in (9, 1, 4, 4, 2)]
+    model = lm.first_model(np.full(7, 1 / 7), 3)
+    ((part, codes, lengths),) = lm._padded(texts)
+    logs, kept, *_ = lm._forward(model, codes, lengths, keep=True)
+    assert sum(a.size for a in kept) == 3 * 20
+    assert np.allclose(logs, [lm.likelihood(model, [texts[i]])[0] for i in part])
+    each = [lm.expected_counts(model, [t]) for t in texts]
+    for found, parts in zip(lm.expected_counts(model, texts), zip(*each), strict=True):
+        assert np.allclose(found, sum(parts))
