@@ -47,6 +47,8 @@ MAX_FREQUENT = 200_000
 MAX_BROADCAST_IDS = 2_000_000
 # From this similarity on, sets are matched by whole parts.
 PARTS_FROM = 88
+# From this one on, parts hold so many shingles that frequent ones needn't be left out.
+LARGE_PARTS_FROM = 88
 # A document follows a leader that has one in so many of its leading shingles.
 CLOSE = 4
 # Bytes of text hashed at a time.
@@ -115,7 +117,7 @@ def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(held, width)
 
 
-def part_tokens(found: np.ndarray, percent: int) -> np.ndarray:
+def part_tokens(found: np.ndarray, percent: int, rank: np.ndarray | None = None) -> np.ndarray:
     """Tokens of which two different sets that link share at least one.
 
     Linked sets of at most ``most`` shingles and its 100/percent-fold differ
@@ -124,11 +126,16 @@ def part_tokens(found: np.ndarray, percent: int) -> np.ndarray:
     gives a token. Sets with so many empty parts that these might be all they
     agree on also give their leading shingles. Sizes fall into classes that
     grow by 100/percent; a set gives tokens for its own class and the one below.
+
+    ``rank`` is above zero for shingles that are frequent everywhere. Parts leave
+    them out, so a common phrase alone is no token; what remains of two
+    sets differs in no more shingles than the sets do.
     """
+    rare = found if rank is None else found[rank == 0]
     least = [0, 1]
     while least[-1] <= len(found):
         least.append(100 * least[-1] // percent + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found, dtype=np.uint64)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(rare, dtype=np.uint64)])
     tokens = [np.empty(0, np.uint64)]
     for most in {least[-1] - 1, least[-2] - 1}:
         differ = most * (100 - percent) // percent
@@ -137,15 +144,22 @@ def part_tokens(found: np.ndarray, percent: int) -> np.ndarray:
         spare = 1 + differ // 16
         parts = differ + 1 + spare
         cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
-        edges = np.concatenate([[0], np.searchsorted(found, cuts), [len(found)]])
+        edges = np.concatenate([[0], np.searchsorted(rare, cuts), [len(rare)]])
         filled = np.flatnonzero(edges[1:] > edges[:-1])
         names = _mixed(filled.astype(np.uint64) + np.uint64(most << 32))
         tokens.append(_mixed((sums[edges[filled + 1]] - sums[edges[filled]]) ^ names))
         if parts - len(filled) > spare:
-            tokens.append(_mixed(found[: len(found) * (100 - percent) // 100 + 1] + np.uint64(most)))
+            tokens.append(_mixed(leading_shingles(found, percent, rank) + np.uint64(most)))
     return np.concatenate(tokens)
 
 
+def leading_shingles(found: np.ndarray, percent: int, rank: np.ndarray | None = None) -> np.ndarray:
+    """The first shingles of a set, of which two sets that link share one.
+    Those with a higher ``rank`` come later."""
+    ordered = found if rank is None else found[np.argsort(rank, kind="stable")]
+    return ordered[: len(found) * (100 - percent) // 100 + 1]
+
+
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Shingles found in many documents, the rarest of them first.
 
@@ -179,7 +193,7 @@ def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, key (equal for equal sets, null for empty ones)
     and tokens, of which a different set that links must share one."""
     by_parts = percent >= PARTS_FROM
-    frequent = np.empty(0, np.uint64) if by_parts else frequent_shingles(docs, width)
+    frequent = np.empty(0, np.uint64) if percent >= LARGE_PARTS_FROM else frequent_shingles(docs, width)
     order = np.argsort(frequent)
     known = frequent[order]
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -190,15 +204,11 @@ def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for found in _sets(batch, width):
                 sizes.append(len(found))
                 key.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                if by_parts:
-                    tokens.append(part_tokens(found, percent).view(np.int64))
-                else:
-                    rank = np.zeros(len(found), np.int64)
-                    if len(known) and len(found):
-                        at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                        rank = np.where(known[at] == found, order[at] + 1, 0)
-                    kept = len(found) * (100 - percent) // 100 + 1
-                    tokens.append(found[np.argsort(rank, kind="stable")[:kept]].view(np.int64))
+                rank = None
+                if len(known) and len(found):
+                    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                    rank = np.where(known[at] == found, order[at] + 1, 0)
+                tokens.append((part_tokens if by_parts else leading_shingles)(found, percent, rank).view(np.int64))
             columns = [pa.array(sizes, pa.int64()), pa.array(key, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "key", "tokens"])
 
@@ -220,8 +230,9 @@ def whole_sets(docs: DataFrame, width: int) -> DataFrame:
 def edits_to_leader(pairs: DataFrame, percent: int) -> DataFrame:
     """How each document's set (``own``) differs from its leader's (``led``).
 
-    Returns id, leader, n (size of the set), linked (whether the two link) and
-    edits: the shingles that only one of both has, the document's own first.
+    Returns id, leader, n (size of the set), linked (whether the two link), beyond
+    (by how much they miss a link, see below) and edits: the shingles that only
+    one of both has, the document's own first.
     ``probe`` and ``held`` tell how many leading edits two followers x and y
     of one leader must be compared by, if x does not link with the leader.
 
@@ -232,19 +243,57 @@ def edits_to_leader(pairs: DataFrame, percent: int) -> DataFrame:
     which is above zero exactly if x and the leader don't link, x and y link
     only if they share (s + (1 - r) * b) / 2 edits or more. That is at least
     s / (1 + r), as b is no less than that. Two sets that share k
-    members share one among the first (size - k + 1) of each.
+    members share one among the first (size - k + 1) of each. ``beyond`` is
+    s * (100 + percent), from which ``telling_edits`` finds more for greater b.
     """
     size, leads = F.size("own"), F.size("led")
     apart = F.size("added") + F.size("removed")
     beyond = apart * (100 + percent) - (size + leads) * (100 - percent)
     return pairs.withColumns({"added": F.array_except("own", "led"), "removed": F.array_except("led", "own")}).select(
-        "id", "leader", size.alias("n"), (beyond <= 0).alias("linked"),
+        "id", "leader", size.alias("n"), (beyond <= 0).alias("linked"), beyond.alias("beyond"),
         (apart + 1 - F.greatest(F.lit(1), F.ceil(beyond / 200))).cast("int").alias("probe"),
         (apart + 1 - F.greatest(F.lit(1), F.ceil(apart * percent / (100 + percent)))).cast("int").alias("held"),
         F.concat("added", "removed").alias("edits"),
     )
 
 
+def _bits(number: Column) -> Column:
+    return F.length(F.bin(number.cast("long")))
+
+
+def telling_edits(edits: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The edits by which followers of one leader find each other, if the first of
+    them doesn't link with it: two tables of id, leader, bits and edit, with
+    what ``found_by_edits`` needs.
+
+    The more edits the second one has, the more must be shared and the fewer
+    need to be looked up. So the first gives a list for each length that the second
+    one's number of edits can have in ``bits``. Edits that only leave out a
+    shingle of the leader, which many followers have in common, come last and
+    are mostly spared."""
+    apart = F.size("edits")
+    fewest = F.pow(F.lit(2), F.col("bits") - 1)
+    shared = F.ceil((F.col("beyond") + 2 * percent * fewest) / (2 * (100 + percent)))
+    probe = F.greatest(F.lit(0), F.least("probe", apart + 1 - shared)).cast("int")
+    # No more can be shared than either has.
+    reach = F.sequence(_bits(F.ceil(F.col("beyond") / 200)), _bits(F.ceil(apart * (100 + percent) / percent)))
+    needs = (apart * (100 + percent) - F.col("n") * (100 - percent)).alias("needs")
+    listed = lambda taken: ["id", "leader", "bits", needs, (apart - taken).alias("rest"), F.explode(F.slice("edits", F.lit(1), taken)).alias("edit")]
+    x = edits.filter("not linked").withColumn("bits", F.explode(reach)).select(*listed(probe))
+    return x, edits.withColumn("bits", _bits(apart)).select(*listed(F.col("held")))
+
+
+def found_by_edits(x: DataFrame, y: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of followers that can link, judging by the listed edits they share.
+
+    Those they share beyond the list that ends first are in its rest. Sets link
+    when twice the shared edits, times (100 + percent), reach what both need."""
+    met = x.alias("x").join(y.alias("y"), F.expr("x.leader = y.leader and x.bits = y.bits and x.edit = y.edit and x.id != y.id"))
+    met = met.groupBy("x.id", "y.id", "x.needs", "y.needs", "x.rest", "y.rest").agg(F.count("*").alias("shared")).toDF("x", "y", "m", "n", "p", "q", "shared")
+    can = (F.col("shared") + F.greatest("p", "q")) * (2 * (100 + percent)) >= F.col("m") + F.col("n")
+    return met.filter(can).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def _of(sets: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``sets`` with these ids, so that no others are moved."""
     return sets.join(bounded_broadcast(ids, MAX_BROADCAST_IDS), "id", "left_semi")
@@ -259,10 +308,6 @@ def _linked(pairs: DataFrame, sets: DataFrame, differ: Column, percent: int) ->
     return both.filter(differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b")
 
 
-def _pairs(joined: DataFrame) -> DataFrame:
-    return joined.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-
-
 def leading(size: Column, percent: int) -> Column:
     """How many shingles of a set are in its leading part."""
     return F.floor(size * (100 - percent) / 100) + 1
@@ -338,11 +383,9 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     leads = _of(sets, led.select(F.col("leader").alias("id")).distinct()).toDF("leader", "led")
     edits = stored(edits_to_leader(led.join(leads, "leader"), percent), "edits")
     links = edits.filter("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    x = edits.filter("not linked").select("id", "leader", F.explode(F.slice("edits", F.lit(1), F.col("probe"))).alias("edit"))
-    y = edits.select("id", "leader", F.explode(F.slice("edits", F.lit(1), F.col("held"))).alias("edit"))
-    near = x.alias("x").join(y.alias("y"), F.expr("x.leader = y.leader and x.edit = y.edit and x.id != y.id"))
+    near = found_by_edits(*telling_edits(edits, percent), percent)
     apart = lambda name: F.size(f"x.{name}") + F.size(f"y.{name}") - 2 * F.size(F.array_intersect(f"x.{name}", f"y.{name}"))
-    within = _linked(_pairs(near), edits.select("id", F.struct("n", "edits")), apart("edits"), percent)
+    within = _linked(near, edits.select("id", F.struct("n", "edits")), apart("edits"), percent)
 
     across = _linked(met, sets.select("id", F.struct(F.size("shingles").alias("n"), "shingles")), apart("shingles"), percent)
 

@@ -116,6 +116,25 @@ def test_followers_that_link_share_a_telling_edit(spark, percent):
     assert told > 50
 
 
+@pytest.mark.parametrize(("percent", "most"), [(80, 24), (90, 11)])
+def test_many_versions_of_a_text_are_hardly_compared(spark, percent, most):
+    draw = random.Random(percent)
+    leader = sorted(draw.sample(range(10**6), 150))
+    sets = {}
+    for i in range(400):  # made-up sets, each with other shingles of the leader replaced; a few build on another one
+        base = draw.choice(list(sets.values())) if i % 20 == 19 else leader
+        gone = {*draw.sample(base, draw.randint(1, most if i % 20 != 19 else 3))}
+        sets[i] = sorted({*base} - gone | {*draw.sample(range(10**6), len(gone))})
+    frame = spark.createDataFrame([(i, -1, own, leader) for i, own in sets.items()], "id long, leader long, own array<long>, led array<long>")
+    edits = similar.edits_to_leader(frame, percent).localCheckpoint()
+    alone = {r.id for r in edits.filter("not linked").collect()}
+    found = {tuple(r) for r in similar.found_by_edits(*similar.telling_edits(edits, percent), percent).collect()}
+    link = lambda a, b: 100 * len({*a} & {*b}) >= percent * len({*a} | {*b})
+    links = {(i, j) for i in sets for j in sets if i < j and {i, j} & alone and link(sets[i], sets[j])}
+    assert len(alone) > 50 and links and links <= found
+    assert len(found) < len(links) + 2 * len(sets)
+
+
 def test_texts_with_one_phrase_in_common_are_not_compared_in_full(spark, monkeypatch):
     draw = random.Random(1)
     word = lambda: f"w{draw.randint(0, 10**9)}"
