@@ -5,9 +5,9 @@ a threshold. The join finds every connected class of linked documents without
 comparing all pairs:
 
 1. Documents with equal sets share one representative.
-2. Each set gives tokens such that two sets that link share at least one. For
-   high thresholds a token stands for all shingles of a set that fall into one
-   part of the hash range (``part_tokens``). For lower ones the tokens are
+2. Each set gives tokens such that two sets that link share at least one. From
+   80 % on, a token stands for all shingles of a set that fall into one
+   part of the hash range (``part_tokens``). Below that, the tokens are
    single shingles: each set is ordered rare shingles first, and its leading
    part is kept.
 3. Representatives are partitioned into groups of similar documents: each
@@ -34,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.common import ROW, components, most_frequent, numbered, passing_tables, stored
@@ -46,11 +46,13 @@ from postlens.workers import ship_by_value
 MAX_FREQUENT = 200_000
 MAX_BROADCAST_IDS = 2_000_000
 # From this similarity on, sets are matched by whole parts.
-PARTS_FROM = 88
+PARTS_FROM = 80
 # From this one on, parts hold so many shingles that frequent ones needn't be left out.
 LARGE_PARTS_FROM = 88
 # A document follows a leader that has one in so many of its leading shingles.
 CLOSE = 4
+# One that is surely less similar to its leader than so many per cent stays alone.
+UNLIKE = 40
 # Bytes of text hashed at a time.
 BLOCK_BYTES = 2_000_000
 # Words longer than this are hashed one by one.
@@ -153,6 +155,19 @@ def part_tokens(found: np.ndarray, percent: int, rank: np.ndarray | None = None)
     return np.concatenate(tokens)
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """512 bits: whether each part of the hash range holds an odd number of shingles.
+    Two sets differ in at least as many shingles as these bits do."""
+    return np.packbits(np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=512) & 1).view(np.int64)
+
+
+def _may_link(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) with a column ``can``: false if their parities rule out a link."""
+    both = pairs.join(sketches.toDF("a", "m", "x"), "a").join(sketches.toDF("b", "n", "y"), "b")
+    differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    return both.select("a", "b", (differ * (100 + percent) <= (F.col("m") + F.col("n")) * (100 - percent)).alias("can"))
+
+
 def leading_shingles(found: np.ndarray, percent: int, rank: np.ndarray | None = None) -> np.ndarray:
     """The first shingles of a set, of which two sets that link share one.
     Those with a higher ``rank`` come later."""
@@ -190,8 +205,8 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, key (equal for equal sets, null for empty ones)
-    and tokens, of which a different set that links must share one."""
+    """doc_id, n_shingles, key (equal for equal sets, null for empty ones),
+    tokens, of which a different set that links must share one, and odd, see ``parities``."""
     by_parts = percent >= PARTS_FROM
     frequent = np.empty(0, np.uint64) if percent >= LARGE_PARTS_FROM else frequent_shingles(docs, width)
     order = np.argsort(frequent)
@@ -200,19 +215,20 @@ def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, key, tokens = [], [], []
+            sizes, key, tokens, odd = [], [], [], []
             for found in _sets(batch, width):
                 sizes.append(len(found))
+                odd.append(parities(found))
                 key.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 rank = None
                 if len(known) and len(found):
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                     rank = np.where(known[at] == found, order[at] + 1, 0)
                 tokens.append((part_tokens if by_parts else leading_shingles)(found, percent, rank).view(np.int64))
-            columns = [pa.array(sizes, pa.int64()), pa.array(key, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "key", "tokens"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(key, pa.binary()), pa.array(tokens, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "key", "tokens", "odd"])
 
-    return docs.select("doc_id", "text").mapInArrow(keys, f"doc_id {kind}, n_shingles long, key binary, tokens array<long>")
+    return docs.select("doc_id", "text").mapInArrow(keys, f"doc_id {kind}, n_shingles long, key binary, tokens array<long>, odd array<long>")
 
 
 def whole_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -339,17 +355,22 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     same = keyed.filter("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
     same = stored(same, "same")
     by_parts = percent >= PARTS_FROM
-    firsts = keyed.select("doc_id", "n_shingles", "tokens").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    postings = firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"), F.explode("tokens").alias("token"))
+    firsts = keyed.select("doc_id", "n_shingles", "tokens").join(bounded_broadcast(same.select(F.col("first").alias("doc_id")), MAX_BROADCAST_IDS), "doc_id", "left_semi")
+    if not firsts.groupBy("doc_id").count().filter("count > 1").isEmpty():  # Tokens are only moved if they must be.
+        firsts = firsts.dropDuplicates(["doc_id"])
+    postings = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"), F.explode("tokens").alias("token"))
 
-    repeated = postings.groupBy("token").agg(F.count("*").alias("found")).filter("found > 1")
-    shared = stored(postings.join(repeated, "token"), "shared")
+    # Most tokens occur once. They are moved once, to be counted, and go no further.
+    shared = stored(postings.withColumn("found", F.count("*").over(Window.partitionBy("token"))).filter("found > 1"), "shared")
     # The least changed of many versions has the most tokens in common with others.
     common = shared.groupBy("id").agg(F.struct(F.sum("found").alias("common"), "id").alias("rank"))
     leaders = shared.select("id", "token").join(common, "id").groupBy("token").agg(F.max("rank").alias("rank"))
     agreed = shared.select("id", "n", "token", "found").join(leaders, "token").groupBy("id", "n", "rank").agg(F.count("*").alias("agreed"), F.sum("found").alias("others"))
     if by_parts:
-        groups = agreed.groupBy("id").agg(F.max("rank")["id"].alias("leader"))
+        sketches = _of(keyed.select(F.col("doc_id").alias("id"), "n_shingles", "odd"), shared.select("id").distinct()).dropDuplicates(["id"])
+        sketches = stored(sketches, "sketches")
+        groups = _may_link(agreed.groupBy(F.col("id").alias("a")).agg(F.max("rank")["id"].alias("b")), sketches, UNLIKE)
+        groups = groups.select(F.col("a").alias("id"), F.when(F.col("can"), F.col("b")).otherwise(F.col("a")).alias("leader"))
     else:
         most = agreed.groupBy("id", "n").agg(F.max(F.struct("agreed", "rank", "others")).alias("most"))
         # A follower gives a row per edit, one that stays alone a row per other holder of its tokens.
@@ -370,7 +391,8 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     sizes_close = F.least("m", "n") * 100 >= F.greatest("m", "n") * percent
     met = met.filter(sizes_close if by_parts else sizes_close & enough_shared(F.col("shared"), F.col("m"), F.col("n"), percent))
-    met = stored(met.select("a", "b"), "met")
+    met = met.select("a", "b")
+    met = stored(_may_link(met, sketches, percent).filter("can").drop("can") if by_parts else met, "met")
 
     # Only the sets that are compared.
     led = groups.filter("id != leader")

@@ -52,7 +52,7 @@ def made_up(draw: random.Random) -> list[tuple[int, str | None]]:
     return [(7 * i + 3, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (5, 70)])
 def test_classes_equal_all_pairs(spark, width, percent):
     docs = made_up(random.Random(width))
     frame = spark.createDataFrame([(i, t, "n") for i, t in docs], "doc_id long, text string, key string")
@@ -79,10 +79,11 @@ def test_components_of_a_chain_and_no_rows(spark):
     assert similar.similar_classes(empty).count() == 0
 
 
-@pytest.mark.parametrize("percent", [88, 90, 95])
-def test_linked_sets_share_a_token(percent):
+@pytest.mark.parametrize(("percent", "frequent"), [(88, 0), (90, 0), (95, 0), (80, 0), (80, 0.4), (80, 0.9)])
+def test_linked_sets_share_a_token(percent, frequent):
     draw = np.random.default_rng(percent)
     linked = 0
+    rank = lambda found: (found % np.uint64(1000) < np.uint64(1000 * frequent)) * (found % np.uint64(1000) + np.uint64(1)).astype(np.int64)
     for _ in range(3000):
         one = np.unique(draw.integers(0, 2**64, draw.integers(2, 150), dtype=np.uint64))
         kept = one[draw.random(len(one)) > draw.random() / 8]
@@ -90,7 +91,7 @@ def test_linked_sets_share_a_token(percent):
         both, either = len(np.intersect1d(one, two)), len(np.union1d(one, two))
         if both < either and 100 * both >= percent * either:
             linked += 1
-            assert len(np.intersect1d(similar.part_tokens(one, percent), similar.part_tokens(two, percent)))
+            assert len(np.intersect1d(similar.part_tokens(one, percent, rank(one)), similar.part_tokens(two, percent, rank(two))))
     assert linked > 300
 
 
@@ -135,7 +136,8 @@ def test_many_versions_of_a_text_are_hardly_compared(spark, percent, most):
     assert len(found) < len(links) + 2 * len(sets)
 
 
-def test_texts_with_one_phrase_in_common_are_not_compared_in_full(spark, monkeypatch):
+@pytest.mark.parametrize("percent", [70, 80])
+def test_texts_with_one_phrase_in_common_are_not_compared_in_full(spark, monkeypatch, percent):
     draw = random.Random(1)
     word = lambda: f"w{draw.randint(0, 10**9)}"
     phrases = [" ".join(word() for _ in range(8)) for _ in range(20)]
@@ -149,9 +151,10 @@ def test_texts_with_one_phrase_in_common_are_not_compared_in_full(spark, monkeyp
 
     monkeypatch.setattr(similar, "stored", counted)
     frame = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, texts[0] + " end"])], "doc_id long, text string")
-    rows = similar.similar_classes(frame, 5, 80).collect()
+    rows = similar.similar_classes(frame, 5, percent).collect()
     assert {r.doc_id: r.component_id for r in rows} == {i: i for i in range(200)} | {200: 0}
-    assert compared["shared"] > 200 and compared["sets"] == 2
+    # From 80 % on, a phrase in common gives no token in common: two texts share theirs.
+    assert (compared["shared"] > 200) == (percent == 70) and compared["sets"] == 2
 
 
 def test_stored_tables_leave_no_shuffle_files(spark):
