@@ -3,7 +3,8 @@
 Each stage takes what the one before it kept, decides about every document
 and hands on a table with the columns of ``documents``; the last one gives
 packed sequences. ``run`` stores each stage's result in the shared
-folder, so a lost executor never repeats more than one stage.
+folder, so a lost executor never repeats more than one stage. Stages that
+compare rows expect such a stored table, whose rows they know by their place in it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import decontaminate, packing, personal_data, quality, similar
-from postlens.llm.common import stored
+from postlens.llm.common import ROW, numbered_in_files, stored
 from postlens.sources.tables import read_table
 
 # Below this probability of being good text, a document goes.
@@ -27,12 +28,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each class that shares 80 % of its five-word shingles."""
-    return similar.one_of_each_class(docs, width=5, percent=80)
+    return similar.one_of_each_class(numbered_in_files(docs), width=5, percent=80).drop(ROW)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return decontaminate.without_contaminated(docs, read_table(spark, folder, "benchmark"))
+    return decontaminate.without_contaminated(numbered_in_files(docs), read_table(spark, folder, "benchmark")).drop(ROW)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -64,9 +64,22 @@ def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered_in_files(table: DataFrame) -> DataFrame:
+    """A table just as it was read from files, with a column ``ROW`` that tells
+    its rows apart: by their file and their place in it, so nothing is copied."""
+    path = F.col("_metadata.file_path")
+    files = sorted(r[0] for r in table.select(path).distinct().collect())
+    numbers = table.sparkSession.createDataFrame(list(enumerate(files)), "__number long, __file string")
+    placed = table.select("*", path.alias("__file"), F.col("_metadata.row_index").alias("__place"))
+    row = F.shiftleft("__number", 40) + F.col("__place")
+    return placed.join(F.broadcast(numbers), "__file").select(*[F.col(f"`{c}`") for c in table.columns], row.alias(ROW))
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df``, stored, with a column ``ROW`` that tells its rows apart,
-    whatever ids they have."""
+    """``df`` with a column ``ROW`` that tells its rows apart, whatever ids
+    they have. It is stored for this, unless it has that column already."""
+    if ROW in df.columns:
+        return df
     return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name)
 
 

@@ -26,7 +26,7 @@ from postlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-# MinHash rows shipped whole to every task; more of them are joined by shuffle.
+# MinHash rows or ids shipped whole to every task; more of them are joined by shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -83,7 +83,8 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAIN
     item_shingles = as_text(items, "item_id")
     sizes = item_shingles.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
     wanted = candidates.join(item_shingles, "item_id")
-    held = as_text(docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id")
+    suspects = bounded_broadcast(candidates.select("doc_id").distinct(), MAX_BROADCAST_ROWS)
+    held = as_text(docs.join(suspects, "doc_id", "left_semi"), "doc_id")
     return (
         held.join(wanted, ["doc_id", "shingle"])
         .groupBy("doc_id", "item_id")
@@ -100,8 +101,8 @@ def without_contaminated(docs: DataFrame, items: DataFrame, containment: float =
     by its own text, also if it has no doc_id or shares one."""
     rows = numbered(docs, "rows")
     found = contaminated(rows.select(F.col(ROW).alias("doc_id"), "text"), items, containment)
-    found = found.select(F.col("doc_id").alias(ROW)).distinct()
-    return rows.join(found, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = stored(found.select(F.col("doc_id").alias(ROW)).distinct(), "contaminated")
+    return rows.join(bounded_broadcast(found, MAX_BROADCAST_ROWS), ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

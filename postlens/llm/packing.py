@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from postlens.llm.common import ROW, numbered, per_process, stored
 from postlens.llm.word_tokens import WordTokens
+from postlens.operators.joins import bounded_broadcast
 from postlens.sources.tables import read_table
 from postlens.workers import ship_by_value
 
@@ -39,6 +40,8 @@ END_ID = 0
 # Pieces packed together by one task.
 GROUP_PIECES = 100_000
 FAN_IN = 32
+# Places of pieces shipped whole to every task; more of them are joined by shuffle.
+MAX_BROADCAST_PLACES = 2_000_000
 # Documents tokenized in one step.
 STEP_ROWS = 2500
 
@@ -216,8 +219,8 @@ def packed_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> Data
     numbers and lengths are packed, so no task holds a group's ids."""
     rows = numbered(pieces.drop("sequence_id", "offset"), "token-pieces")
     bare = rows.select(F.col(ROW).alias("doc_id"), F.lit(0).alias("piece"), "length")
-    places = pack_pieces(bare, capacity).select(F.col("doc_id").alias(ROW), "sequence_id", "offset")
-    return rows.join(places, ROW).drop(ROW)
+    places = stored(pack_pieces(bare, capacity).select(F.col("doc_id").alias(ROW), "sequence_id", "offset"), "places")
+    return rows.join(bounded_broadcast(places, MAX_BROADCAST_PLACES), ROW).drop(ROW)
 
 
 def default_tokenizer() -> str:

@@ -248,7 +248,7 @@ def edits_to_leader(pairs: DataFrame, percent: int) -> DataFrame:
 
     Returns id, leader, n (size of the set), linked (whether the two link), beyond
     (by how much they miss a link, see below) and edits: the shingles that only
-    one of both has, the document's own first.
+    one of both has, the document's own (``n_added``) first.
     ``probe`` and ``held`` tell how many leading edits two followers x and y
     of one leader must be compared by, if x does not link with the leader.
 
@@ -269,7 +269,7 @@ def edits_to_leader(pairs: DataFrame, percent: int) -> DataFrame:
         "id", "leader", size.alias("n"), (beyond <= 0).alias("linked"), beyond.alias("beyond"),
         (apart + 1 - F.greatest(F.lit(1), F.ceil(beyond / 200))).cast("int").alias("probe"),
         (apart + 1 - F.greatest(F.lit(1), F.ceil(apart * percent / (100 + percent)))).cast("int").alias("held"),
-        F.concat("added", "removed").alias("edits"),
+        F.size("added").alias("n_added"), F.concat("added", "removed").alias("edits"),
     )
 
 
@@ -279,33 +279,52 @@ def _bits(number: Column) -> Column:
 
 def telling_edits(edits: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """The edits by which followers of one leader find each other, if the first of
-    them doesn't link with it: two tables of id, leader, bits and edit, with
+    them doesn't link with it: two tables of id, leader, bits, missed and edit, with
     what ``found_by_edits`` needs.
 
     The more edits the second one has, the more must be shared and the fewer
     need to be looked up. So the first gives a list for each length that the second
-    one's number of edits can have in ``bits``. Edits that only leave out a
-    shingle of the leader, which many followers have in common, come last and
-    are mostly spared."""
-    apart = F.size("edits")
-    fewest = F.pow(F.lit(2), F.col("bits") - 1)
-    shared = F.ceil((F.col("beyond") + 2 * percent * fewest) / (2 * (100 + percent)))
-    probe = F.greatest(F.lit(0), F.least("probe", apart + 1 - shared)).cast("int")
+    one's number of edits can have in ``bits``.
+
+    Many followers leave out the same shingles of the leader, so these edits come
+    last. They alone tell of a pair only if all that it shares is among them, which
+    takes more of them the further the first one is from a link with the leader. The second
+    gives a list of them for each length of that distance, ``missed`` (0: an edit that adds).
+    Lists that no other follower looks up are left out."""
+    several = edits.groupBy("leader").agg(F.count("*").alias("followers"), F.bool_and("linked").alias("all"))
+    several = several.filter("followers > 1 and not all").select("leader")
+    edits = edits.join(bounded_broadcast(several, MAX_BROADCAST_IDS), "leader", "left_semi")
+    apart, removed = F.size("edits"), F.size("edits") - F.col("n_added")
+    shared = lambda beyond, other: F.ceil((beyond + 2 * percent * other) / (2 * (100 + percent)))
+    least = lambda bits: F.pow(F.lit(2), F.col(bits) - 1)
+    needs = (apart * (100 + percent) - F.col("n") * (100 - percent)).alias("needs")
+    listed = lambda first, taken: ["id", "leader", "bits", "missed", needs, (apart - taken).alias("rest"), F.slice("edits", first + 1, F.greatest(F.lit(0), taken - first)).alias("edit")]
+    key = ["leader", "bits", "missed"]
+    met = lambda lists, others: lists.join(bounded_broadcast(others.filter("size(edit) > 0").select(key).distinct(), MAX_BROADCAST_IDS), key, "left_semi")
+    each = lambda lists: lists.select("id", *key, "needs", "rest", F.explode("edit").alias("edit"))
+
     # No more can be shared than either has.
     reach = F.sequence(_bits(F.ceil(F.col("beyond") / 200)), _bits(F.ceil(apart * (100 + percent) / percent)))
-    needs = (apart * (100 + percent) - F.col("n") * (100 - percent)).alias("needs")
-    listed = lambda taken: ["id", "leader", "bits", needs, (apart - taken).alias("rest"), F.explode(F.slice("edits", F.lit(1), taken)).alias("edit")]
-    x = edits.filter("not linked").withColumn("bits", F.explode(reach)).select(*listed(probe))
-    return x, edits.withColumn("bits", _bits(apart)).select(*listed(F.col("held")))
+    probe = F.greatest(F.lit(0), F.least("probe", apart + 1 - shared(F.col("beyond"), least("bits")))).cast("int")
+    x = edits.filter("not linked").withColumn("bits", F.explode(reach))
+    x = x.withColumn("missed", F.explode(F.array(F.lit(0), _bits(F.col("beyond")))))
+    x = x.select(*listed(F.when(F.col("missed") == 0, 0).otherwise(F.col("n_added")), F.when(F.col("missed") == 0, F.least(probe, "n_added")).otherwise(probe)))
+
+    room = 2 * (100 + percent) * removed - 2 * percent * apart
+    y = edits.withColumn("bits", _bits(apart)).withColumn("missed", F.explode(F.sequence(F.lit(0), _bits(F.greatest(F.lit(0), room)))))
+    held = (apart + 1 - shared(least("missed"), apart)).cast("int")
+    y = y.select(*listed(F.when(F.col("missed") == 0, 0).otherwise(F.col("n_added")), F.when(F.col("missed") == 0, F.least("held", "n_added")).otherwise(held)))
+    y = met(y, x)
+    return each(met(x, y)), each(y)
 
 
 def found_by_edits(x: DataFrame, y: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of followers that can link, judging by the listed edits they share.
 
-    Those they share beyond the list that ends first are in its rest. Sets link
+    Those they share beyond the lists that end first are in their rest. Sets link
     when twice the shared edits, times (100 + percent), reach what both need."""
-    met = x.alias("x").join(y.alias("y"), F.expr("x.leader = y.leader and x.bits = y.bits and x.edit = y.edit and x.id != y.id"))
-    met = met.groupBy("x.id", "y.id", "x.needs", "y.needs", "x.rest", "y.rest").agg(F.count("*").alias("shared")).toDF("x", "y", "m", "n", "p", "q", "shared")
+    met = x.alias("x").join(y.alias("y"), F.expr("x.leader = y.leader and x.bits = y.bits and x.missed = y.missed and x.edit = y.edit and x.id != y.id"))
+    met = met.groupBy("x.id", "y.id", "x.needs", "y.needs").agg(F.min("x.rest"), F.min("y.rest"), F.count("*")).toDF("x", "y", "m", "n", "p", "q", "shared")
     can = (F.col("shared") + F.greatest("p", "q")) * (2 * (100 + percent)) >= F.col("m") + F.col("n")
     return met.filter(can).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 

@@ -8,7 +8,8 @@ import re
 import numpy as np
 import pytest
 
-from postlens.llm import similar
+import corpus_pipeline
+from postlens.llm import common, similar
 from postlens.llm.common import components, stored
 
 
@@ -136,6 +137,39 @@ def test_many_versions_of_a_text_are_hardly_compared(spark, percent, most):
     assert len(found) < len(links) + 2 * len(sets)
 
 
+def test_versions_that_leave_out_the_same_words_rarely_meet(spark):
+    draw = random.Random(3)
+    leader = sorted(draw.sample(range(10**6), 150))
+    sets = []
+    for _ in range(500):  # made-up sets: from one to five runs of the leader's shingles replaced, as a changed word does
+        gone = {leader[k] for at in draw.sample(range(30), draw.randint(1, 5)) for k in range(5 * at, 5 * at + 5)}
+        sets.append(sorted({*leader} - gone | {*draw.sample(range(10**6), len(gone))}))
+    frame = spark.createDataFrame([(i, -1, own, leader) for i, own in enumerate(sets)], "id long, leader long, own array<long>, led array<long>")
+    x, y = similar.telling_edits(similar.edits_to_leader(frame, 80).localCheckpoint(), 80)
+    assert x.select("id").distinct().count() > 50
+    keys = [c for c in x.columns if c in y.columns and c not in ("id", "needs", "rest")]
+    assert x.select("id", *keys).join(y.select(*keys), keys).count() < 10 * len(sets)
+
+
+def test_stages_tell_stored_rows_apart_without_copying_them(spark, monkeypatch):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")  # made-up words
+    rows = [(None, a), (None, b), (None, b), (7, c), (5, c), (7, a + " " + b), (None, None), (None, None)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "docs")
+    places = [r[common.ROW] for r in common.numbered_in_files(docs).collect()]
+    assert len(docs.inputFiles()) > 1 and len({*places}) == len(rows)
+
+    copied = []
+    monkeypatch.setattr(common, "stored", lambda df, name, keep=False: copied.append(name) or stored(df, name, keep))
+    items = spark.createDataFrame([(1, b)], "item_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: items)
+    kept = stored(corpus_pipeline.drop_near_duplicates(spark, docs, ""), "kept")
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [(None, a), (None, b), (5, c), (7, a + " " + b), (None, None), (None, None)]))
+    clean = corpus_pipeline.drop_contaminated(spark, kept, "")
+    assert clean.columns == docs.columns
+    assert sorted(map(repr, map(tuple, clean.collect()))) == sorted(map(repr, [(None, a), (5, c), (None, None), (None, None)]))
+    assert "rows" not in copied
+
+
 @pytest.mark.parametrize("percent", [70, 80])
 def test_texts_with_one_phrase_in_common_are_not_compared_in_full(spark, monkeypatch, percent):
     draw = random.Random(1)
