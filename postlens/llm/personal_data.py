op8_deobfuscated_pii: look for disguised identifiers only where one can begin

Symptom: Finding e-mail addresses, IP, card and phone numbers took 720 CPU seconds per GB of text, nearly all of it in Python.
Evidence: One case-insensitive expression with five alternatives was tried at every character (about 700 of 720 seconds), and each Cyrillic or Greek letter was matched and mapped on its own.
Fix: A cheap expression finds the places where a disguise may begin and the full one is tried only there; runs of foreign characters are translated at once. What is found stays the same.
Effect: at 0.6 GB of input CPU 618 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5165 -> 1196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 116 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 293 -> 149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,6 +14,7 @@ import re
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,8 +28,9 @@ KINDS = ("email", "ip", "card", "phone")
 
 MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-# A match can only start where a run of digits does.
-IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+# A match can only start where a run of digits does. The digit comes before
+# that check, so the search steps over all other characters at once.
+IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -37,11 +39,26 @@ DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 DIGIT_WORD = re.compile("|".join(f"({word})" for word in DIGIT_WORDS), re.IGNORECASE)
 # Greek, Cyrillic, Arabic and Indic digits, dashes and spaces, full-width forms.
-FOREIGN = re.compile("[ ­Ͱ-ϿЀ-ӿ٠-٩۰-۹०-९ -―⁠−﹒﹫！-～]")
+FOREIGN = re.compile("[ ­Ͱ-ϿЀ-ӿ٠-٩۰-۹०-९ -―⁠−﹒﹫！-～]+")
 # Letters that look like Latin ones.
 LOOKALIKES = dict(zip("аеорсхуіјѕкмтвнАЕОРСХУІЈЅКМТВНοανρικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcxyijskmtbhAEOPCXYIJSKMTBHoavpikABEZHIKMNOPTYX", strict=True))
 INVISIBLE = "­​‌‍⁠"
 
+
+def _plain_char(char: str) -> str:
+    if char in LOOKALIKES:
+        return LOOKALIKES[char]
+    if char.isdecimal():
+        return str(unicodedata.decimal(char))
+    if unicodedata.category(char) == "Pd" or char == "−":
+        return "-"
+    same = unicodedata.normalize("NFKC", char)
+    return same if len(same) == 1 else char
+
+
+# Foreign characters and the plain one that each stands for.
+PLAIN_CHARS = {ord(c): c if c in INVISIBLE else _plain_char(c) for c in "".join(FOREIGN.findall("".join(map(chr, range(0x10000)))))}
+
 # Endings that tell "jo at example dot org" from "me at the dot on the map".
 ENDINGS = "(?:com|org|net|edu|gov|info|biz|io|co|uk|eu|de|fr)"
 _DOT = r"(?:\s+dot\s+|\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\.)"
@@ -50,7 +67,8 @@ _DOT = r"(?:\s+dot\s+|\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\.)"
 # one, so a long run of blanks is read once.
 _OPEN = r"(?:(?<!\s)\s+)?[(\[{<]"
 
-# What the transducers rewrite, tried in this order at each position.
+# What the transducers rewrite besides single characters, tried in this order at
+# each position.
 DISGUISE = re.compile(
     rf"(?P<at>{_OPEN}"
     r"\s*(?:at|@)\s*[)\]}>]\s*|&#64;|&commat;"
@@ -59,7 +77,16 @@ DISGUISE = re.compile(
     r"\s*(?:dot|\.)\s*[)\]}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<plus>\bplus\s+(?=[0-9]|{_WORD}\b))"
     rf"|(?P<digit>\b{_WORD}\b(?:[\s,]+(?={_WORD}\b))?)"
-    f"|(?P<foreign>{FOREIGN.pattern})",
+    f"|(?P<invisible>[{INVISIBLE}])",
+    re.IGNORECASE,
+)
+# A disguise begins with a character outside words or right after one. This finds
+# those where one may begin, far faster than trying DISGUISE at every character.
+# Single letters are looked at first, as they rule most places out.
+MAY_BEGIN = re.compile(
+    rf"\W(?:(?=[efnopstz])(?=(?:plus|{_WORD})\b)"
+    rf"|(?<=[&(\[{{<{INVISIBLE}])"
+    r"|(?=[\s(\[{<ad])(?<!\s\s)(?=\s*(?:[(\[{<]|(?:at|dot)\s)))",
     re.IGNORECASE,
 )
 
@@ -122,23 +149,19 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def disguises(text: str) -> Iterator[re.Match]:
+    """The matches of DISGUISE, leftmost first and without overlap."""
+    end = 0
+    for begin in chain((0,), chain.from_iterable(m.span() for m in MAY_BEGIN.finditer(text))):
+        if begin >= end and (m := DISGUISE.match(text, begin)):
+            yield m
+            end = m.end()
+
+
 def _plain(m: re.Match) -> str:
-    kind = m.lastgroup
-    if kind == "digit":
+    if m.lastgroup == "digit":
         return str(DIGIT_WORD.match(m[0]).lastindex - 1)
-    if kind != "foreign":
-        return {"at": "@", "dot": ".", "plus": "+"}[kind]
-    char = m[0]
-    if char in INVISIBLE:
-        return ""
-    if char in LOOKALIKES:
-        return LOOKALIKES[char]
-    if char.isdecimal():
-        return str(unicodedata.decimal(char))
-    if unicodedata.category(char) == "Pd" or char == "−":
-        return "-"
-    same = unicodedata.normalize("NFKC", char)
-    return same if len(same) == 1 else char
+    return {"at": "@", "dot": ".", "plus": "+", "invisible": ""}[m.lastgroup]
 
 
 class Rewritten:
@@ -146,19 +169,20 @@ class Rewritten:
 
     def __init__(self, text: str):
         parts, at, length = [], 0, 0
+        plain = FOREIGN.sub(lambda m: m[0].translate(PLAIN_CHARS), text)
         # Where each part begins after rewriting, and its source span.
         self.begins, self.sources = [], []
-        for m in DISGUISE.finditer(text):
+        for m in disguises(text):
             if _names_a_place(text, m):
                 continue
-            for piece, start, end in ((text[at : m.start()], at, m.start()), (_plain(m), *m.span())):
+            for piece, start, end in ((plain[at : m.start()], at, m.start()), (_plain(m), *m.span())):
                 if piece:
                     parts.append(piece)
                     self.begins.append(length)
                     self.sources.append((start, end, len(piece) == end - start))
                     length += len(piece)
             at = m.end()
-        parts.append(text[at:])
+        parts.append(plain[at:])
         self.begins.append(length)
         self.sources.append((at, len(text), True))
         self.text = "".join(parts)
@@ -177,8 +201,8 @@ def find_spans(text: str) -> list[Span]:
     """All identifiers of a text, ordered by kind and start. A disguised
     one that overlaps a plain one of its kind is not reported again."""
     found = [Span(*x, False) for x in plain_spans(text)]
-    if DISGUISE.search(text):
-        new = Rewritten(text)
+    new = Rewritten(text)
+    if new.text != text:
         starts, ends = ([[s[i] for s in found if s.kind == k] for k in range(len(KINDS))] for i in (1, 2))
         last = [0] * len(KINDS)
         for kind, start, end in plain_spans(new.text):

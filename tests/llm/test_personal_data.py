@@ -74,6 +74,29 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind, found):
     assert [(pd.KINDS[s.kind], text[s.start : s.end], s.disguised) for s in spans] == [(kind, found, True)]
 
 
+PIECES = [
+    "one", "Two", "ſix", "fıve", "someone", "plus", "at", "dot", "(at)", "[ dot ]", "{.}", "<@>", "(", "]", "&#64;", "&commat;", "&", "@", ".", ",", "_",
+    " ", "  ", "\n", "\xa0", "\u2003", "\u200b", "\xad", "\u2013", "\u043e", "\u0436", "\xb5", "\uff11", "\u0663", "7", "+", "x", "org", "example.com",
+]
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
+def test_disguises_are_found_wherever_they_begin(text):
+    assert [m.span() for m in pd.disguises(text)] == [m.span() for m in pd.DISGUISE.finditer(text)]
+
+
+def test_disguises_are_only_tried_where_one_may_begin():
+    text = "The stone bridge, often seen at dawn, attracts photographers (one of them me). "
+    begins = [text[m.start() :].split()[0] for m in pd.MAY_BEGIN.finditer(text)]
+    assert begins == ["at", "(one", "(one"]
+
+
+def test_foreign_text_is_rewritten_in_one_piece():
+    new = pd.Rewritten("Он живёт в доме ７, " * 1000)
+    assert "доме" not in new.text and "7" in new.text and len(new.sources) == 1
+
+
 def test_many_addresses_in_one_text():
     text = "jo.doe at example.com, a@b.cd; " * 50_000
     spans = pd.find_spans(text)
