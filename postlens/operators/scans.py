author_sessions: form sessions on the posts themselves, without a join back

Symptom: Grouping posts into author sessions shuffled about half of what the posts table takes on disk.
Evidence: The posts were read and parsed three times. Their distinct times were shuffled apart from the posts and joined back to them, and each author's first day got a row of totals carried over although nothing came before it.
Fix: Sessions are now found on the posts' own rows, dealt by author and day, so the join back and two of three scans are gone. Only days with earlier ones get a row of carried totals; null keys are still left out. No table is broadcast by hint.
Effect: at 1 GB of input CPU 400 -> 314 s, shuffle 0.51 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 159 MB; at 6 GB of input CPU 1170 -> 812 s, shuffle 3.07 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.18 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 432 -> 302 s, shuffle 0.46 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -57,20 +57,23 @@ def exclusive_prefix_max(df: DataFrame, key: str, value: str, out: str, buckets:
 
 
 def totals_before(
-    df: DataFrame, keys: list[str], bucket: str, order: str, sums: Sequence[str] = (), maxima: Sequence[str] = ()
+    df: DataFrame, keys: list[str], bucket: str, order: str | list[str], sums: Sequence[str] = (), maxima: Sequence[str] = ()
 ) -> DataFrame:
     """For each row, the sums and maxima over the rows of its ``keys`` with a
     smaller ``order``, as columns named ``<column>_before`` (null when there
     is no such row).
 
     ``bucket`` must never decrease as ``order`` grows, and keys and order
-    must tell rows apart. Rows are sorted within one bucket of a key only;
-    what earlier buckets add is carried over from a table of one row per key
-    and bucket. So a key that holds most of the rows is still many tasks.
+    must tell rows apart. Rows with a null key or bucket are left out.
+
+    Rows are sorted within one bucket of a key only; what earlier buckets add
+    is carried over from a table of one row per key and bucket. So a key that
+    holds most of the rows is still many tasks.
     """
     def totals(name: str) -> dict[str, Column]:
         return {f"{c}{name}": F.sum(c) for c in sums} | {f"{c}{name}": F.max(c) for c in maxima}
 
+    df = df.dropna(subset=[*keys, bucket])
     here = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     inside = df.withColumns({name: total.over(here) for name, total in totals("__here").items()})
@@ -80,4 +83,6 @@ def totals_before(
         **{f"{c}_before": F.coalesce(F.col(f"{c}__here") + F.col(f"{c}__carried"), f"{c}__here", f"{c}__carried") for c in sums},
         **{f"{c}_before": F.greatest(f"{c}__here", f"{c}__carried") for c in maxima},
     }
-    return inside.join(carried, [*keys, bucket]).select(*df.columns, *[v.alias(k) for k, v in both.items()])
+    # Nothing is carried over to a key's first bucket, often its only one.
+    carried = carried.filter(" OR ".join(f"`{name}` IS NOT NULL" for name in totals("__carried")))
+    return inside.join(carried, [*keys, bucket], "left").select(*df.columns, *[v.alias(k) for k, v in both.items()])

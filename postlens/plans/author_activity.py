@@ -1,10 +1,9 @@
 """What authors do over time: their history at each post, their sessions of
 activity, and how many of them return.
 
-A few authors may write a large share of all posts. Their posts are first
-reduced to one row per author and second, and running totals are formed
-within single days and carried from day to day, so no task ever sorts all
-posts of an author.
+A few authors may write a large share of all posts. Running totals are
+therefore formed within single days and carried from day to day, so no task
+ever sorts all posts of an author.
 """
 
 from __future__ import annotations
@@ -75,17 +74,19 @@ def sessions_of(events: DataFrame, gap_hours: float = SESSION_GAP_HOURS) -> Data
     """Sessions of ``events`` (OwnerUserId, created_at, PostId): stretches in
     which each post comes less than ``gap_hours`` after the one before.
     Repeated events change nothing."""
-    moments = events.select("OwnerUserId", "created_at").distinct().withColumns(
-        {"day": F.to_date("created_at"), "at": F.col("created_at")}
-    )
-    moments = totals_before(moments, ["OwnerUserId"], "day", "created_at", maxima=["at"])
-    pause = hours_between(F.col("created_at"), F.col("at_before"))
-    begins = F.when(F.col("at_before").isNull() | (pause >= gap_hours), F.col("created_at"))
-    moments = moments.select("OwnerUserId", "created_at", "day", begins.alias("begin"))
-    moments = totals_before(moments, ["OwnerUserId"], "day", "created_at", maxima=["begin"])
-    starts = moments.select("OwnerUserId", "created_at", F.coalesce("begin", "begin_before").alias("session_start"))
+    posts = events.select("OwnerUserId", F.to_date("created_at").alias("day"), "created_at", "PostId").distinct()
+    # The steps below read these rows several times. As they are dealt by day here, the
+    # posts are read and parsed only once.
+    posts = posts.repartition("OwnerUserId", "day")
+    posts = totals_before(posts, ["OwnerUserId"], "day", ["created_at", "PostId"], maxima=["created_at"])
+    pause = hours_between(F.col("created_at"), F.col("created_at_before"))
+    begins = F.when(F.col("created_at_before").isNull() | (pause >= gap_hours), F.col("created_at"))
+    posts = posts.select("OwnerUserId", "day", "created_at", "PostId", begins.alias("begin"))
+    posts = totals_before(posts, ["OwnerUserId"], "day", ["created_at", "PostId"], maxima=["begin"])
+    posts = posts.select("OwnerUserId", F.coalesce("begin", "begin_before").alias("session_start"), "PostId", "created_at")
+    # Hardly any row repeats within a task, so rows are dealt first and then grouped.
     return (
-        events.join(starts, ["OwnerUserId", "created_at"])
+        posts.repartition("OwnerUserId", "session_start", "PostId")
         .groupBy("OwnerUserId", "session_start")
         .agg(F.max("created_at").alias("session_end"), F.count_distinct("PostId").alias("posts"))
     )

@@ -8,6 +8,7 @@ import os
 import pytest
 from compare import assert_same_rows, normalized
 
+from postlens.operators.scans import totals_before
 from postlens.plans import author_activity as activity
 from postlens.schema import POSTS_COLUMNS, POSTS_SCHEMA
 from postlens.sources.tables import read_posts
@@ -66,6 +67,36 @@ def test_later_posts_leave_earlier_history_unchanged(spark, data_dir):
     assert normalized(map(tuple, before.collect())) == normalized(map(tuple, activity.author_history_at_posting(early).collect()))
 
 
+def test_sessions_read_and_parse_the_posts_once(spark, data_dir):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Without adaptive execution, a plan shows which exchanges it reuses before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = activity.author_sessions_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_one_post_in_a_session_at_several_times_counts_once(spark):
+    # Made up: post 1 was stored with three creation times, the last one two days later.
+    rows = [(1, 7, "01/01/2010 23:00:00", None), (1, 7, "01/02/2010 01:00:00", None), (2, 7, "01/02/2010 01:00:00", None), (1, 7, "01/04/2010 01:00:00", None)]
+    found = activity.author_sessions(posts_of(spark, rows + rows)).orderBy("session_start").collect()
+    assert [(str(r.session_start), str(r.session_end), r.posts) for r in found] == [
+        ("2010-01-01 23:00:00", "2010-01-02 01:00:00", 2),
+        ("2010-01-04 01:00:00", "2010-01-04 01:00:00", 1),
+    ]
+
+
+def test_totals_before_carry_over_buckets_and_skip_null_keys(spark):
+    rows = [("a", 1, 1, 5), ("a", 1, 2, None), ("a", 3, 7, 2), ("a", 4, 9, 1), ("b", 2, 3, 4), (None, 1, 1, 9), ("a", None, 0, 9)]
+    df = spark.createDataFrame(rows, "k string, bucket int, at int, v int")
+    found = totals_before(df, ["k"], "bucket", "at", sums=["v"], maxima=["at"]).orderBy("k", "at").collect()
+    assert [tuple(r) for r in found] == [
+        ("a", 1, 1, 5, None, None), ("a", 1, 2, None, 5, 1), ("a", 3, 7, 2, 5, 2), ("a", 4, 9, 1, 7, 7), ("b", 2, 3, 4, None, None),
+    ]
+
+
 def test_sessions_do_not_depend_on_the_order_of_arrival(spark, tmp_out):
     posts = posts_of(spark, ROWS)
     expected = normalized(map(tuple, activity.author_sessions(posts).collect()))
